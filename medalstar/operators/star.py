@@ -28,9 +28,26 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str] | str, name: str) -> Da
     return df.select(F.row_number().over(window).cast("bigint").alias(name), *df.columns)
 
 
+def row_counts(dfs: Sequence[DataFrame]) -> list[int]:
+    """Row counts of several DataFrames, computed by one job."""
+    if not dfs:
+        return []
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n") for i, df in enumerate(dfs)]
+    counted = parts[0]
+    for part in parts[1:]:
+        counted = counted.unionByName(part)
+    found = {row["i"]: row["n"] for row in counted.collect()}
+    return [found[i] for i in range(len(dfs))]
+
+
+def small_sides(dims: Sequence[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """Each dimension with a broadcast hint if it has at most ``max_rows`` rows."""
+    return [F.broadcast(d) if n <= max_rows else d for d, n in zip(dims, row_counts(dims))]
+
+
 def small_side(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``dim`` with a broadcast hint if it has at most ``max_rows`` rows."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+    return small_sides([dim], max_rows)[0]
 
 
 def _on(left: DataFrame, right: DataFrame, pairs: Mapping[str, str]) -> Column:
@@ -48,14 +65,17 @@ def lookup_left(
     take: Mapping[str, str],
     max_rows: int = DEFAULT_BROADCAST_ROWS,
     how: str = "left",
+    size_checked: bool = False,
 ) -> DataFrame:
     """Attach dimension columns by equality on ``on`` ({fact column: dim column}).
 
     ``take`` maps dimension columns to output names.  NULL keys never match.  With
-    ``how="left"`` unmatched rows keep NULLs; ``how="inner"`` drops them.
+    ``how="left"`` unmatched rows keep NULLs; ``how="inner"`` drops them.  With
+    ``size_checked`` the caller has already decided on a broadcast hint for ``dim``.
     """
     right = dim.select(*[F.col(c).alias(f"__k{i}") for i, c in enumerate(on.values())], *[F.col(c).alias(o) for c, o in take.items()])
-    right = small_side(right, max_rows)
+    if not size_checked:
+        right = small_side(right, max_rows)
     keyed = {lcol: f"__k{i}" for i, lcol in enumerate(on)}
     joined = df.join(right, _on(df, right, keyed), how)
     return joined.drop(*keyed.values())
@@ -87,10 +107,12 @@ def lookup_required(
     """Keep only rows that match every dimension, attaching the taken columns.
 
     Each lookup is ``(dim, on, take)`` as for ``lookup_left``; the joins are inner.
+    All dimension sizes are checked by one counting job.
     """
+    checked = small_sides([dim for dim, _, _ in lookups], max_rows)
     out = df
-    for dim, on, take in lookups:
-        out = lookup_left(out, dim, on, take, max_rows, how="inner")
+    for dim, (_, on, take) in zip(checked, lookups):
+        out = lookup_left(out, dim, on, take, max_rows, how="inner", size_checked=True)
     return out
 
 

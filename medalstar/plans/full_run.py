@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from medalstar.operators.quality import gate_passes
+from medalstar.operators.star import row_counts
 from medalstar.plans import gold, suites
 from medalstar.plans import taxi as T
 from medalstar.plans.silver import build_dimensions, fact_trips, store_dimensions
@@ -33,17 +34,19 @@ def full_run(yellow: DataFrame, green: DataFrame, store: TableStore) -> DataFram
         outcome = "failed_bronze"
     else:
         dims = store_dimensions(store, build_dimensions(yellow, green))
-        for name, df in dims.tables().items():
-            counts[name] = df.count()
         fact = store.write(fact_trips(yellow, green, dims), T.FACT_TABLE)
-        counts[T.FACT_TABLE] = fact.count()
+        silver_tables = {**dims.tables(), T.FACT_TABLE: fact}
+        counts.update(zip(silver_tables, row_counts(list(silver_tables.values()))))
         if not gate_passes(suites.silver_verdict(dims)):
             outcome = "failed_silver"
         else:
-            kpi = store.write(gold.gold_general_kpi(fact, dims.taxi, dims.date), T.GOLD_GENERAL_KPI)
-            counts[T.GOLD_GENERAL_KPI] = kpi.count()
-            mapped = store.write(gold.gold_map_analysis(fact, dims.taxi, dims.date, dims.location), T.GOLD_MAP_ANALYSIS)
-            counts[T.GOLD_MAP_ANALYSIS] = mapped.count()
+            gold_tables = store.write_all(
+                {
+                    T.GOLD_GENERAL_KPI: gold.gold_general_kpi(fact, dims.taxi, dims.date),
+                    T.GOLD_MAP_ANALYSIS: gold.gold_map_analysis(fact, dims.taxi, dims.date, dims.location),
+                }
+            )
+            counts.update(zip(gold_tables, row_counts(list(gold_tables.values()))))
     rows = [
         (name, "written" if name in counts else "skipped", counts.get(name), outcome)
         for name in [T.DIM_PASSENGER_COUNT, T.DIM_TAXI, T.DIM_DATE, T.DIM_PAYMENT_TYPE, T.DIM_LOCATION, T.FACT_TABLE, *T.GOLD_TABLES]

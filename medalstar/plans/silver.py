@@ -131,7 +131,7 @@ def build_dimensions(yellow: DataFrame, green: DataFrame, keep_null_date: bool =
 
 def store_dimensions(store: TableStore, dims: Dimensions) -> Dimensions:
     """Write the five dimensions (replacing earlier contents) and return the stored tables."""
-    written = {name: store.write(df, name) for name, df in dims.tables().items()}
+    written = store.write_all(dims.tables())
     return Dimensions(
         passenger_count=written[T.DIM_PASSENGER_COUNT],
         taxi=written[T.DIM_TAXI],
@@ -161,9 +161,14 @@ def _conformed_trips(df: DataFrame, scale: int) -> DataFrame:
 
 
 def complete_trips(yellow: DataFrame, green: DataFrame, scale: int = 0) -> DataFrame:
-    """Bronze rows of both tables (repeats kept) with all 20 required fields present."""
-    both = union_all([_conformed_trips(yellow, scale), _conformed_trips(green, scale)])
-    return both.where(all_present(T.FACT_REQUIRED))
+    """Bronze rows of both tables (repeats kept) with all 20 required fields present.
+
+    Rows are kept on their raw values, before parsing: a parsed amount or day is NULL
+    exactly when its text is, so the filter reaches the Parquet scan and each text is
+    parsed once, only for kept rows.
+    """
+    parts = [_conformed_trips(df.where(all_present(T.FACT_REQUIRED)), scale) for df in (yellow, green)]
+    return union_all(parts)
 
 
 def fact_trips(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +53,13 @@ class TableStore:
         writer.saveAsTable(self.qualified(name))
         return self.read(name)
 
+    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Store several independent tables; their jobs run concurrently."""
+        self._ensure_database()
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = {name: pool.submit(self.write, df, name) for name, df in tables.items()}
+            return {name: future.result() for name, future in futures.items()}
+
     def read(self, name: str) -> DataFrame:
         """The stored table ``name``."""
         self.spark.catalog.refreshTable(self.qualified(name))
