@@ -66,7 +66,7 @@ class TableStore:
         return self.spark.table(self.qualified(name))
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
 
 def sql_transform(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
