@@ -20,6 +20,7 @@ from medalstar.plans import taxi as T
 from medalstar.plans.context import Run
 from medalstar.sources.files import load_delimited, sink_csv
 from medalstar.sources.tables import sql_transform
+from medalstar.streaming import bronze as bronze_streams
 
 
 # --- silver dimensions -------------------------------------------------------------
@@ -393,3 +394,27 @@ FROM (SELECT taxi, day, COUNT(*) AS trips, SUM(fare) AS fare_total FROM trips GR
 def custom_sql_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run(spark, tables_dir)
     return sql_transform(spark, DAILY_FARES_SQL, yellow=run.yellow, green=run.green)
+
+
+# --- incremental jobs over bronze streams -------------------------------------------
+
+def stream_bronze_missing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bronze_streams.missing_rates(spark, tables_dir, Run(spark, tables_dir).store)
+
+
+def stream_daily_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bronze_streams.daily_kpi(spark, tables_dir, Run(spark, tables_dir).store)
+
+
+def stream_dedup_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bronze_streams.dedup_rows(spark, tables_dir, Run(spark, tables_dir).store)
+
+
+def stream_pickup_demand_15min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bronze_streams.pickup_demand(spark, tables_dir, Run(spark, tables_dir).store)
+
+
+def stream_fact_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key newly arrived trips with the stored dimensions and append them to the fact."""
+    run = Run(spark, tables_dir)
+    return bronze_streams.fact_append(spark, tables_dir, run.store, run.stored_dimensions())

@@ -141,7 +141,7 @@ def store_dimensions(store: TableStore, dims: Dimensions) -> Dimensions:
     )
 
 
-def _conformed_trips(df: DataFrame, scale: int) -> DataFrame:
+def conformed_trips(df: DataFrame, scale: int) -> DataFrame:
     """One bronze table with typed codes and parsed amounts, parsed before any union."""
     return df.select(
         _column(df, "vendorid", "bigint").alias("vendorid"),
@@ -167,7 +167,7 @@ def complete_trips(yellow: DataFrame, green: DataFrame, scale: int = 0) -> DataF
     exactly when its text is, so the filter reaches the Parquet scan and each text is
     parsed once, only for kept rows.
     """
-    parts = [_conformed_trips(df.where(all_present(T.FACT_REQUIRED)), scale) for df in (yellow, green)]
+    parts = [conformed_trips(df.where(all_present(T.FACT_REQUIRED)), scale) for df in (yellow, green)]
     return union_all(parts)
 
 
