@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from medalstar.functions import to_day
 from medalstar.operators.profiling import latest_timestamp, null_profile, profile_schema, profile_shape
 from medalstar.operators.sets import union_all
-from medalstar.plans import feeds, gold, reports, silver, suites
+from medalstar.plans import feeds, gold, models, reports, silver, suites, zones
 from medalstar.plans import full_run as full_run_plan
 from medalstar.plans import taxi as T
 from medalstar.plans.context import Run
@@ -418,3 +418,27 @@ def stream_fact_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key newly arrived trips with the stored dimensions and append them to the fact."""
     run = Run(spark, tables_dir)
     return bronze_streams.fact_append(spark, tables_dir, run.store, run.stored_dimensions())
+
+
+# --- zones and models ---------------------------------------------------------------
+
+def zone_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zones.zone_pagerank(Run(spark, tables_dir).fact())
+
+
+def zone_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zones.zone_connected_components(Run(spark, tables_dir).fact())
+
+
+def zone_demand_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zones.zone_demand_clusters(Run(spark, tables_dir).fact())
+
+
+def tip_amount_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = Run(spark, tables_dir)
+    return models.tip_amount_model(run.fact(scale=2), run.dimensions())
+
+
+def fare_amount_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = Run(spark, tables_dir)
+    return models.fare_amount_model(run.fact(scale=2), run.dimensions())
