@@ -23,37 +23,75 @@ def _latest_first(df: DataFrame, order_by: str, tie_break: Sequence[str] | None)
     return [F.desc_nulls_last(order_by)] + [F.asc_nulls_last(c) for c in rest]
 
 
-def last_n(df: DataFrame, order_by: str, n: int, tie_break: Sequence[str] | None = None) -> DataFrame:
-    """The ``n`` rows latest in ``order_by``; repeats count separately.
-
-    Planned as a top-k (each partition keeps its best ``n`` before one merge), never as
-    a full sort or a collect.
-    """
-    return df.orderBy(*_latest_first(df, order_by, tie_break)).limit(n)
-
-
 def _ensure_group_limit(spark: SparkSession, n: int) -> None:
-    """Let the optimizer cut each group to ``n`` rows before the shuffle."""
+    """Let the optimizer cut each group to ``n`` rows inside every task, before the shuffle."""
     key = "spark.sql.optimizer.windowGroupLimitThreshold"
     current = int(spark.conf.get(key, "1000"))
     if 0 <= current < n:
         spark.conf.set(key, str(n))
 
 
+# Rows one task may have to order at any level: fan-in x n.
+MAX_ROWS_PER_GROUP = 10_000_000
+
+
+def _fan_in(n: int, fan_in: int | None) -> int:
+    if fan_in is not None:
+        return max(2, fan_in)
+    return max(2, min(100, MAX_ROWS_PER_GROUP // max(1, n)))
+
+
+def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, fan_in: int | None = None) -> DataFrame:
+    """The first ``n`` rows of each group of ``keys`` under ``order`` (all rows if fewer).
+
+    Exact and bounded: rows are first cut to ``n`` per group inside each input task;
+    then tasks are merged ``fan_in`` at a time, each merge keeping ``n`` rows per group,
+    until one merge covers all tasks.  No task ever orders more than ``fan_in x n`` rows
+    of a group, however large the group (a day holding a third of all trips) or the
+    number of input tasks.  With a total ``order`` the kept rows are the same as one
+    global ranking would keep, under any partitioning.
+    """
+    _ensure_group_limit(df.sparkSession, n)
+    merge = _fan_in(n, fan_in)
+    tasks = df.rdd.getNumPartitions()
+    rank = "__rank"
+    if tasks <= 1:
+        window = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
+        return df.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= n).drop(rank)
+    level = "__merge_group"
+    out = df.withColumn(level, F.spark_partition_id().cast("bigint"))
+    width = tasks
+    while width > 1:
+        out = out.withColumn(level, F.floor(F.col(level) / F.lit(merge)).cast("bigint"))
+        width = -(-width // merge)
+        window = Window.partitionBy(*keys, level).orderBy(*order)
+        out = out.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= n).drop(rank)
+    return out.drop(level)
+
+
+def last_n(df: DataFrame, order_by: str, n: int, tie_break: Sequence[str] | None = None, fan_in: int | None = None) -> DataFrame:
+    """The ``n`` rows latest in ``order_by``; repeats count separately.
+
+    Bounded like ``top_n_per_group``: never a full sort, never a collect of every task's
+    candidates into one place.
+    """
+    return top_n_per_group(df, [], _latest_first(df, order_by, tie_break), n, fan_in)
+
+
 def last_n_per_group(
-    df: DataFrame, by: Sequence[str] | str, order_by: str, n: int, tie_break: Sequence[str] | None = None
+    df: DataFrame,
+    by: Sequence[str] | str,
+    order_by: str,
+    n: int,
+    tie_break: Sequence[str] | None = None,
+    fan_in: int | None = None,
 ) -> DataFrame:
     """Per group of ``by``, the ``n`` rows latest in ``order_by`` (all rows if fewer).
 
-    ``row_number`` over a total order: exactly ``min(n, group rows)`` rows per group, and
-    no kept row is earlier than a dropped row of its group.  The optimizer applies a
-    partial per-group limit on the map side, so a hot group ships at most ``n`` rows per
-    input partition to the shuffle instead of all of its rows.
+    Exactly ``min(n, group rows)`` rows per group, and no kept row is earlier than a
+    dropped row of its group.  Ties are broken by the other columns (or ``tie_break``),
+    so the same rows are kept on every attempt and under any partitioning.
     """
     keys = [by] if isinstance(by, str) else list(by)
-    _ensure_group_limit(df.sparkSession, n)
-    rest = None if tie_break is None else tie_break
-    order = _latest_first(df.drop(*[k for k in keys if k != order_by]), order_by, rest)
-    window = Window.partitionBy(*keys).orderBy(*order)
-    rank = "__row_in_group"
-    return df.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= n).drop(rank)
+    order = _latest_first(df.drop(*[k for k in keys if k != order_by]), order_by, tie_break)
+    return top_n_per_group(df, keys, order, n, fan_in)

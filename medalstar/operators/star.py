@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Broadcast a dimension only when it has at most this many rows.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def surrogate_key(df: DataFrame, order_by: Sequence[str] | str, name: str) -> DataFrame:

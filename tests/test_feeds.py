@@ -116,3 +116,16 @@ def test_feed_schema_comparison_lists_stored_columns(spark, sf001):
     assert got[("green", 2)] == ("lpep_pickup_datetime", "timestamp_ntz")
     assert got[("yellow", 10)] == ("payment_type", "bigint")
     assert len(got) == 39
+
+
+def test_merge_tree_keeps_the_same_rows_as_one_ranking(spark, sf001):
+    from medalstar.operators.ordering import last_n, last_n_per_group
+
+    recent = read_table_file(spark, sf001, "yellow_tripdata").withColumn("date", F.to_date(T.PICKUP))
+    one = last_n_per_group(recent.coalesce(1), "date", T.PICKUP, 40)
+    tree = last_n_per_group(recent.repartition(29), "date", T.PICKUP, 40, fan_in=3)
+    assert one.count() == tree.count()
+    assert one.exceptAll(tree).count() == 0 and tree.exceptAll(one).count() == 0
+    top = last_n(recent.coalesce(1), T.PICKUP, 777)
+    top_tree = last_n(recent.repartition(17), T.PICKUP, 777, fan_in=2)
+    assert top.exceptAll(top_tree).count() == 0 and top_tree.count() == 777
