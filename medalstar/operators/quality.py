@@ -21,8 +21,9 @@ A verdict counts failed checks: status ``success`` when none failed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,8 @@ RESULT_SCHEMA = StructType(
 
 VERDICT_SCHEMA = "test string, status string, result bigint"
 
+T_co = TypeVar("T_co")
+
 
 @dataclass(frozen=True)
 class Check:
@@ -233,6 +236,17 @@ def gate_passes(verdict: DataFrame) -> bool:
     return row is not None and row["status"] == "success"
 
 
+def quality_gate(verdict: DataFrame, write_next: Callable[[], T_co], failed_layer: str) -> tuple[str, T_co | None]:
+    """Write the next layer only when the verdict passed.
+
+    Returns ``("passed", write_next())`` after a passing verdict and
+    ``(failed_layer, None)`` otherwise; a failed gate is an outcome, not an error.
+    """
+    if gate_passes(verdict):
+        return "passed", write_next()
+    return failed_layer, None
+
+
 def checks_from_rules(rules: DataFrame) -> list[Check]:
     """Turn a table of declared rules into checks.
 

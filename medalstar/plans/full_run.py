@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from medalstar.operators.quality import gate_passes
+from medalstar.operators.quality import quality_gate
 from medalstar.operators.star import row_counts
 from medalstar.plans import gold, suites
 from medalstar.plans import taxi as T
@@ -29,26 +29,28 @@ STATUS_SCHEMA = "table_name string, status string, row_count bigint, outcome str
 def full_run(yellow: DataFrame, green: DataFrame, store: TableStore) -> DataFrame:
     """Run the gated build into ``store``; returns ``(table_name, status, row_count, outcome)``."""
     counts: dict[str, int] = {}
-    outcome = "success"
-    if not gate_passes(suites.bronze_verdict(yellow, green)):
-        outcome = "failed_bronze"
-    else:
+
+    def write_silver() -> str:
         dims = store_dimensions(store, build_dimensions(yellow, green))
         fact = store.write(fact_trips(yellow, green, dims), T.FACT_TABLE)
         silver_tables = {**dims.tables(), T.FACT_TABLE: fact}
         counts.update(zip(silver_tables, row_counts(list(silver_tables.values()))))
-        if not gate_passes(suites.silver_verdict(dims)):
-            outcome = "failed_silver"
-        else:
-            gold_tables = store.write_all(
-                {
-                    T.GOLD_GENERAL_KPI: gold.gold_general_kpi(fact, dims.taxi, dims.date),
-                    T.GOLD_MAP_ANALYSIS: gold.gold_map_analysis(fact, dims.taxi, dims.date, dims.location),
-                }
-            )
-            counts.update(zip(gold_tables, row_counts(list(gold_tables.values()))))
+        silver_gate, _ = quality_gate(suites.silver_verdict(dims), lambda: write_gold(dims, fact), "failed_silver")
+        return "success" if silver_gate == "passed" else silver_gate
+
+    def write_gold(dims, fact) -> None:
+        gold_tables = store.write_all(
+            {
+                T.GOLD_GENERAL_KPI: gold.gold_general_kpi(fact, dims.taxi, dims.date),
+                T.GOLD_MAP_ANALYSIS: gold.gold_map_analysis(fact, dims.taxi, dims.date, dims.location),
+            }
+        )
+        counts.update(zip(gold_tables, row_counts(list(gold_tables.values()))))
+
+    bronze_gate, silver_outcome = quality_gate(suites.bronze_verdict(yellow, green), write_silver, "failed_bronze")
+    outcome = silver_outcome if bronze_gate == "passed" else bronze_gate
     rows = [
         (name, "written" if name in counts else "skipped", counts.get(name), outcome)
-        for name in [T.DIM_PASSENGER_COUNT, T.DIM_TAXI, T.DIM_DATE, T.DIM_PAYMENT_TYPE, T.DIM_LOCATION, T.FACT_TABLE, *T.GOLD_TABLES]
+        for name in OUTPUT_TABLES
     ]
     return store.spark.createDataFrame(rows, STATUS_SCHEMA)
