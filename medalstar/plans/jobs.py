@@ -76,6 +76,16 @@ def fact_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.store.write(silver.fact_quarantine(run.yellow, run.green), "silver_fact_quarantine")
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = Run(spark, tables_dir)
+    return reports.quarantine_summary(silver.fact_quarantine(run.yellow, run.green))
+
+
+def amount_text_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = Run(spark, tables_dir)
+    return reports.amount_text_forms(run.yellow, run.green)
+
+
 # --- gold -------------------------------------------------------------------------
 
 def gold_general_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:

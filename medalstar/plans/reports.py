@@ -338,3 +338,44 @@ def out_of_month_pickups(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
         outside = df.where(p.isNotNull() & ((p < F.lit(T.MONTH_START).cast("timestamp_ntz")) | (p >= F.lit(T.MONTH_END).cast("timestamp_ntz"))))
         parts.append(outside.groupBy(F.to_date(p).alias("day")).agg(_trips()).select(F.lit(name).alias("table_name"), "day", "trips"))
     return union_all(parts)
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Quarantined rows per table, pickup day (from the date text) and missing-field set.
+
+    Shows whether losses come from one loading day or one column group; the date text
+    itself may be the missing field, which gives day NULL.
+    """
+    return quarantine.groupBy("dataset", to_day(F.col("date"), strict=False).alias("day"), "missing_fields").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
+# How an amount text is written, in the order the forms are tested.
+AMOUNT_TEXT_FORMS = [
+    ("scientific", r"[eE]"),
+    ("whole", r"^[+-]?[0-9]+$"),
+    ("comma", r"^[+-]?[0-9]+,[0-9]{1,2}$"),
+    ("point", r"^[+-]?[0-9]+\.[0-9]{1,2}$"),
+    ("long_fraction", r"^[+-]?[0-9]+[,.][0-9]{3,}$"),
+]
+
+
+def amount_text_form(col: str) -> Column:
+    c = F.col(col)
+    expr = None
+    for label, pattern in AMOUNT_TEXT_FORMS:
+        expr = F.when(c.rlike(pattern), F.lit(label)) if expr is None else expr.when(c.rlike(pattern), F.lit(label))
+    return expr.otherwise(F.lit("other"))
+
+
+def amount_text_forms(yellow: DataFrame, green: DataFrame) -> DataFrame:
+    """Non-null amount texts per bronze table, column and written form."""
+    parts = []
+    for name, df in _bronze(yellow, green):
+        pairs = F.array(
+            *[F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("column_name"), amount_text_form(c).alias("text_form"))) for c in T.BRONZE_AMOUNTS]
+        )
+        forms = df.select(F.explode(F.filter(pairs, lambda x: x.isNotNull())).alias("f")).select("f.*")
+        parts.append(forms.groupBy("column_name", "text_form").agg(_trips().alias("rows")).select(F.lit(name).alias("dataset"), "*"))
+    return union_all(parts)
