@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from medalstar.operators.sets import union_all
+from medalstar.operators.sqltext import ident, literal, typed
 
 
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -55,21 +56,17 @@ def null_profile(df: DataFrame, dataset: str, columns: Sequence[str] | None = No
     then unpivoted from that small result.  NaN is not NULL.
     """
     cols = list(columns) if columns is not None else list(df.columns)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"__null_{i}") for i, c in enumerate(cols)]
+    aggs = [F.count(F.lit(1)).alias("__rows")] + [F.expr(f"count_if({ident(c)} IS NULL) AS __null_{i}") for i, c in enumerate(cols)]
     grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(f"__null_{i}").alias("null_rows")) for i, c in enumerate(cols)]
-    )
-    long = grouped.select(*by, F.col("__rows").alias("rows"), F.inline(pairs))
-    pct = F.when(F.col("rows") == 0, F.lit(0.0)).otherwise(F.col("null_rows") * 100.0 / F.col("rows"))
-    return long.select(
-        F.lit(dataset).alias("dataset"),
-        *by,
+    pairs = ", ".join(f"named_struct('column_name', {literal(c)}, 'null_rows', __null_{i})" for i, c in enumerate(cols))
+    keys = [ident(k) for k in by]
+    return grouped.selectExpr(*keys, "__rows", f"inline(array({pairs}))").selectExpr(
+        f"{typed(dataset, 'STRING')} AS dataset",
+        *keys,
         "column_name",
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("null_rows").cast("bigint").alias("null_rows"),
-        pct.cast("double").alias("missing_percent"),
+        "CAST(__rows AS BIGINT) AS rows",
+        "CAST(null_rows AS BIGINT) AS null_rows",
+        "CAST(CASE WHEN __rows = 0 THEN 0.0D ELSE null_rows * 100.0D / __rows END AS DOUBLE) AS missing_percent",
     )
 
 

@@ -25,12 +25,13 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from medalstar.operators.sets import union_all
 from medalstar.operators.shaping import resolve_column
+from medalstar.operators.sqltext import ident, literal, typed
 
 SCHEMA = "schema"
 MISSING_PERCENT = "missing_percent"
@@ -119,66 +120,45 @@ def invalid_percent(
     )
 
 
-def _compare(left: Column, comparison: str, right: Column) -> Column:
-    if comparison == "<":
-        return left < right
-    if comparison == "<=":
-        return left <= right
-    if comparison == ">":
-        return left > right
-    if comparison == ">=":
-        return left >= right
-    return left == right
-
-
 def check_thresholds(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Evaluate checks that all name the same table ``df``, in one scan.
 
-    Returns one row per check, in the order given, with ``RESULT_SCHEMA``.
+    Returns one row per check, in the order given, with ``RESULT_SCHEMA``.  All
+    metrics are counts in one aggregation; the one-row result is then unpivoted.
     """
-    aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
-    results: list[Column] = []
-    rows = F.col("__rows")
+    if not checks:
+        return df.sparkSession.createDataFrame([], RESULT_SCHEMA)
+    aggs = ["count(1) AS __rows"]
+    rows: list[str] = []
     for i, chk in enumerate(checks):
-        column_name = F.lit(chk.column.lower() if chk.column else None).cast("string")
-        threshold = F.lit(chk.threshold).cast("double")
+        threshold = typed(chk.threshold, "DOUBLE")
+        value, passed = "CAST(NULL AS DOUBLE)", "FALSE"
         if chk.metric == SCHEMA:
-            present = all(resolve_column(df, c) is not None for c in chk.required_columns)
-            value = F.lit(None).cast("double")
-            passed = F.lit(present)
+            passed = literal(all(resolve_column(df, c) is not None for c in chk.required_columns))
         else:
             stored = resolve_column(df, chk.column) if chk.column else None
-            if stored is None:
-                value = F.lit(None).cast("double")
-                passed = F.lit(False)
-            else:
-                c = F.col(stored)
+            if stored is not None:
+                c = ident(stored)
                 if chk.metric == MISSING_PERCENT:
-                    bad = c.isNull()
+                    bad = f"{c} IS NULL"
+                elif chk.valid_values:
+                    bad = f"{c} IS NOT NULL AND NOT {c} IN ({', '.join(literal(v) for v in chk.valid_values)})"
                 else:
-                    bad = c.isNotNull() & ~c.isin(list(chk.valid_values or ()))
-                aggs.append(F.count_if(bad).alias(f"__bad{i}"))
-                count = F.col(f"__bad{i}")
-                value = F.when(rows == 0, F.lit(0.0)).otherwise(count * 100.0 / rows)
+                    bad = f"{c} IS NOT NULL"
+                aggs.append(f"count_if({bad}) AS __bad{i}")
+                value = f"CASE WHEN __rows = 0 THEN 0.0D ELSE __bad{i} * 100.0D / __rows END"
                 # Compare exact counts: 100 x bad  <op>  threshold x rows.
-                exact = _compare(count * F.lit(100), chk.comparison, threshold * rows)
-                passed = F.when(rows == 0, _compare(F.lit(0.0), chk.comparison, threshold)).otherwise(exact)
-        results.append(
-            F.struct(
-                F.lit(chk.dataset).cast("string").alias("dataset"),
-                F.lit(chk.metric).alias("metric"),
-                column_name.alias("column_name"),
-                F.lit(chk.name).cast("string").alias("name"),
-                value.cast("double").alias("value"),
-                threshold.alias("threshold"),
-                passed.cast("boolean").alias("passed"),
-                F.lit(chk.rule_id).cast("bigint").alias("rule_id"),
-                F.lit(chk.suite).cast("string").alias("suite"),
-            )
+                op = chk.comparison
+                passed = f"CASE WHEN __rows = 0 THEN 0.0D {op} {threshold} ELSE __bad{i} * 100 {op} {threshold} * __rows END"
+        column_name = chk.column.lower() if chk.column else None
+        rows.append(
+            "named_struct("
+            f"'dataset', {typed(chk.dataset, 'STRING')}, 'metric', {typed(chk.metric, 'STRING')}, "
+            f"'column_name', {typed(column_name, 'STRING')}, 'name', {typed(chk.name, 'STRING')}, "
+            f"'value', CAST({value} AS DOUBLE), 'threshold', {threshold}, 'passed', CAST({passed} AS BOOLEAN), "
+            f"'rule_id', {typed(chk.rule_id, 'BIGINT')}, 'suite', {typed(chk.suite, 'STRING')})"
         )
-    if not results:
-        return df.sparkSession.createDataFrame([], RESULT_SCHEMA)
-    return df.agg(*aggs).select(F.inline(F.array(*results)))
+    return df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(rows)}))")
 
 
 def check_each_dataset(datasets: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,11 @@ class MaterializedDimensions:
     location = property(lambda self: self._get("location"))
 
     def tables(self) -> dict[str, DataFrame]:
+        missing = [f for f in ("passenger_count", "taxi", "date", "payment_type", "location") if f not in self._done]
+        if missing:
+            with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+                for f, df in zip(missing, pool.map(lambda f: materialize(getattr(self._plans, f)), missing)):
+                    self._done[f] = df
         return {
             T.DIM_PASSENGER_COUNT: self.passenger_count,
             T.DIM_TAXI: self.taxi,
