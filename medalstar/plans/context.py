@@ -42,12 +42,16 @@ class MaterializedDimensions:
     payment_type = property(lambda self: self._get("payment_type"))
     location = property(lambda self: self._get("location"))
 
-    def tables(self) -> dict[str, DataFrame]:
-        missing = [f for f in ("passenger_count", "taxi", "date", "payment_type", "location") if f not in self._done]
+    def prefetch(self, *fields: str) -> None:
+        """Materialize several dimensions at once; their jobs run concurrently."""
+        missing = [f for f in fields if f not in self._done]
         if missing:
             with ThreadPoolExecutor(max_workers=len(missing)) as pool:
                 for f, df in zip(missing, pool.map(lambda f: materialize(getattr(self._plans, f)), missing)):
                     self._done[f] = df
+
+    def tables(self) -> dict[str, DataFrame]:
+        self.prefetch("passenger_count", "taxi", "date", "payment_type", "location")
         return {
             T.DIM_PASSENGER_COUNT: self.passenger_count,
             T.DIM_TAXI: self.taxi,
@@ -93,7 +97,10 @@ class Run:
         return self._dims
 
     def fact(self, scale: int = 0) -> DataFrame:
-        return fact_trips(self.yellow, self.green, self.dimensions(), scale)
+        dims = self.dimensions()
+        if isinstance(dims, MaterializedDimensions):
+            dims.prefetch("date", "taxi", "passenger_count")
+        return fact_trips(self.yellow, self.green, dims, scale)
 
     def stored_fact(self) -> DataFrame:
         """Write dimensions, then the fact built from them; returns the stored fact."""
