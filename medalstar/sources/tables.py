@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from medalstar.session import warehouse_root
@@ -44,10 +45,13 @@ class TableStore:
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Store ``df`` as table ``name``, replacing earlier contents; returns the stored table."""
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, location: str | None = None) -> DataFrame:
+        """Store ``df`` as table ``name``, replacing earlier contents; returns the stored table.
+
+        ``location`` overrides the table's folder (the name is re-pointed to it).
+        """
         self._ensure_database()
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.location(name))
+        writer = df.write.mode("overwrite").format("parquet").option("path", location or self.location(name))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(name))
@@ -65,6 +69,13 @@ class TableStore:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
+    def read_folder(self, path: str) -> DataFrame | None:
+        """The Parquet data stored at ``path``, or None when nothing is stored there yet."""
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:
+            return None
+
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 

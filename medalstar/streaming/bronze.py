@@ -12,7 +12,7 @@ from medalstar.operators.star import lookup_left, small_sides
 from medalstar.plans import taxi as T
 from medalstar.plans.silver import Dimensions, conformed_trips
 from medalstar.sources.tables import TableStore
-from medalstar.streaming.runner import merge_into, progress_folder, run_until_caught_up, stream_table
+from medalstar.streaming.runner import merge_into, run_until_caught_up, stream_folders, stream_table
 
 BRONZE = ("yellow", "green")
 
@@ -41,11 +41,12 @@ def missing_rates(spark: SparkSession, folder: str, store: TableStore, sink: str
         pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("null_rows")) for c in T.BRONZE_COLUMNS])
         long = batch.select("dataset", "rows", F.inline(pairs))
         pct = F.when(F.col("rows") == 0, F.lit(0.0)).otherwise(F.col("null_rows") * 100.0 / F.col("rows"))
-        store.write(long.select("dataset", "column_name", "rows", "null_rows", pct.alias("missing_percent")), sink)
+        store.write(long.select("dataset", "column_name", "rows", "null_rows", pct.alias("missing_percent")), sink, location=where.output)
 
+    where = stream_folders(store, sink, folder)
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    run_until_caught_up(writer, progress_folder(store, sink, folder))
-    return store.read(sink)
+    run_until_caught_up(writer, where.progress)
+    return spark.read.parquet(where.output)
 
 
 # --- daily KPI ----------------------------------------------------------------------
@@ -71,11 +72,12 @@ def daily_kpi(spark: SparkSession, folder: str, store: TableStore, sink: str = "
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        merge_into(store, sink, batch.select("day", "taxi", "trips", "total_amount"), ["day", "taxi"])
+        merge_into(store, sink, batch.select("day", "taxi", "trips", "total_amount"), ["day", "taxi"], where.output)
 
+    where = stream_folders(store, sink, folder)
     writer = totals.writeStream.outputMode("update").foreachBatch(publish)
-    run_until_caught_up(writer, progress_folder(store, sink, folder))
-    return store.read(sink)
+    run_until_caught_up(writer, where.progress)
+    return spark.read.parquet(where.output)
 
 
 # --- exactly-once de-duplication -------------------------------------------------------
@@ -93,10 +95,10 @@ def dedup_rows(spark: SparkSession, folder: str, store: TableStore, sink: str =
     streams = bronze_streams(spark, folder, max_files_per_trigger)
     tagged = union_all([df.select(F.lit(name).alias("dataset"), *T.BRONZE_COLUMNS) for name, df in streams.items()])
     firsts = tagged.dropDuplicates()
-    path = store.location(sink)
-    writer = firsts.writeStream.outputMode("append").format("parquet").option("path", path)
-    run_until_caught_up(writer, progress_folder(store, sink, folder))
-    return spark.read.parquet(path)
+    where = stream_folders(store, sink, folder)
+    writer = firsts.writeStream.outputMode("append").format("parquet").option("path", where.output)
+    run_until_caught_up(writer, where.progress)
+    return spark.read.parquet(where.output)
 
 
 # --- 15-minute pickup demand ------------------------------------------------------------
@@ -112,11 +114,12 @@ def pickup_demand(spark: SparkSession, folder: str, store: TableStore, sink: str
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        merge_into(store, sink, batch, ["window_start", "pulocationid"])
+        merge_into(store, sink, batch, ["window_start", "pulocationid"], where.output)
 
+    where = stream_folders(store, sink, folder)
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)
-    run_until_caught_up(writer, progress_folder(store, sink, folder))
-    return store.read(sink)
+    run_until_caught_up(writer, where.progress)
+    return spark.read.parquet(where.output)
 
 
 # --- fact append ---------------------------------------------------------------------
@@ -140,7 +143,8 @@ def fact_append(spark: SparkSession, folder: str, store: TableStore, dims: Dimen
     """
     trips = complete_trip_stream(bronze_streams(spark, folder, max_files_per_trigger), scale)
     date_dim, taxi_dim, count_dim = small_sides([dims.date, dims.taxi, dims.passenger_count])
-    fact_path, pending_path = store.location(sink), store.location(pending)
+    where = stream_folders(store, sink, folder)
+    fact_path, pending_path = where.output, stream_folders(store, pending, folder).output
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         keyed = lookup_left(batch, date_dim, {"day": "full_date"}, {"date_id": "date_id"}, size_checked=True)
@@ -160,5 +164,5 @@ def fact_append(spark: SparkSession, folder: str, store: TableStore, dims: Dimen
         keyed.unpersist()
 
     writer = trips.writeStream.foreachBatch(publish)
-    run_until_caught_up(writer, progress_folder(store, sink, folder))
+    run_until_caught_up(writer, where.progress)
     return spark.read.parquet(fact_path).select(*FACT_COLUMNS)

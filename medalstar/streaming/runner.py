@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +32,24 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(stream_path(folder, name))
 
 
-def progress_folder(store: TableStore, sink: str, inputs: str) -> str:
-    """Where a job keeps its progress: beside its output, one folder per output and input.
+@dataclass(frozen=True)
+class StreamFolders:
+    """Where one incremental job keeps its progress and its output.
 
-    A rerun with the same input and output resumes; a different input starts fresh
-    instead of mixing up two jobs' offsets and state.  Kept in the output's namespace,
-    the progress lives and goes with the output it describes.
+    One folder per output and input: a rerun on the same input resumes from its saved
+    progress and extends its own output; another input gets folders of its own, so two
+    inputs never share offsets, state or rows.  Output and progress sit side by side, so
+    they live and go together.
     """
+
+    progress: str
+    output: str
+
+
+def stream_folders(store: TableStore, sink: str, inputs: str) -> StreamFolders:
     key = hashlib.sha1(inputs.encode()).hexdigest()[:12]
-    return f"{store.root}/_stream_progress/{sink}-{key}"
+    base = f"{store.root}/_streams/{sink}-{key}"
+    return StreamFolders(progress=f"{base}/progress", output=f"{base}/output")
 
 
 def run_until_caught_up(writer: DataStreamWriter, progress: str) -> None:
@@ -48,17 +58,17 @@ def run_until_caught_up(writer: DataStreamWriter, progress: str) -> None:
     query.awaitTermination()
 
 
-def merge_into(store: TableStore, name: str, updates: DataFrame, keys: list[str]) -> None:
-    """Replace the rows of ``name`` whose keys appear in ``updates``; add the others.
+def merge_into(store: TableStore, name: str, updates: DataFrame, keys: list[str], location: str) -> None:
+    """Replace the rows stored at ``location`` whose keys appear in ``updates``; add the others.
 
     For small result tables kept current by a streaming aggregation in update mode.
     The merged result is materialized in the checkpoint folder before the table is
     replaced, so the write never reads the files it overwrites.
     """
-    if not store.exists(name):
-        store.write(updates, name)
+    current = store.read_folder(location)
+    if current is None:
+        store.write(updates, name, location=location)
         return
-    current = store.read(name)
     touched = updates.select(*[F.col(k).alias(f"__u_{k}") for k in keys]).distinct()
     cond = None
     for k in keys:
@@ -67,4 +77,4 @@ def merge_into(store: TableStore, name: str, updates: DataFrame, keys: list[str]
     kept = current.join(touched, cond, "left_anti")
     checkpoint_root(store.spark)
     merged = kept.unionByName(updates.select(*current.columns)).checkpoint(eager=True)
-    store.write(merged, name)
+    store.write(merged, name, location=location)

@@ -82,3 +82,13 @@ def test_fact_append_equals_the_full_build(spark, sf001):
     appended = streams.fact_append(spark, sf001, store, run.dimensions())
     full = run.fact()
     assert appended.exceptAll(full).count() == 0 and full.exceptAll(appended).count() == 0
+
+
+def test_two_inputs_keep_separate_outputs(spark, sf001, odd):
+    store = TableStore(spark, "stream_two_inputs")
+    first = streams.daily_kpi(spark, sf001, store).collect()
+    other = streams.daily_kpi(spark, odd, store)
+    again = streams.daily_kpi(spark, sf001, store)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first))
+    expected = streams.daily_kpi(spark, odd, TableStore(spark, "stream_odd_only"))
+    assert other.exceptAll(expected).count() == 0 and expected.exceptAll(other).count() == 0
