@@ -35,21 +35,21 @@ from medalstar.plans import taxi as T
 from medalstar.sources.tables import TableStore
 
 
-def _column(df: DataFrame, name: str, cast: str | None = None):
+def _column(name: str, cast: str | None = None):
     c = F.col(name)
     return c.cast(cast) if cast else c
 
 
 def dim_passenger_count(yellow: DataFrame, green: DataFrame) -> DataFrame:
     """Distinct non-null passenger counts (0 kept), keyed 1..n ascending."""
-    values = union_all([df.select(_column(df, "passenger_count", "bigint").alias("passenger_count")) for df in (yellow, green)])
+    values = union_all([df.select(_column("passenger_count", "bigint").alias("passenger_count")) for df in (yellow, green)])
     values = values.where(F.col("passenger_count").isNotNull()).distinct()
     return surrogate_key(values, "passenger_count", "passenger_count_id")
 
 
 def dim_taxi(yellow: DataFrame, green: DataFrame) -> DataFrame:
     """Distinct taxi tags compared exactly, NULL kept; keyed 1..n ascending, NULL last."""
-    values = union_all([df.select(_column(df, "taxi", "string").alias("taxi")) for df in (yellow, green)]).distinct()
+    values = union_all([df.select(_column("taxi", "string").alias("taxi")) for df in (yellow, green)]).distinct()
     return surrogate_key(values, "taxi", "taxi_id")
 
 
@@ -72,7 +72,7 @@ def dim_date(yellow: DataFrame, green: DataFrame, keep_null: bool = False) -> Da
 
 def dim_payment_type(yellow: DataFrame, green: DataFrame) -> DataFrame:
     """Distinct non-null payment codes with their labels; the code is the key."""
-    codes = union_all([df.select(_column(df, "payment_type", "bigint").alias("payment_type")) for df in (yellow, green)])
+    codes = union_all([df.select(_column("payment_type", "bigint").alias("payment_type")) for df in (yellow, green)])
     codes = codes.where(F.col("payment_type").isNotNull()).distinct()
     return codes.select("payment_type", map_codes("payment_type", T.PAYMENT_LABELS, T.PAYMENT_DEFAULT).alias("name"))
 
@@ -93,7 +93,7 @@ def dim_location(yellow: DataFrame, green: DataFrame, keep_null: bool = False) -
     With ``keep_null`` a NULL id in any of the four columns adds one row with NULL
     ``locationid`` and the default labels.
     """
-    tables = [df.select(_column(df, "pulocationid", "bigint").alias("pu"), _column(df, "dolocationid", "bigint").alias("do")) for df in (yellow, green)]
+    tables = [df.select(_column("pulocationid", "bigint").alias("pu"), _column("dolocationid", "bigint").alias("do")) for df in (yellow, green)]
     ids = value_domain(tables, ["pu", "do"], "locationid", keep_null=keep_null)
     return ids.select("locationid", *location_labels("locationid"))
 
@@ -144,18 +144,18 @@ def store_dimensions(store: TableStore, dims: Dimensions) -> Dimensions:
 def conformed_trips(df: DataFrame, scale: int) -> DataFrame:
     """One bronze table with typed codes and parsed amounts, parsed before any union."""
     return df.select(
-        _column(df, "vendorid", "bigint").alias("vendorid"),
-        _column(df, "ratecodeid", "bigint").alias("ratecodeid"),
-        _column(df, "store_and_fwd_flag", "string").alias("store_and_fwd_flag"),
-        _column(df, "date", "string").alias("date"),
-        _column(df, "taxi", "string").alias("taxi"),
-        _column(df, "pulocationid", "bigint").alias("pulocationid"),
-        _column(df, "dolocationid", "bigint").alias("dolocationid"),
-        _column(df, "payment_type", "bigint").alias("payment_type"),
-        _column(df, "passenger_count", "bigint").alias("passenger_count"),
-        _column(df, "trip_distance", "double").alias("trip_distance"),
-        _column(df, T.PICKUP).alias(T.PICKUP),
-        _column(df, T.DROPOFF).alias(T.DROPOFF),
+        _column("vendorid", "bigint").alias("vendorid"),
+        _column("ratecodeid", "bigint").alias("ratecodeid"),
+        _column("store_and_fwd_flag", "string").alias("store_and_fwd_flag"),
+        _column("date", "string").alias("date"),
+        _column("taxi", "string").alias("taxi"),
+        _column("pulocationid", "bigint").alias("pulocationid"),
+        _column("dolocationid", "bigint").alias("dolocationid"),
+        _column("payment_type", "bigint").alias("payment_type"),
+        _column("passenger_count", "bigint").alias("passenger_count"),
+        _column("trip_distance", "double").alias("trip_distance"),
+        _column(T.PICKUP).alias(T.PICKUP),
+        _column(T.DROPOFF).alias(T.DROPOFF),
         *[parse_amount(F.col(c), scale).alias(c) for c in T.FACT_AMOUNTS],
     )
 

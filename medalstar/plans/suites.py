@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from medalstar.operators.quality import (
     Check,
@@ -92,6 +91,3 @@ def rule_results(rules: DataFrame, datasets: Mapping[str, DataFrame]) -> DataFra
     results = check_each_dataset(datasets, checks_from_rules(rules))
     return results.select("rule_id", "suite", "dataset", "value", "passed")
 
-
-def check_report(results: DataFrame) -> DataFrame:
-    return results.select(*CHECK_COLUMNS).withColumn("column_name", F.col("column_name"))

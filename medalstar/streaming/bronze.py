@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalstar.functions import parse_amount, sum_components, to_day
+from medalstar.functions import sum_components, to_day
 from medalstar.operators.sets import union_all
 from medalstar.operators.shaping import all_present
 from medalstar.operators.star import lookup_left, small_sides

@@ -128,3 +128,11 @@ def test_checks_and_verdict(spark):
     ]
     verdict = suite_verdict("t_suite", check_thresholds(df, checks)).first()
     assert tuple(verdict) == ("t_suite", "failed", 3)
+
+
+def test_distributed_surrogate_key_matches_the_single_window(spark):
+    df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5003).alias("v")).union(spark.createDataFrame([(None,)], "v bigint"))
+    single = {(r["v"], r["k"]) for r in star.surrogate_key(df, "v", "k").collect()}
+    spread = {(r["v"], r["k"]) for r in star.surrogate_key(df.repartition(9), "v", "k", partitions=6).collect()}
+    assert single == spread
+    assert {k for _, k in single} == set(range(1, 5002))
