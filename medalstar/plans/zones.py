@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,19 +46,27 @@ def hour_of_week(ts: str = "pickup_datetime"):
 def zone_demand_clusters(fact: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Cluster pickup zones by their share of trips in each of the 168 hours of the week.
 
-    One row per pickup zone: ``(pickup_location_id, trips, cluster)``.  The profile is
-    a pivot on a fixed list of 168 hours, so its width does not depend on the data; the
+    One row per pickup zone: ``(pickup_location_id, trips, cluster)``.  Each zone's
+    profile is built from at most 168 (hour, trips) pairs, so its size does not depend
+    on the number of trips.  Profiles are compared by cosine distance, which looks at
+    the shape of the week and not at volume, and the centroids are weighted by trips,
+    so a handful of trips in a quiet zone cannot claim a cluster of their own.  The
     k-means fit is MLlib's distributed implementation.
     """
     counts = fact.groupBy("pickup_location_id", hour_of_week().alias("how")).agg(F.count(F.lit(1)).alias("n"))
-    wide = counts.groupBy("pickup_location_id").pivot("how", list(range(HOURS_OF_WEEK))).agg(F.first("n")).na.fill(0)
-    hours = [str(h) for h in range(HOURS_OF_WEEK)]
-    total = sum(F.col(h) for h in hours)
-    shares = wide.select("pickup_location_id", total.alias("trips"), *[(F.col(h) / total).alias(f"h{h}") for h in hours])
-    shares = materialize(shares)
-    zones = shares.count()
-    features = VectorAssembler(inputCols=[f"h{h}" for h in hours], outputCol="features").transform(shares)
-    model = KMeans(k=max(1, min(k, zones)), seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
-    return model.transform(features).select(
+    per_zone = counts.groupBy("pickup_location_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("how", "n"))).alias("by_hour"), F.sum("n").alias("trips")
+    )
+    hours = F.sequence(F.lit(0), F.lit(HOURS_OF_WEEK - 1))
+    shares = F.transform(hours, lambda h: F.coalesce(F.element_at("by_hour", h), F.lit(0)) / F.col("trips"))
+    profiles = materialize(
+        per_zone.select("pickup_location_id", F.col("trips").cast("double").alias("trips"), array_to_vector(shares).alias("features"))
+    )
+    zones = profiles.count()
+    model = KMeans(
+        k=max(1, min(k, zones)), seed=seed, featuresCol="features", predictionCol="cluster",
+        distanceMeasure="cosine", weightCol="trips",
+    ).fit(profiles)
+    return model.transform(profiles).select(
         "pickup_location_id", F.col("trips").cast("bigint").alias("trips"), F.col("cluster").cast("int").alias("cluster")
     )
