@@ -145,10 +145,9 @@ def cross_dimension(df: DataFrame, dim: DataFrame, max_rows: int = 1_000) -> Dat
     attached as a literal array and expanded in place, so the pairing needs no join and
     no shuffle.
     """
-    count = dim.count()
-    if count > max_rows:
-        raise ValueError(f"dimension has {count} rows, more than the {max_rows} allowed for pairing")
-    rows = dim.collect()
+    rows = dim.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"dimension has more than the {max_rows} rows allowed for pairing")
     fields = dim.schema.fields
     structs = [
         F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for row in rows
