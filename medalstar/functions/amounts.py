@@ -34,7 +34,7 @@ def parse_amount(col: Column | str, scale: int = 0, precision: int = 38) -> Colu
 
 def is_readable_amount(col: Column | str) -> Column:
     """True when the text reads as a plain number after ``,`` -> ``.`` and trimming."""
-    text = F.trim(F.replace(as_column(col).cast("string"), F.lit(","), F.lit(".")))
+    text = F.btrim(F.replace(as_column(col).cast("string"), F.lit(","), F.lit(".")), F.lit(" \t\n\r\f\v"))
     return text.rlike(READABLE_AMOUNT)
 
 

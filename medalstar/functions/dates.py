@@ -12,11 +12,13 @@ from medalstar.functions._util import as_column
 def to_day(col: Column | str, strict: bool = True) -> Column:
     """The calendar day of a timestamp, a date, or date text.
 
-    Text may be padded or not (``2024-01-07`` and ``2024-1-7`` are the same day).  With
+    Text is year, month and day and nothing else, padded or not (``2024-01-07`` and
+    ``2024-1-7`` are the same day).  With
     ``strict`` a non-null text that is not a valid day raises; otherwise it gives NULL.
     """
     c = as_column(col)
-    day = c.try_cast(DateType())
+    whole = (F.typeof(c) != "string") | c.cast(StringType()).rlike(r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z")
+    day = F.when(whole, c.try_cast(DateType()))
     if not strict:
         return day
     return F.when(

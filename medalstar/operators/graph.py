@@ -80,6 +80,8 @@ def weighted_pagerank(
         ranks, dangling = stepped.select("id", "has_out", "rank"), stats["dangling"]
         if stats["change"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iterations} iterations")
     transitions.unpersist()
     return ranks.select("id", F.col("rank").alias("pagerank"))
 
@@ -106,5 +108,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         labels = stepped.select("id", "component")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_iterations} iterations")
     links.unpersist()
     return labels

@@ -44,29 +44,20 @@ def _fan_in(n: int, fan_in: int | None) -> int:
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, fan_in: int | None = None) -> DataFrame:
     """The first ``n`` rows of each group of ``keys`` under ``order`` (all rows if fewer).
 
-    Exact and bounded: rows are first cut to ``n`` per group inside each input task;
-    then tasks are merged ``fan_in`` at a time, each merge keeping ``n`` rows per group,
-    until one merge covers all tasks.  No task ever orders more than ``fan_in x n`` rows
-    of a group, however large the group (a day holding a third of all trips) or the
-    number of input tasks.  With a total ``order`` the kept rows are the same as one
-    global ranking would keep, under any partitioning.
+    Rows are first cut to ``n`` per group inside each input task; then the tasks' rows are
+    merged ``fan_in`` at a time, twice, each merge keeping ``n`` rows per group, and a last
+    ranking over the whole group decides.  It sees ``n`` rows of every ``fan_in ** 2``
+    tasks, however large the group (a day holding a third of all trips), and is exact for
+    any number of tasks.  With a total ``order`` the kept rows do not depend on the
+    partitioning.
     """
     _ensure_group_limit(df.sparkSession, n)
-    merge = _fan_in(n, fan_in)
-    tasks = df.rdd.getNumPartitions()
-    rank = "__rank"
-    if tasks <= 1:
-        window = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
-        return df.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= n).drop(rank)
-    level = "__merge_group"
-    out = df.withColumn(level, F.spark_partition_id().cast("bigint"))
-    width = tasks
-    while width > 1:
-        out = out.withColumn(level, F.floor(F.col(level) / F.lit(merge)).cast("bigint"))
-        width = -(-width // merge)
-        window = Window.partitionBy(*keys, level).orderBy(*order)
+    merge, rank, task = _fan_in(n, fan_in), "__rank", "__task"
+    out = df.withColumn(task, F.spark_partition_id())
+    for group in ([*keys, F.floor(F.col(task) / merge)], [*keys, F.floor(F.col(task) / merge**2)], list(keys)):
+        window = Window.partitionBy(*group).orderBy(*order)
         out = out.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= n).drop(rank)
-    return out.drop(level)
+    return out.drop(task)
 
 
 def last_n(df: DataFrame, order_by: str, n: int, tie_break: Sequence[str] | None = None, fan_in: int | None = None) -> DataFrame:

@@ -137,22 +137,10 @@ def denormalize(
     return lookup_required(fact, dims, max_rows)
 
 
-def cross_dimension(df: DataFrame, dim: DataFrame, max_rows: int = 1_000) -> DataFrame:
-    """Pair every row with every row of a small dimension (``rows x dim rows`` out).
+def cross_dimension(df: DataFrame, dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Pair every row with every row of a dimension (``rows x dim rows`` out).
 
-    The dimension must have at most ``max_rows`` rows, otherwise this raises: the
-    output grows with the dimension, so only a bounded one may be paired.  Its rows are
-    attached as a literal array and expanded in place, so the pairing needs no join and
-    no shuffle.
+    A dimension of at most ``max_rows`` rows is sent to every task; a larger one is paired
+    partition by partition.
     """
-    rows = dim.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"dimension has more than the {max_rows} rows allowed for pairing")
-    fields = dim.schema.fields
-    structs = [
-        F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for row in rows
-    ]
-    if not structs:
-        empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in fields]
-        return df.select("*", *empty).where(F.lit(False))
-    return df.select("*", F.inline(F.array(*structs)))
+    return df.crossJoin(small_side(dim, max_rows))

@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame
 
 from medalstar.operators.star import DEFAULT_BROADCAST_ROWS, cross_dimension, denormalize
 
-# Pairing every trip with every taxi type is bounded by this many taxi types.
-MAX_PAIRED_TAXI_TYPES = 1_000
-
 
 def gold_general_kpi(fact: DataFrame, dim_taxi: DataFrame, dim_date: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Each fact trip's day, taxi type, fare, total, distance and two surcharges."""
@@ -55,7 +52,7 @@ def gold_map_analysis(
     if match_taxi:
         joined = denormalize(joined, [(dim_taxi, {"taxi_id": "taxi_id"}, {"taxi": "taxi"})], max_broadcast_rows)
     else:
-        joined = cross_dimension(joined, dim_taxi.select("taxi"), MAX_PAIRED_TAXI_TYPES)
+        joined = cross_dimension(joined, dim_taxi.select("taxi"), max_broadcast_rows)
     return joined.select(
         "full_date", "taxi", "trip_distance", "pickup_location_id", "dropoff_location_id", "zonename", "borough", "affluencerating"
     )

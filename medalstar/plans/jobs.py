@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalstar.functions import to_day
+from medalstar.functions import sum_components, to_day
 from medalstar.operators.profiling import latest_timestamp, null_profile, profile_schema, profile_shape
 from medalstar.operators.sets import union_all
 from medalstar.plans import feeds, gold, models, reports, silver, suites, zones
@@ -151,7 +151,7 @@ def full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- feed preparation and landing ---------------------------------------------------
 
 def _export_folder(run: Run, name: str) -> str:
-    return run.store.location(f"_exports/{name}")
+    return run.store.new_folder(name)
 
 
 def prepare_yellow(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,8 +280,12 @@ def out_of_month_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reports over the star schema -------------------------------------------------
 
 def _kpi(run: Run) -> DataFrame:
-    dims = run.dimensions()
-    return gold.gold_general_kpi(run.fact(), dims.taxi, dims.date)
+    """The rows of the KPI table, read from the bronze tables: their own day and taxi type need no keys."""
+    trips = silver.complete_trips(run.yellow, run.green)
+    return trips.select(
+        to_day("date").alias("full_date"), "taxi", "fare_amount", sum_components(T.FACT_AMOUNTS).alias("total_amount"),
+        "trip_distance", "congestion_surcharge", "improvement_surcharge",
+    )
 
 
 def daily_kpi_by_taxi(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -425,9 +429,9 @@ def stream_pickup_demand_15min(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_fact_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Key newly arrived trips with the stored dimensions and append them to the fact."""
+    """Key newly arrived trips and append them to the fact; keys given once never change."""
     run = Run(spark, tables_dir)
-    return bronze_streams.fact_append(spark, tables_dir, run.store, run.stored_dimensions())
+    return bronze_streams.fact_append(spark, tables_dir, run.store, run.dimensions())
 
 
 # --- zones and models ---------------------------------------------------------------

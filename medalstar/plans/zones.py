@@ -63,6 +63,8 @@ def zone_demand_clusters(fact: DataFrame, k: int = 6, seed: int = 7) -> DataFram
         per_zone.select("pickup_location_id", F.col("trips").cast("double").alias("trips"), array_to_vector(shares).alias("features"))
     )
     zones = profiles.count()
+    if zones < 2:
+        return profiles.select("pickup_location_id", F.col("trips").cast("bigint").alias("trips"), F.lit(0).alias("cluster"))
     model = KMeans(
         k=max(1, min(k, zones)), seed=seed, featuresCol="features", predictionCol="cluster",
         distanceMeasure="cosine", weightCol="trips",

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from medalstar.session import warehouse_root
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+# Held while a name is pointed to another folder.
+_NAMING = Lock()
 
 
 class TableStore:
     """A namespace of named Parquet tables.
 
-    Each table lives in its own folder under ``root`` and is registered in the
-    session catalog under ``database``.  Writing replaces the table's earlier contents
-    (never appends), and works the same in a fresh process, since each table's
-    location is given explicitly.  By default the namespace sits in the session's
+    Each version of a table lives in a folder of its own under ``root``, and the session
+    catalog names the current one under ``database``.  Writing replaces the table's
+    earlier contents, never appends; folders of earlier versions stay for their readers.  By default the namespace sits in the session's
     warehouse: ``<warehouse>`` for ``default``, ``<warehouse>/<database>.db`` otherwise.
     """
 
@@ -42,24 +45,34 @@ class TableStore:
             raise ValueError(f"bad table name {name!r}")
         return f"`{self.database}`.`{name}`"
 
-    def location(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def new_folder(self, name: str) -> str:
+        """A folder that no other run uses, for one version of ``name``."""
+        return f"{self.root}/_runs/{name}-{uuid.uuid4().hex}"
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, location: str | None = None) -> DataFrame:
-        """Store ``df`` as table ``name``, replacing earlier contents; returns the stored table.
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Store ``df`` as table ``name``, replacing earlier contents; returns what this call stored.
 
-        ``location`` overrides the table's folder (the name is re-pointed to it).
+        The rows go to a folder of their own, and the name is pointed to it once it is
+        complete.  So a failed write leaves the earlier table as it was, writers of one
+        table do not disturb each other, and readers of an earlier version keep it.
         """
-        self._ensure_database()
-        writer = df.write.mode("overwrite").format("parquet").option("path", location or self.location(name))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(name))
-        return self.read(name)
+        folder = self.new_folder(name)
+        df.write.partitionBy(*partition_by or []).parquet(folder)
+        self._point(name, folder)
+        return self.spark.read.parquet(folder)
+
+    def _point(self, name: str, folder: str) -> None:
+        catalog, table = self.spark.catalog, self.qualified(name)
+        with _NAMING:
+            self._ensure_database()
+            if catalog.tableExists(table):
+                if catalog.getTable(table).tableType != "EXTERNAL":
+                    raise ValueError(f"{table} is not a table of this store")
+                self.spark.sql(f"DROP TABLE {table}")
+            catalog.createTable(table, path=folder, source="parquet")
 
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several independent tables; their jobs run concurrently."""
-        self._ensure_database()
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
             futures = {name: pool.submit(self.write, df, name) for name, df in tables.items()}
             return {name: future.result() for name, future in futures.items()}
@@ -70,11 +83,13 @@ class TableStore:
         return self.spark.table(self.qualified(name))
 
     def read_folder(self, path: str) -> DataFrame | None:
-        """The Parquet data stored at ``path``, or None when nothing is stored there yet."""
+        """The Parquet data stored at ``path``, or None when there is no such folder."""
         try:
             return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")

@@ -12,7 +12,7 @@ from medalstar.operators.star import lookup_left, small_sides
 from medalstar.plans import taxi as T
 from medalstar.plans.silver import Dimensions, conformed_trips
 from medalstar.sources.tables import TableStore
-from medalstar.streaming.runner import merge_into, run_until_caught_up, stream_folders, stream_table
+from medalstar.streaming.runner import merge_into, newest_version, run_until_caught_up, stable_keys, stream_folders, stream_table
 
 BRONZE = ("yellow", "green")
 
@@ -41,12 +41,13 @@ def missing_rates(spark: SparkSession, folder: str, store: TableStore, sink: str
         pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("null_rows")) for c in T.BRONZE_COLUMNS])
         long = batch.select("dataset", "rows", F.inline(pairs))
         pct = F.when(F.col("rows") == 0, F.lit(0.0)).otherwise(F.col("null_rows") * 100.0 / F.col("rows"))
-        store.write(long.select("dataset", "column_name", "rows", "null_rows", pct.alias("missing_percent")), sink, location=where.output)
+        totals = long.select("dataset", "column_name", "rows", "null_rows", pct.alias("missing_percent"))
+        totals.write.mode("overwrite").parquet(f"{where.output}/version={batch_id}")
 
     where = stream_folders(store, sink, folder)
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     run_until_caught_up(writer, where.progress)
-    return spark.read.parquet(where.output)
+    return newest_version(store, where.output)[1]
 
 
 # --- daily KPI ----------------------------------------------------------------------
@@ -72,12 +73,12 @@ def daily_kpi(spark: SparkSession, folder: str, store: TableStore, sink: str = "
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        merge_into(store, sink, batch.select("day", "taxi", "trips", "total_amount"), ["day", "taxi"], where.output)
+        merge_into(store, batch.select("day", "taxi", "trips", "total_amount"), ["day", "taxi"], where.output, batch_id)
 
     where = stream_folders(store, sink, folder)
     writer = totals.writeStream.outputMode("update").foreachBatch(publish)
     run_until_caught_up(writer, where.progress)
-    return spark.read.parquet(where.output)
+    return newest_version(store, where.output)[1]
 
 
 # --- exactly-once de-duplication -------------------------------------------------------
@@ -114,12 +115,12 @@ def pickup_demand(spark: SparkSession, folder: str, store: TableStore, sink: str
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        merge_into(store, sink, batch, ["window_start", "pulocationid"], where.output)
+        merge_into(store, batch, ["window_start", "pulocationid"], where.output, batch_id)
 
     where = stream_folders(store, sink, folder)
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     run_until_caught_up(writer, where.progress)
-    return spark.read.parquet(where.output)
+    return newest_version(store, where.output)[1]
 
 
 # --- fact append ---------------------------------------------------------------------
@@ -135,15 +136,19 @@ def fact_append(spark: SparkSession, folder: str, store: TableStore, dims: Dimen
                 pending: str = "stream_fact_pending", scale: int = 0, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append fact rows for newly arrived complete trips, keyed by stored dimensions.
 
-    Each micro-batch looks its trips up in the current dimensions (broadcast after a
-    size check).  Trips whose day, taxi type or passenger count has no key yet are
+    The keys are the job's own and never change: they are kept beside its output, and
+    values new in ``dims`` get the next free keys.  Each micro-batch looks its trips up in
+    them (broadcast after a size check).  Trips whose day, taxi type or passenger count has no key yet are
     appended to ``pending`` for the next full rebuild, so no trip is lost and no key
     is renumbered.  Every micro-batch writes its own part of both tables, replacing
     that part if the batch is run again after a failure: exactly once per batch.
     """
     trips = complete_trip_stream(bronze_streams(spark, folder, max_files_per_trigger), scale)
-    date_dim, taxi_dim, count_dim = small_sides([dims.date, dims.taxi, dims.passenger_count])
     where = stream_folders(store, sink, folder)
+    keyed_dims = {"date": "date_id", "taxi": "taxi_id", "passenger_count": "passenger_count_id"}
+    date_dim, taxi_dim, count_dim = small_sides(
+        [stable_keys(store, getattr(dims, name), key, f"{where.keys}/{name}") for name, key in keyed_dims.items()]
+    )
     fact_path, pending_path = where.output, stream_folders(store, pending, folder).output
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -4,32 +4,28 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from medalstar.session import checkpoint_root
 from medalstar.sources.files import read_table_file
 from medalstar.sources.tables import TableStore
 
 
-def stream_path(folder: str, name: str) -> str:
-    """A path that a file stream source can list for table ``name``.
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a stored table as a stream of its files, with the table's own schema.
 
-    The table may be one Parquet file or a folder of part files; the glob matches
-    either, and new part files are picked up as they land.
+    The table may be one Parquet file or a folder of part files, where new ones are picked
+    up as they land.  The braces make the path a pattern, which a single file needs.
     """
-    return f"{folder.rstrip('/')}/{{{name}.parquet,{name}.parquet/*.parquet}}"
-
-
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a stored table as a stream of its files, with the table's own schema."""
     schema = read_table_file(spark, folder, name).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(folder, name))
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")
 
 
 @dataclass(frozen=True)
@@ -44,12 +40,13 @@ class StreamFolders:
 
     progress: str
     output: str
+    keys: str
 
 
 def stream_folders(store: TableStore, sink: str, inputs: str) -> StreamFolders:
     key = hashlib.sha1(inputs.encode()).hexdigest()[:12]
     base = f"{store.root}/_streams/{sink}-{key}"
-    return StreamFolders(progress=f"{base}/progress", output=f"{base}/output")
+    return StreamFolders(progress=f"{base}/progress", output=f"{base}/output", keys=f"{base}/keys")
 
 
 def run_until_caught_up(writer: DataStreamWriter, progress: str) -> None:
@@ -58,23 +55,46 @@ def run_until_caught_up(writer: DataStreamWriter, progress: str) -> None:
     query.awaitTermination()
 
 
-def merge_into(store: TableStore, name: str, updates: DataFrame, keys: list[str], location: str) -> None:
-    """Replace the rows stored at ``location`` whose keys appear in ``updates``; add the others.
+def newest_version(store: TableStore, location: str, before: int | None = None) -> tuple[int, DataFrame] | None:
+    """The number and rows of the newest complete version stored at ``location``, if there is one.
+
+    A version that could not be written whole has no visible files and is passed over.
+    """
+    versions = store.read_folder(location)
+    if versions is None:
+        return None
+    older = versions if before is None else versions.where(F.col("version") < before)
+    number = older.agg(F.max("version")).first()[0]
+    return None if number is None else (number, versions.where(F.col("version") == number).drop("version"))
+
+
+def merge_into(store: TableStore, updates: DataFrame, keys: list[str], location: str, batch_id: int) -> None:
+    """Store a version in which ``updates`` replace the rows with their keys; the others stay.
 
-    For small result tables kept current by a streaming aggregation in update mode.
-    The merged result is materialized in the checkpoint folder before the table is
-    replaced, so the write never reads the files it overwrites.
+    For small result tables kept current by a streaming aggregation in update mode.  Each
+    batch writes a version of its own from the one before, so a batch that fails and is
+    run again starts from the same rows.
     """
-    current = store.read_folder(location)
-    if current is None:
-        store.write(updates, name, location=location)
-        return
-    touched = updates.select(*[F.col(k).alias(f"__u_{k}") for k in keys]).distinct()
-    cond = None
-    for k in keys:
-        term = current[k].eqNullSafe(touched[f"__u_{k}"])
-        cond = term if cond is None else cond & term
-    kept = current.join(touched, cond, "left_anti")
-    checkpoint_root(store.spark)
-    merged = kept.unionByName(updates.select(*current.columns)).checkpoint(eager=True)
-    store.write(merged, name, location=location)
+    newest = newest_version(store, location, before=batch_id)
+    merged = updates
+    if newest:
+        current = newest[1]
+        touched = updates.select(*[F.col(k).alias(f"__u_{k}") for k in keys]).distinct()
+        same = reduce(and_, [current[k].eqNullSafe(touched[f"__u_{k}"]) for k in keys])
+        merged = current.join(touched, same, "left_anti").unionByName(updates.select(*current.columns))
+    merged.write.mode("overwrite").parquet(f"{location}/version={batch_id}")
+
+
+def stable_keys(store: TableStore, dim: DataFrame, key: str, location: str) -> DataFrame:
+    """``dim`` with the keys that its rows had in earlier runs; new rows get the next free keys."""
+    newest = newest_version(store, location)
+    number, rows = 0, dim
+    if newest:
+        number, known = newest
+        fresh = dim.join(known, reduce(and_, [dim[c].eqNullSafe(known[c]) for c in dim.columns if c != key]), "left_anti")
+        if fresh.isEmpty():
+            return known
+        used = known.agg(F.max(key)).first()[0]
+        rows = known.unionByName(fresh.withColumn(key, F.row_number().over(Window.orderBy(key)).cast("bigint") + used))
+    rows.write.mode("overwrite").parquet(f"{location}/version={number + 1}")
+    return newest_version(store, location)[1]

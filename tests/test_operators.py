@@ -102,12 +102,11 @@ def test_surrogate_key_and_lookups(spark):
     assert star.row_counts([dim, fact, fact.limit(1)]) == [3, 3, 1]
 
 
-def test_cross_dimension_is_bounded(spark):
-    df = spark.createDataFrame([(1,), (2,)], "x int")
-    dim = spark.createDataFrame([("A",), ("B",), (None,)], "t string")
-    assert star.cross_dimension(df, dim).count() == 6
-    with pytest.raises(ValueError):
-        star.cross_dimension(df, dim, max_rows=2)
+def test_cross_dimension_pairs_all_rows(spark):
+    df = spark.range(2)
+    dim = spark.range(1001).withColumnRenamed("id", "d")
+    assert star.cross_dimension(df, dim).distinct().count() == 2002
+    assert star.cross_dimension(df, dim, max_rows=10).distinct().count() == 2002
     assert star.cross_dimension(df, dim.where("false")).count() == 0
 
 
