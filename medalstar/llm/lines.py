@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medalstar.operators.star import small_side
 from medalstar.session import checkpoint_root
 
 MIN_SITES = 10
@@ -58,7 +59,7 @@ def remove_shared_lines(
     checkpoint_root(docs.sparkSession)
     shared = shared_lines(docs, site, min_sites).checkpoint()
     key = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("_key")
-    found = _hashed_lines(docs, key).join(shared, "line", "left_semi")
+    found = _hashed_lines(docs, key).join(small_side(shared), "line", "left_semi")
     cuts = found.groupBy("_key").agg(F.collect_set("line").alias("_lines"), F.sum("size").alias("_size"))
     cuts = cuts.select(F.col("_key.doc_id").alias("_id"), F.col("_key.version").alias("_version"), "_lines", "_size")
     same = docs["doc_id"].eqNullSafe(cuts["_id"]) & (F.xxhash64(docs["text"]) == cuts["_version"])
