@@ -41,7 +41,7 @@ def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SIT
     spread = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE))).alias("sites"))
     likely = spread.where(F.col("sites") >= int(min_sites * (1 - MARGIN))).checkpoint()
     certain = F.col("sites") > min_sites * (1 + MARGIN) + 1
-    close = lines.join(likely.where(~certain).select("line"), "line", "left_semi")
+    close = lines.join(small_side(likely.where(~certain).select("line")), "line", "left_semi")
     counted = close.groupBy("line").agg(F.count_distinct("site").alias("sites")).where(F.col("sites") >= min_sites)
     return likely.where(certain).select("line").unionAll(counted.select("line"))
 
