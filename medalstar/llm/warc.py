@@ -16,6 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medalstar.operators.star import small_side
+from medalstar.session import checkpoint_root
+
 # Payloads below this size are always stored whole.
 MIN_SHARED_BYTES = 100
 # Keeps archives small enough to be read by one task each.
@@ -23,7 +26,8 @@ RECORDS_PER_FILE = 4000
 
 _END = "\r\n\r\n"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_NEXT = re.compile(rb"(?:(?<=\n)|(?<=\A))WARC/1\.[01]\r\n|\x1f\x8b\x08")
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+_NEXT = re.compile(_VERSION.pattern + rb"|\x1f\x8b\x08")
 _HTTP_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)")
 
 
@@ -35,11 +39,12 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z")
     ``page_id`` holds the payload; the others are revisit records that refer to it.
     ``date`` is the time of capture.
     """
+    checkpoint_root(pages.sparkSession)
     sized = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     sized = sized.withColumns({"digest": F.sha2("html", 256), "size": F.octet_length("html")})
     large = sized.where(F.col("size") >= MIN_SHARED_BYTES)
     shared = large.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").select("digest", "first_id")
-    joined = sized.join(shared, "digest", "left")
+    joined = sized.join(small_side(shared.checkpoint()), "digest", "left")
     again = F.coalesce(F.col("first_id") != F.col("page_id"), F.col("page_id").isNull() & F.col("first_id").isNotNull())
 
     def name(column: str) -> Column:
@@ -66,10 +71,11 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z")
 
 def _record(data: bytes, at: int) -> tuple[int, dict] | str:
     """The end and the fields of the record that begins at ``at``, or what is wrong with it."""
-    if not data.startswith((b"WARC/1.0\r\n", b"WARC/1.1\r\n"), at):
+    version = _VERSION.match(data, at)
+    if not version:
         return "no version line"
     body = data.find(b"\r\n\r\n", at)
-    if body < 0:
+    if body < 0 or _VERSION.search(data, version.end(), body):
         return "header without end"
     lines = data[at:body].decode("utf-8", "replace").split("\r\n")[1:]
     fields = {key.strip().lower(): value.strip() for key, _, value in (line.partition(":") for line in lines)}
