@@ -10,9 +10,10 @@ from pyspark.sql.types import DecimalType
 
 from medalstar.functions._util import as_column
 
-# An amount is readable when, after ',' -> '.', it is an optional sign, digits and an
-# optional fraction, with at least one digit.
-READABLE_AMOUNT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A number: an optional sign, digits with an optional fraction (one digit at least), and
+# an optional exponent.
+NUMBER = r"\A[+-]?(?=\.?[0-9])([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\z"
+MOST_DIGITS = 38
 
 
 def parse_amount(col: Column | str, scale: int = 0, precision: int = 38) -> Column:
@@ -33,9 +34,18 @@ def parse_amount(col: Column | str, scale: int = 0, precision: int = 38) -> Colu
 
 
 def is_readable_amount(col: Column | str) -> Column:
-    """True when the text reads as a plain number after ``,`` -> ``.`` and trimming."""
+    """True when the text reads as a number after ``,`` -> ``.`` and trimming.
+
+    A number with more than 38 digits before its decimal point, written out without
+    exponent, is too large for an amount.
+    """
     text = F.btrim(F.replace(as_column(col).cast("string"), F.lit(","), F.lit(".")), F.lit(" \t\n\r\f\v"))
-    return text.rlike(READABLE_AMOUNT)
+    whole, fraction, exponent = (F.regexp_extract(text, NUMBER, i) for i in (1, 2, 3))
+    digits = F.concat(whole, fraction)
+    leading_zeros = F.length(digits) - F.length(F.ltrim(digits, F.lit("0")))
+    shift = F.when(exponent == "", F.lit(0.0)).otherwise(exponent.try_cast("double"))
+    fits = (leading_zeros == F.length(digits)) | (F.length(whole) - leading_zeros + shift <= MOST_DIGITS)
+    return text.rlike(NUMBER) & fits
 
 
 def sum_components(cols: Sequence[Column | str], scale: int = 0, precision: int = 38) -> Column:

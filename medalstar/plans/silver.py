@@ -32,6 +32,7 @@ from medalstar.operators.sets import union_all, value_domain
 from medalstar.operators.shaping import all_present
 from medalstar.operators.star import DEFAULT_BROADCAST_ROWS, lookup_required, surrogate_key
 from medalstar.plans import taxi as T
+from medalstar.session import checkpoint_root
 from medalstar.sources.tables import TableStore
 
 
@@ -40,27 +41,27 @@ def _column(name: str, cast: str | None = None):
     return c.cast(cast) if cast else c
 
 
-def dim_passenger_count(yellow: DataFrame, green: DataFrame) -> DataFrame:
+def dim_passenger_count(*tables: DataFrame) -> DataFrame:
     """Distinct non-null passenger counts (0 kept), keyed 1..n ascending."""
-    values = union_all([df.select(_column("passenger_count", "bigint").alias("passenger_count")) for df in (yellow, green)])
+    values = union_all([df.select(_column("passenger_count", "bigint").alias("passenger_count")) for df in tables])
     values = values.where(F.col("passenger_count").isNotNull()).distinct()
     return surrogate_key(values, "passenger_count", "passenger_count_id")
 
 
-def dim_taxi(yellow: DataFrame, green: DataFrame) -> DataFrame:
+def dim_taxi(*tables: DataFrame) -> DataFrame:
     """Distinct taxi tags compared exactly, NULL kept; keyed 1..n ascending, NULL last."""
-    values = union_all([df.select(_column("taxi", "string").alias("taxi")) for df in (yellow, green)]).distinct()
+    values = union_all([df.select(_column("taxi", "string").alias("taxi")) for df in tables]).distinct()
     return surrogate_key(values, "taxi", "taxi_id")
 
 
-def dim_date(yellow: DataFrame, green: DataFrame, keep_null: bool = False) -> DataFrame:
+def dim_date(*tables: DataFrame, keep_null: bool = False) -> DataFrame:
     """Distinct pickup days read from the date text, with month, day and weekday name.
 
     Each text is read as a calendar day before the distinct, so ``2024-1-7`` and
     ``2024-01-07`` give one row; invalid text fails the job.  With ``keep_null`` a NULL
     date adds one row with NULL attributes and the last key.
     """
-    days = union_all([df.select(to_day(F.col("date")).alias("full_date")) for df in (yellow, green)])
+    days = union_all([df.select(to_day(F.col("date")).alias("full_date")) for df in tables])
     if not keep_null:
         days = days.where(F.col("full_date").isNotNull())
     keyed = surrogate_key(days.distinct(), "full_date", "date_id")
@@ -70,9 +71,9 @@ def dim_date(yellow: DataFrame, green: DataFrame, keep_null: bool = False) -> Da
     )
 
 
-def dim_payment_type(yellow: DataFrame, green: DataFrame) -> DataFrame:
+def dim_payment_type(*tables: DataFrame) -> DataFrame:
     """Distinct non-null payment codes with their labels; the code is the key."""
-    codes = union_all([df.select(_column("payment_type", "bigint").alias("payment_type")) for df in (yellow, green)])
+    codes = union_all([df.select(_column("payment_type", "bigint").alias("payment_type")) for df in tables])
     codes = codes.where(F.col("payment_type").isNotNull()).distinct()
     return codes.select("payment_type", map_codes("payment_type", T.PAYMENT_LABELS, T.PAYMENT_DEFAULT).alias("name"))
 
@@ -118,13 +119,24 @@ class Dimensions:
         }
 
 
+# The columns of a bronze table that become dimensions by their own values.
+SHARED_VALUES = {"date": "string", "taxi": "string", "passenger_count": "bigint", "payment_type": "bigint"}
+
+
 def build_dimensions(yellow: DataFrame, green: DataFrame, keep_null_date: bool = False, keep_null_location: bool = False) -> Dimensions:
-    """The five dimensions as lazy plans over the bronze tables."""
+    """The five dimensions of the bronze tables.
+
+    Four of them share one scan of each table, for the distinct combinations of their
+    values, which are stored beside the checkpoints; zone ids take a second scan.
+    """
+    values = union_all([df.select(*[F.col(c).cast(t).alias(c) for c, t in SHARED_VALUES.items()]) for df in (yellow, green)])
+    checkpoint_root(yellow.sparkSession)
+    values = values.distinct().checkpoint()
     return Dimensions(
-        passenger_count=dim_passenger_count(yellow, green),
-        taxi=dim_taxi(yellow, green),
-        date=dim_date(yellow, green, keep_null_date),
-        payment_type=dim_payment_type(yellow, green),
+        passenger_count=dim_passenger_count(values),
+        taxi=dim_taxi(values),
+        date=dim_date(values, keep_null=keep_null_date),
+        payment_type=dim_payment_type(values),
         location=dim_location(yellow, green, keep_null_location),
     )
 

@@ -1,7 +1,8 @@
 """The physical plans have the shape the build relies on at scale."""
 
-from medalstar.plans import jobs, suites
+from medalstar.plans import gold, jobs, suites
 from medalstar.plans.context import Run
+from medalstar.plans.silver import build_dimensions
 
 
 def _plan(df) -> str:
@@ -27,15 +28,25 @@ def test_checks_scan_each_table_once(spark, sf001):
     assert plan.count("FileScan parquet") == 2
 
 
-def test_map_table_pairs_without_a_join(spark, sf001):
-    plan = _plan(jobs.gold_map_analysis_matched(spark, sf001))
-    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+def test_map_table_sends_the_taxi_types_to_every_task(spark, sf001):
+    matched = _plan(jobs.gold_map_analysis_matched(spark, sf001))
+    assert "NestedLoopJoin" not in matched and "CartesianProduct" not in matched
     run = Run(spark, sf001)
-    from medalstar.plans import gold
-
     dims = run.dimensions()
-    crossed = _plan(gold.gold_map_analysis(run.fact(), dims.taxi, dims.date, dims.location))
-    assert "NestedLoopJoin" not in crossed and "CartesianProduct" not in crossed and "Generate" in crossed
+    paired = _plan(gold.gold_map_analysis(run.fact(), dims.taxi, dims.date, dims.location))
+    assert paired.count("BroadcastNestedLoopJoin") == 1 and "CartesianProduct" not in paired
+
+
+def test_dimensions_share_their_scans(spark, sf001):
+    run = Run(spark, sf001)
+    dims = build_dimensions(run.yellow, run.green)
+    shared = [dims.passenger_count, dims.taxi, dims.date, dims.payment_type]
+    assert all("FileScan" not in _plan(dim) for dim in shared)
+    assert _plan(dims.location).count("FileScan parquet") == 2
+
+
+def test_daily_kpi_scans_each_table_once(spark, sf001):
+    assert _plan(jobs.daily_kpi_by_taxi(spark, sf001)).count("FileScan parquet") == 2
 
 
 def test_report_aggregates_combine_before_the_shuffle(spark, sf001):
