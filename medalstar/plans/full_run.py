@@ -19,6 +19,7 @@ from medalstar.operators.quality import quality_gate
 from medalstar.operators.star import row_counts
 from medalstar.plans import gold, suites
 from medalstar.plans import taxi as T
+from medalstar.plans.bronze import whole_month
 from medalstar.plans.silver import build_dimensions, fact_trips, store_dimensions
 from medalstar.sources.tables import TableStore
 
@@ -54,3 +55,15 @@ def full_run(yellow: DataFrame, green: DataFrame, store: TableStore) -> DataFram
         for name in OUTPUT_TABLES
     ]
     return store.spark.createDataFrame(rows, STATUS_SCHEMA)
+
+
+def month_to_gold(raw_yellow: DataFrame, raw_green: DataFrame, store: TableStore) -> DataFrame:
+    """Land both raw files as bronze tables, then run the gated build on them.
+
+    The result is that of ``full_run`` with a row for each bronze table before it.
+    """
+    landed = store.write_all(whole_month(raw_yellow, raw_green))
+    status = full_run(landed["yellow"], landed["green"], store)
+    outcome = status.first()["outcome"]
+    rows = [(name, "written", count, outcome) for name, count in zip(landed, row_counts(list(landed.values())))]
+    return store.spark.createDataFrame(rows, STATUS_SCHEMA).unionByName(status)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from medalstar.operators.star import DEFAULT_BROADCAST_ROWS, cross_dimension, denormalize
+from medalstar.operators.star import DEFAULT_BROADCAST_ROWS, cross_dimension, denormalize, lookup_roles
+from medalstar.plans.silver import Dimensions
 
 
 def gold_general_kpi(fact: DataFrame, dim_taxi: DataFrame, dim_date: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -56,3 +57,27 @@ def gold_map_analysis(
     return joined.select(
         "full_date", "taxi", "trip_distance", "pickup_location_id", "dropoff_location_id", "zonename", "borough", "affluencerating"
     )
+
+
+ZONE_LABELS = ("zonename", "borough", "servicezone", "affluencerating")
+
+
+def gold_trip_details(fact: DataFrame, dims: Dimensions, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """One wide row per fact trip: its dimension values, and zone labels of both its ends."""
+    described = denormalize(
+        fact,
+        [
+            (dims.date, {"date_id": "date_id"}, {"full_date": "full_date", "dayofweek": "dayofweek"}),
+            (dims.taxi, {"taxi_id": "taxi_id"}, {"taxi": "taxi"}),
+            (dims.passenger_count, {"passenger_count_id": "passenger_count_id"}, {"passenger_count": "passenger_count"}),
+            (dims.payment_type, {"payment_type": "payment_type"}, {"name": "payment_name"}),
+        ],
+        max_broadcast_rows,
+    )
+    ends = {f"{end}_location_id": {label: f"{end}_{label}" for label in ZONE_LABELS} for end in ("pickup", "dropoff")}
+    zoned = lookup_roles(described, dims.location, "locationid", ends, max_broadcast_rows)
+    zones = [column for key, labels in ends.items() for column in (key, *labels.values())]
+    return zoned.select(
+        "full_date", "dayofweek", "taxi", "passenger_count", "payment_name", *zones, "pickup_datetime", "dropoff_datetime",
+        "trip_distance", "fare_amount", "tip_amount", "total_amount",
+    )

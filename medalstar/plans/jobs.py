@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from medalstar.functions import sum_components, to_day
 from medalstar.operators.profiling import latest_timestamp, null_profile, profile_schema, profile_shape
 from medalstar.operators.sets import union_all
-from medalstar.plans import feeds, gold, models, reports, silver, suites, zones
+from medalstar.plans import bronze, feeds, forecast, gold, models, reports, silver, suites, zones
 from medalstar.plans import full_run as full_run_plan
 from medalstar.plans import taxi as T
 from medalstar.plans.context import Run
 from medalstar.sources.files import load_delimited, sink_csv
-from medalstar.sources.tables import sql_transform
+from medalstar.sources.tables import sql_transform, store_transform
 from medalstar.streaming import bronze as bronze_streams
 
 
@@ -108,6 +108,14 @@ def gold_map_analysis_matched(spark: SparkSession, tables_dir: str) -> DataFrame
     return gold.gold_map_analysis(run.fact(), dims.taxi, dims.date, dims.location, match_taxi=True)
 
 
+def gold_trip_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one wide row per fact trip, labelled at both ends, for dashboards."""
+    run = Run(spark, tables_dir)
+    dims = run.dimensions()
+    dims.tables()
+    return run.store.write(gold.gold_trip_details(run.fact(), dims), "gold_trip_details")
+
+
 # --- quality checks ----------------------------------------------------------------
 
 def bronze_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,6 +156,12 @@ def full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return full_run_plan.full_run(run.yellow, run.green, run.store)
 
 
+def month_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From the raw trip files to the gold tables, through both gates."""
+    run = Run(spark, tables_dir)
+    return full_run_plan.month_to_gold(run.table("yellow_tripdata"), run.table("green_tripdata"), run.store)
+
+
 # --- feed preparation and landing ---------------------------------------------------
 
 def _export_folder(run: Run, name: str) -> str:
@@ -182,6 +196,20 @@ def land_bronze_green(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Run(spark, tables_dir).store.write(feeds.land_bronze(prepared), "green")
 
 
+def replace_redelivered_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the days that the raw files cover in both bronze tables, and store these."""
+    run = Run(spark, tables_dir)
+    new = bronze.whole_month(run.table("yellow_tripdata"), run.table("green_tripdata"))
+    stored = run.store.write_all({name: bronze.replace_days(run.table(name), rows) for name, rows in new.items()})
+    return union_all([df.select(F.lit(name).alias("dataset"), *T.BRONZE_COLUMNS) for name, df in stored.items()])
+
+
+def raw_bronze_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and dollars lost or repeated between the raw files and bronze, per pickup day."""
+    run = Run(spark, tables_dir)
+    return bronze.reconcile(_raw_feeds(run), {"yellow": run.yellow, "green": run.green})
+
+
 def latest_yellow_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.latest_trips(Run(spark, tables_dir).table("yellow_tripdata"))
 
@@ -410,6 +438,44 @@ def custom_sql_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sql_transform(spark, DAILY_FARES_SQL, yellow=run.yellow, green=run.green)
 
 
+# An example of a stored transform: typical speeds by pickup borough and hour.  The exact
+# median is found in two steps, so that no task sorts a borough's trips: hundredths of a
+# mile an hour are counted first, then the single speeds in those that hold the middle.
+BOROUGH_SPEEDS_SQL = """
+WITH speeds AS (
+    SELECT borough, hour(pickup_datetime) AS hour,
+           trip_distance / (timestampdiff(MICROSECOND, pickup_datetime, dropoff_datetime) / 3.6e9D) AS mph
+    FROM {trips} JOIN {locations} ON pickup_location_id = locationid
+    WHERE dropoff_datetime > pickup_datetime
+),
+bins AS (SELECT borough, hour, floor(mph * 100) AS bin, count(*) AS n FROM speeds GROUP BY ALL),
+placed AS (
+    SELECT borough, hour, bin, n, sum(n) OVER (PARTITION BY borough, hour) AS trips,
+           sum(n) OVER (PARTITION BY borough, hour ORDER BY bin) - n AS below
+    FROM bins
+),
+middle AS (SELECT * FROM placed WHERE below <= trips DIV 2 AND below + n >= (trips + 1) DIV 2),
+candidates AS (
+    SELECT s.borough, s.hour, s.mph, m.trips, m.below, count(*) AS n
+    FROM speeds s JOIN middle m ON s.borough = m.borough AND s.hour = m.hour AND floor(s.mph * 100) = m.bin
+    GROUP BY ALL
+),
+ranked AS (
+    SELECT *, min(below) OVER (PARTITION BY borough, hour) + sum(n) OVER (PARTITION BY borough, hour ORDER BY mph) AS upto
+    FROM candidates
+)
+SELECT borough, hour, trips, avg(mph) AS median_mph
+FROM ranked WHERE upto - n <= trips DIV 2 AND upto >= (trips + 1) DIV 2
+GROUP BY borough, hour, trips
+"""
+
+
+def store_sql_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the median cab speed per pickup borough and hour as ``gold_borough_speeds``."""
+    run = Run(spark, tables_dir)
+    return store_transform(run.store, BOROUGH_SPEEDS_SQL, "gold_borough_speeds", trips=run.fact(), locations=run.dimensions().location)
+
+
 # --- incremental jobs over bronze streams -------------------------------------------
 
 def stream_bronze_missing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -445,7 +511,15 @@ def zone_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def zone_demand_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return zones.zone_demand_clusters(Run(spark, tables_dir).fact())
+    run = Run(spark, tables_dir)
+    return zones.zone_demand_clusters(run.fact(), run.dimensions().date)
+
+
+def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly pickups per zone in the month's last week, forecast from the weeks before."""
+    feeds_read = _raw_feeds(Run(spark, tables_dir)).values()
+    pickups = union_all([df.select(F.col("PULocationID").alias("location_id"), F.col(pickup).alias("pickup")) for df, pickup in feeds_read])
+    return forecast.zone_demand_forecast(pickups)
 
 
 def tip_amount_model(spark: SparkSession, tables_dir: str) -> DataFrame:

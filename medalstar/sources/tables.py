@@ -103,3 +103,8 @@ def sql_transform(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFra
     the statement is planned together with the arguments' own plans.
     """
     return spark.sql(sql, **tables)
+
+
+def store_transform(store: TableStore, sql: str, output: str, **tables: DataFrame) -> DataFrame:
+    """Store the result of a user's SELECT as table ``output``, replacing earlier contents; returns it as stored."""
+    return store.write(sql_transform(store.spark, sql, **tables), output)

@@ -133,7 +133,7 @@ FACT_COLUMNS = [
 
 
 def fact_append(spark: SparkSession, folder: str, store: TableStore, dims: Dimensions, sink: str = "stream_fact_append",
-                pending: str = "stream_fact_pending", scale: int = 0, max_files_per_trigger: int | None = None) -> DataFrame:
+                pending: str = "stream_fact_append_pending", scale: int = 0, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append fact rows for newly arrived complete trips, keyed by stored dimensions.
 
     The keys are the job's own and never change: they are kept beside its output, and
@@ -171,3 +171,41 @@ def fact_append(spark: SparkSession, folder: str, store: TableStore, dims: Dimen
     writer = trips.writeStream.foreachBatch(publish)
     run_until_caught_up(writer, where.progress)
     return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+
+
+# --- trips that stored dimensions cannot key -----------------------------------------------
+
+def missing_dimensions(rows: DataFrame, dims: Dimensions) -> DataFrame:
+    """Complete bronze rows with a value that ``dims`` lack, and the names of those dimensions."""
+    date, taxi, location, payment_type, passenger_count = small_sides(
+        [dims.date, dims.taxi, dims.location, dims.payment_type, dims.passenger_count]
+    )
+    lookups = [
+        ("date", date, "__day", "full_date"),
+        ("taxi", taxi, "taxi", "taxi"),
+        ("location", location, "pulocationid", "locationid"),
+        ("location", location, "dolocationid", "locationid"),
+        ("payment_type", payment_type, "payment_type", "payment_type"),
+        ("passenger_count", passenger_count, "passenger_count", "passenger_count"),
+    ]
+    found = rows.where(all_present(T.FACT_REQUIRED)).withColumn("__day", to_day("date"))
+    for i, (_, dim, column, key) in enumerate(lookups):
+        found = lookup_left(found, dim, {column: key}, {key: f"__found{i}"}, size_checked=True)
+    lacking = F.array_distinct(F.array_compact(F.array(*[F.when(F.col(f"__found{i}").isNull(), F.lit(name)) for i, (name, *_) in enumerate(lookups)])))
+    return found.select("dataset", *T.BRONZE_COLUMNS, lacking.alias("missing_dimensions")).where(F.size("missing_dimensions") > 0)
+
+
+def pending_trips(spark: SparkSession, folder: str, store: TableStore, dims: Dimensions, sink: str = "stream_fact_pending",
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """The trips that have arrived so far and that ``dims``, the stored dimensions, cannot key.
+
+    Arriving trips without a key are set aside once each, also across restarts.  Those set
+    aside are held against ``dims`` again when they are read, so after a full rebuild, whose
+    fact and dimensions take them in, none is pending.
+    """
+    streams = bronze_streams(spark, folder, max_files_per_trigger)
+    tagged = union_all([df.select(F.lit(name).alias("dataset"), *T.BRONZE_COLUMNS) for name, df in streams.items()])
+    where = stream_folders(store, sink, folder)
+    writer = missing_dimensions(tagged, dims).writeStream.outputMode("append").format("parquet").option("path", where.output)
+    run_until_caught_up(writer, where.progress)
+    return missing_dimensions(spark.read.parquet(where.output), dims)
