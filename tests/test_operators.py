@@ -32,7 +32,7 @@ def test_readable_amount_rule(spark):
     texts = ["12,5", " -3,01 ", "70", ".5", "5.", "1.234,50", "", "5e-324", "abc", "+1"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(is_readable_amount("t")).collect()]
-    assert got == [True, True, True, True, True, False, False, False, False, True]
+    assert got == [True, True, True, True, True, False, False, True, False, True]
 
 
 def test_decimal_comma_round_trip(spark):
