@@ -1,10 +1,9 @@
 """Iterative graph algorithms on edge DataFrames.
 
-Both algorithms work on an edge list ``(src, dst[, weight])`` and a node list ``id``.
-Each iteration joins the current node values with the edges and aggregates per node:
-one shuffle of edge-sized data.  Node values are cached between iterations (the
-previous iteration's cache is released) and the lineage is cut with a reliable
-checkpoint every few iterations, so a lost executor recomputes at most those steps.
+Both algorithms work on an edge list ``(src, dst[, weight])`` and a node list ``id``.  A
+step joins the node values with the edges and combines them per node: one shuffle of
+edge-sized data.  ``STEPS`` steps run as one job, after which a reliable checkpoint cuts
+the lineage and the values are held against those of the checkpoint before.
 """
 
 from __future__ import annotations
@@ -14,28 +13,7 @@ from pyspark.sql import functions as F
 
 from medalstar.session import checkpoint_root
 
-CHECKPOINT_EVERY = 1
-
-
-class _Iterate:
-    """Holds the current node values of an iteration and releases the previous ones."""
-
-    def __init__(self) -> None:
-        self.current: DataFrame | None = None
-        self.step = 0
-
-    def keep(self, df: DataFrame) -> DataFrame:
-        self.step += 1
-        if self.step % CHECKPOINT_EVERY == 0:
-            checkpoint_root(df.sparkSession)
-            kept = df.checkpoint(eager=True)
-        else:
-            kept = df.cache()
-            kept.count()
-        if self.current is not None:
-            self.current.unpersist()
-        self.current = kept
-        return kept
+STEPS = 5
 
 
 def weighted_pagerank(
@@ -48,67 +26,47 @@ def weighted_pagerank(
     """PageRank with edge weights; returns ``(id, pagerank)`` with ranks summing to 1.
 
     ``r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v) / W(u) + sum_dangling r(x) / N)``, where
-    ``W(u)`` is u's outgoing weight and dangling nodes have none.  Iterates until the
-    L1 change of the ranks is below ``tolerance``; the distance to the fixed point is
-    then below ``tolerance * d / (1 - d)``.
+    ``W(u)`` is u's outgoing weight and dangling nodes have none.  What dangling nodes pass
+    on adds the same to every node, so it only scales the ranks: the steps leave it out,
+    and the ranks are brought to a sum of 1 at the end.  Iterates until ``STEPS`` steps
+    change the ranks by less than a ``tolerance`` share of their sum.
     """
-    ids = nodes.select("id").distinct()
+    checkpoint_root(nodes.sparkSession)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    transitions = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
-    transitions = transitions.cache()
-    has_out = out_weight.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    state = _Iterate()
-    start = ids.join(has_out, "id", "left").select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    start = state.keep(start)
-    n = start.count()
-    if n == 0:
-        return start.select("id", F.lit(0.0).alias("pagerank"))
-    ranks = state.keep(start.withColumn("rank", F.lit(1.0 / n)))
-    dangling = ranks.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).first()[0]
-    for _ in range(max_iterations):
-        base = (1.0 - damping) / n + damping * dangling / n
-        incoming = ranks.join(transitions, ranks["id"] == transitions["src"]).groupBy(F.col("dst").alias("id")).agg(
-            F.sum(F.col("rank") * F.col("p")).alias("incoming")
-        )
-        new_rank = F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))
-        stepped = ranks.join(incoming, "id", "left").select("id", "has_out", new_rank.alias("rank"), F.col("rank").alias("old"))
-        stepped = state.keep(stepped)
-        stats = stepped.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change"),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
-        ).first()
-        ranks, dangling = stepped.select("id", "has_out", "rank"), stats["dangling"]
-        if stats["change"] < tolerance:
-            break
-    else:
-        raise RuntimeError(f"ranks still change after {max_iterations} iterations")
-    transitions.unpersist()
-    return ranks.select("id", F.col("rank").alias("pagerank"))
+    passed_on = edges.join(out_weight, "src").select("src", "dst", (F.lit(damping) * F.col("weight") / F.col("out_weight")).alias("p")).checkpoint()
+    ids = nodes.select("id").distinct()
+    ranks = ids.select("id", F.lit(1.0).alias("rank")).checkpoint()
+    for _ in range(0, max_iterations, STEPS):
+        known = ranks.withColumnRenamed("rank", "old")
+        for _ in range(STEPS):
+            incoming = ranks.join(passed_on, F.col("id") == F.col("src")).groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("incoming"))
+            rank = F.lit(1.0 - damping) + F.coalesce("incoming", F.lit(0.0))
+            ranks = known.join(incoming, F.col("id") == F.col("dst"), "left").select("id", rank.alias("rank"), "old")
+        stepped = ranks.checkpoint()
+        ranks = stepped.select("id", "rank")
+        sums = stepped.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change"), F.sum("rank").alias("total")).first()
+        if not sums["total"] or sums["change"] < tolerance * sums["total"]:
+            return ranks.select("id", (F.col("rank") / F.lit(sums["total"])).alias("pagerank"))
+    raise RuntimeError(f"ranks still change after {max_iterations} iterations")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1_000) -> DataFrame:
     """Label each node with the smallest id in its undirected component: ``(id, component)``.
 
-    Minimum-label propagation: each round every node takes the smallest label among
+    Minimum-label propagation: in each step every node takes the smallest label among
     itself and its neighbours; it stops when no label changes (at most the diameter).
     """
-    links = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = links.where(F.col("src") != F.col("dst")).distinct().cache()
-    state = _Iterate()
-    labels = state.keep(nodes.select("id").distinct().select("id", F.col("id").alias("component")))
-    for _ in range(max_iterations):
-        offered = labels.join(links, labels["id"] == links["src"]).groupBy(F.col("dst").alias("id")).agg(
-            F.min("component").alias("offered")
-        )
-        stepped = labels.join(offered, "id", "left").select(
-            "id", F.least("component", F.coalesce("offered", F.col("component"))).alias("component"), F.col("component").alias("old")
-        )
-        stepped = state.keep(stepped)
-        changed = stepped.where(F.col("component") != F.col("old")).limit(1).count()
+    checkpoint_root(nodes.sparkSession)
+    ids = nodes.select("id").distinct().checkpoint()
+    links = edges.select("src", "dst").union(edges.select("dst", "src")).union(ids.select("id", "id")).distinct().checkpoint()
+    labels = ids.select("id", F.col("id").alias("component"))
+    for _ in range(0, max_iterations, STEPS):
+        known = labels.withColumnRenamed("component", "old")
+        for _ in range(STEPS):
+            offered = labels.join(links, F.col("id") == F.col("src")).groupBy("dst").agg(F.min("component").alias("component"))
+            labels = offered.withColumnRenamed("dst", "id")
+        stepped = known.join(labels, "id").checkpoint()
         labels = stepped.select("id", "component")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components still change after {max_iterations} iterations")
-    links.unpersist()
-    return labels
+        if stepped.where("component <> old").isEmpty():
+            return labels
+    raise RuntimeError(f"components still change after {max_iterations} iterations")

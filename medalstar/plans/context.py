@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from medalstar.plans import taxi as T
-from medalstar.plans.silver import Dimensions, build_dimensions, fact_trips, store_dimensions
+from medalstar.plans.silver import Dimensions, build_dimensions, fact_trips, labelled_trips, store_dimensions
 from medalstar.session import checkpoint_root
 from medalstar.sources.files import read_table_file
 from medalstar.sources.tables import TableStore
@@ -102,6 +102,10 @@ class Run:
             dims.prefetch("date", "taxi", "passenger_count")
         return fact_trips(self.yellow, self.green, dims, scale)
 
+    def trips(self, scale: int = 0) -> DataFrame:
+        """The fact's trips with labels in place of keys; needs no dimensions."""
+        return labelled_trips(self.yellow, self.green, scale)
+
     def stored_fact(self) -> DataFrame:
         """Write dimensions, then the fact built from them; returns the stored fact."""
         dims = self.stored_dimensions()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalstar.functions import sum_components, to_day
+from medalstar.functions import to_day
 from medalstar.operators.profiling import latest_timestamp, null_profile, profile_schema, profile_shape
 from medalstar.operators.sets import union_all
 from medalstar.plans import bronze, feeds, forecast, gold, models, reports, silver, suites, zones
@@ -305,115 +305,90 @@ def out_of_month_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.out_of_month_pickups(tables)
 
 
-# --- reports over the star schema -------------------------------------------------
-
-def _kpi(run: Run) -> DataFrame:
-    """The rows of the KPI table, read from the bronze tables: their own day and taxi type need no keys."""
-    trips = silver.complete_trips(run.yellow, run.green)
-    return trips.select(
-        to_day("date").alias("full_date"), "taxi", "fare_amount", sum_components(T.FACT_AMOUNTS).alias("total_amount"),
-        "trip_distance", "congestion_surcharge", "improvement_surcharge",
-    )
-
+# --- reports over complete trips --------------------------------------------------
 
 def daily_kpi_by_taxi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.daily_kpi_by_taxi(_kpi(Run(spark, tables_dir)))
+    return reports.daily_kpi_by_taxi(Run(spark, tables_dir).trips())
 
 
 def green_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.green_share_by_day(_kpi(Run(spark, tables_dir)))
+    return reports.green_share_by_day(Run(spark, tables_dir).trips())
 
 
 def cumulative_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cumulative_daily_revenue(reports.daily_kpi_by_taxi(_kpi(Run(spark, tables_dir))))
+    return reports.cumulative_daily_revenue(reports.daily_kpi_by_taxi(Run(spark, tables_dir).trips()))
 
 
 def day_over_day_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.day_over_day_trips(reports.daily_kpi_by_taxi(_kpi(Run(spark, tables_dir))))
+    return reports.day_over_day_trips(reports.daily_kpi_by_taxi(Run(spark, tables_dir).trips()))
 
 
 def borough_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run(spark, tables_dir)
-    return reports.borough_trip_summary(run.fact(), run.dimensions())
+    return reports.borough_trip_summary(Run(spark, tables_dir).trips())
 
 
 def payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run(spark, tables_dir)
-    return reports.payment_mix(run.fact(), run.dimensions())
+    return reports.payment_mix(Run(spark, tables_dir).trips())
 
 
 def hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run(spark, tables_dir)
-    return reports.hourly_demand(run.fact(), run.dimensions())
+    return reports.hourly_demand(Run(spark, tables_dir).trips())
 
 
 def top_pickup_zones_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run(spark, tables_dir)
-    return reports.top_pickup_zones_per_day(run.fact(), run.dimensions())
+    return reports.top_pickup_zones_per_day(Run(spark, tables_dir).trips())
 
 
 def affluence_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run(spark, tables_dir)
-    return reports.affluence_revenue(run.fact(), run.dimensions())
+    return reports.affluence_revenue(Run(spark, tables_dir).trips())
 
 
 def passenger_count_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run(spark, tables_dir)
-    return reports.passenger_count_distribution(run.fact(), run.dimensions())
+    return reports.passenger_count_distribution(Run(spark, tables_dir).trips())
 
 
 def vendor_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run(spark, tables_dir)
-    return reports.vendor_daily_volume(run.fact(), run.dimensions())
+    return reports.vendor_daily_volume(Run(spark, tables_dir).trips())
 
 
 def store_and_forward_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run(spark, tables_dir)
-    return reports.store_and_forward_rate(run.fact(), run.dimensions())
+    return reports.store_and_forward_rate(Run(spark, tables_dir).trips())
 
 
 def trip_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run(spark, tables_dir)
-    return reports.trip_duration_stats(run.fact(), run.dimensions())
+    return reports.trip_duration_stats(Run(spark, tables_dir).trips())
 
 
 def zone_revenue_rank_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run(spark, tables_dir)
-    return reports.zone_revenue_rank_by_borough(run.fact(), run.dimensions())
+    return reports.zone_revenue_rank_by_borough(Run(spark, tables_dir).trips())
 
 
 def distance_band_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run(spark, tables_dir)
-    return reports.distance_band_histogram(run.fact(), run.dimensions())
+    return reports.distance_band_histogram(Run(spark, tables_dir).trips())
 
 
 def approx_distinct_zones_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run(spark, tables_dir)
-    return reports.approx_distinct_zones_per_day(run.fact(), run.dimensions())
+    return reports.approx_distinct_zones_per_day(Run(spark, tables_dir).trips())
 
 
 def tip_rate_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run(spark, tables_dir)
-    return reports.tip_rate_by_payment(run.fact(scale=2), run.dimensions())
+    return reports.tip_rate_by_payment(Run(spark, tables_dir).trips(scale=2))
 
 
 def airport_fee_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run(spark, tables_dir)
-    return reports.airport_fee_share(run.fact(scale=2), run.dimensions())
+    return reports.airport_fee_share(Run(spark, tables_dir).trips(scale=2))
 
 
 def negative_amount_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run(spark, tables_dir)
-    return reports.negative_amount_trips(run.fact(scale=2), run.dimensions())
+    return reports.negative_amount_trips(Run(spark, tables_dir).trips(scale=2))
 
 
 def approx_fare_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run(spark, tables_dir)
-    return reports.approx_fare_quantiles(run.fact(scale=2), run.dimensions())
+    return reports.approx_fare_quantiles(Run(spark, tables_dir).trips(scale=2))
 
 
 def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.zone_pair_flows(Run(spark, tables_dir).fact())
+    return reports.zone_pair_flows(Run(spark, tables_dir).trips())
 
 
 # --- user SQL ---------------------------------------------------------------------
@@ -503,16 +478,15 @@ def stream_fact_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- zones and models ---------------------------------------------------------------
 
 def zone_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return zones.zone_pagerank(Run(spark, tables_dir).fact())
+    return zones.zone_pagerank(Run(spark, tables_dir).trips())
 
 
 def zone_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return zones.zone_connected_components(Run(spark, tables_dir).fact())
+    return zones.zone_connected_components(Run(spark, tables_dir).trips())
 
 
 def zone_demand_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run(spark, tables_dir)
-    return zones.zone_demand_clusters(run.fact(), run.dimensions().date)
+    return zones.zone_demand_clusters(Run(spark, tables_dir).trips())
 
 
 def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

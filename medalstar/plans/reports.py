@@ -1,4 +1,4 @@
-"""Reports over the fact, gold and bronze tables.
+"""Reports over complete trips and the bronze tables.
 
 Each aggregation groups on a few low-cardinality keys, so Spark combines on the map
 side and shuffles only partial sums.  Per-group rankings and running totals are
@@ -14,9 +14,9 @@ from pyspark.sql.types import DecimalType
 from medalstar.functions import is_readable_amount, parse_amount, to_day
 from medalstar.operators.sets import union_all
 from medalstar.operators.shaping import all_present
-from medalstar.operators.star import denormalize
+from medalstar.operators.star import small_side
 from medalstar.plans import taxi as T
-from medalstar.plans.silver import Dimensions
+from medalstar.session import checkpoint_root
 
 
 def _trips() -> Column:
@@ -31,22 +31,6 @@ def _ratio(num: str, den: str) -> Column:
     return F.when(F.col(den) == 0, F.lit(None)).otherwise(F.col(num).cast("double") / F.col(den).cast("double"))
 
 
-def with_taxi(fact: DataFrame, dims: Dimensions) -> DataFrame:
-    return denormalize(fact, [(dims.taxi, {"taxi_id": "taxi_id"}, {"taxi": "taxi"})])
-
-
-def with_day(fact: DataFrame, dims: Dimensions, take: dict | None = None) -> DataFrame:
-    return denormalize(fact, [(dims.date, {"date_id": "date_id"}, take or {"full_date": "full_date"})])
-
-
-def with_pickup_zone(fact: DataFrame, dims: Dimensions, take: dict) -> DataFrame:
-    return denormalize(fact, [(dims.location, {"pickup_location_id": "locationid"}, take)])
-
-
-def with_payment_name(fact: DataFrame, dims: Dimensions) -> DataFrame:
-    return denormalize(fact, [(dims.payment_type, {"payment_type": "payment_type"}, {"name": "name"})])
-
-
 # --- from the gold KPI table ------------------------------------------------------
 
 def daily_kpi_by_taxi(kpi: DataFrame) -> DataFrame:
@@ -85,69 +69,58 @@ def day_over_day_trips(daily: DataFrame) -> DataFrame:
     )
 
 
-# --- from the fact ----------------------------------------------------------------
+# --- from labelled trips ----------------------------------------------------------
 
-def borough_trip_summary(fact: DataFrame, dims: Dimensions) -> DataFrame:
-    rows = with_pickup_zone(with_taxi(fact, dims), dims, {"borough": "borough"})
-    return rows.groupBy("borough", "taxi").agg(_trips(), _money_sum("total_amount"), F.sum("trip_distance").alias("trip_distance"))
+def borough_trip_summary(trips: DataFrame) -> DataFrame:
+    return trips.groupBy("borough", "taxi").agg(_trips(), _money_sum("total_amount"), F.sum("trip_distance").alias("trip_distance"))
 
 
-def payment_mix(fact: DataFrame, dims: Dimensions) -> DataFrame:
-    rows = with_payment_name(with_taxi(fact, dims), dims)
-    return rows.groupBy("taxi", "name").agg(_trips(), _money_sum("total_amount"), _money_sum("tip_amount"))
+def payment_mix(trips: DataFrame) -> DataFrame:
+    return trips.groupBy("taxi", "name").agg(_trips(), _money_sum("total_amount"), _money_sum("tip_amount"))
 
 
-def hourly_demand(fact: DataFrame, dims: Dimensions) -> DataFrame:
-    rows = with_day(with_taxi(fact, dims), dims, {"dayofweek": "dayofweek"})
-    return rows.groupBy("taxi", "dayofweek", F.hour("pickup_datetime").cast("int").alias("hour")).agg(_trips())
+def hourly_demand(trips: DataFrame) -> DataFrame:
+    return trips.groupBy("taxi", "dayofweek", F.hour("pickup_datetime").cast("int").alias("hour")).agg(_trips())
 
 
-def top_pickup_zones_per_day(fact: DataFrame, dims: Dimensions, n: int = 10) -> DataFrame:
+def top_pickup_zones_per_day(trips: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` busiest pickup zones per day; ties go to the smaller zone id."""
-    counts = fact.groupBy("date_id", "pickup_location_id").agg(_trips())
-    daily = with_day(counts, dims)
+    daily = trips.groupBy("full_date", "pickup_location_id").agg(_trips())
     order = Window.partitionBy("full_date").orderBy(F.desc("trips"), F.asc("pickup_location_id"))
     ranked = daily.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= n).select("full_date", "rank", "pickup_location_id", "trips")
 
 
-def zone_pair_flows(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("pickup_location_id", "dropoff_location_id").agg(_trips(), F.sum("trip_distance").alias("trip_distance"))
+def zone_pair_flows(trips: DataFrame) -> DataFrame:
+    return trips.groupBy("pickup_location_id", "dropoff_location_id").agg(_trips(), F.sum("trip_distance").alias("trip_distance"))
 
 
-def affluence_revenue(fact: DataFrame, dims: Dimensions) -> DataFrame:
-    rows = with_pickup_zone(with_taxi(fact, dims), dims, {"affluencerating": "affluencerating"})
-    return rows.groupBy("affluencerating", "taxi").agg(_trips(), _money_sum("total_amount"), _money_sum("tip_amount"))
+def affluence_revenue(trips: DataFrame) -> DataFrame:
+    return trips.groupBy("affluencerating", "taxi").agg(_trips(), _money_sum("total_amount"), _money_sum("tip_amount"))
 
 
-def passenger_count_distribution(fact: DataFrame, dims: Dimensions) -> DataFrame:
-    rows = denormalize(
-        with_taxi(fact, dims),
-        [(dims.passenger_count, {"passenger_count_id": "passenger_count_id"}, {"passenger_count": "passenger_count"})],
-    )
-    counts = rows.groupBy("taxi", "passenger_count").agg(_trips())
+def passenger_count_distribution(trips: DataFrame) -> DataFrame:
+    counts = trips.groupBy("taxi", "passenger_count").agg(_trips())
     per_taxi = F.sum("trips").over(Window.partitionBy("taxi"))
     return counts.select("taxi", "passenger_count", "trips", (F.col("trips") / per_taxi).cast("double").alias("share"))
 
 
-def tip_rate_by_payment(fact_cents: DataFrame, dims: Dimensions) -> DataFrame:
-    rows = with_payment_name(with_taxi(fact_cents, dims), dims)
-    sums = rows.groupBy("taxi", "name").agg(_trips(), _money_sum("fare_amount", 2), _money_sum("tip_amount", 2))
+def tip_rate_by_payment(trips: DataFrame) -> DataFrame:
+    sums = trips.groupBy("taxi", "name").agg(_trips(), _money_sum("fare_amount", 2), _money_sum("tip_amount", 2))
     return sums.withColumn("tip_rate", _ratio("tip_amount", "fare_amount"))
 
 
-def airport_fee_share(fact_cents: DataFrame, dims: Dimensions) -> DataFrame:
-    rows = with_day(with_taxi(fact_cents, dims), dims)
-    sums = rows.groupBy("full_date", "taxi").agg(_trips(), F.count_if(F.col("airport_fee") > 0).alias("airport_trips"))
+def airport_fee_share(trips: DataFrame) -> DataFrame:
+    sums = trips.groupBy("full_date", "taxi").agg(_trips(), F.count_if(F.col("airport_fee") > 0).alias("airport_trips"))
     return sums.withColumn("share", _ratio("airport_trips", "trips"))
 
 
-def vendor_daily_volume(fact: DataFrame, dims: Dimensions) -> DataFrame:
-    return with_day(fact, dims).groupBy("vendor_id", "full_date").agg(_trips(), _money_sum("total_amount"))
+def vendor_daily_volume(trips: DataFrame) -> DataFrame:
+    return trips.groupBy("vendor_id", "full_date").agg(_trips(), _money_sum("total_amount"))
 
 
-def store_and_forward_rate(fact: DataFrame, dims: Dimensions) -> DataFrame:
-    sums = with_taxi(fact, dims).groupBy("taxi", "vendor_id").agg(
+def store_and_forward_rate(trips: DataFrame) -> DataFrame:
+    sums = trips.groupBy("taxi", "vendor_id").agg(
         _trips(), F.count_if(F.col("store_and_fwd_flag") == "Y").alias("stored_trips")
     )
     return sums.withColumn("rate", _ratio("stored_trips", "trips"))
@@ -158,8 +131,8 @@ def trip_minutes(start: str, end: str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(60_000_000.0)
 
 
-def trip_duration_stats(fact: DataFrame, dims: Dimensions) -> DataFrame:
-    rows = with_day(with_taxi(fact, dims), dims).withColumn("duration", trip_minutes("pickup_datetime", "dropoff_datetime"))
+def trip_duration_stats(trips: DataFrame) -> DataFrame:
+    rows = trips.withColumn("duration", trip_minutes("pickup_datetime", "dropoff_datetime"))
     return rows.groupBy("full_date", "taxi").agg(
         _trips(),
         F.avg("duration").alias("avg_minutes"),
@@ -169,17 +142,15 @@ def trip_duration_stats(fact: DataFrame, dims: Dimensions) -> DataFrame:
     )
 
 
-def negative_amount_trips(fact_cents: DataFrame, dims: Dimensions) -> DataFrame:
-    refunds = fact_cents.where((F.col("fare_amount") < 0) | (F.col("total_amount") < 0))
-    rows = with_day(with_taxi(refunds, dims), dims)
-    return rows.groupBy("full_date", "taxi").agg(
+def negative_amount_trips(trips: DataFrame) -> DataFrame:
+    refunds = trips.where((F.col("fare_amount") < 0) | (F.col("total_amount") < 0))
+    return refunds.groupBy("full_date", "taxi").agg(
         F.count(F.lit(1)).alias("refund_trips"), F.sum("total_amount").cast(DecimalType(38, 2)).alias("refund_total")
     )
 
 
-def zone_revenue_rank_by_borough(fact: DataFrame, dims: Dimensions) -> DataFrame:
-    sums = fact.groupBy("pickup_location_id").agg(_trips(), _money_sum("total_amount"))
-    zones = with_pickup_zone(sums, dims, {"borough": "borough"})
+def zone_revenue_rank_by_borough(trips: DataFrame) -> DataFrame:
+    zones = trips.groupBy("borough", "pickup_location_id").agg(_trips(), _money_sum("total_amount"))
     rank = F.dense_rank().over(Window.partitionBy("borough").orderBy(F.desc("total_amount")))
     return zones.select("borough", "pickup_location_id", "trips", "total_amount", rank.cast("int").alias("revenue_rank"))
 
@@ -196,21 +167,20 @@ def distance_band(col: str = "trip_distance") -> Column:
     return expr.otherwise(F.lit("100+"))
 
 
-def distance_band_histogram(fact: DataFrame, dims: Dimensions) -> DataFrame:
-    return with_taxi(fact, dims).groupBy("taxi", distance_band().alias("band")).agg(_trips())
+def distance_band_histogram(trips: DataFrame) -> DataFrame:
+    return trips.groupBy("taxi", distance_band().alias("band")).agg(_trips())
 
 
-def approx_distinct_zones_per_day(fact: DataFrame, dims: Dimensions, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_zones_per_day(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per day, a HyperLogLog++ estimate of distinct pickup zones (relative error ``rsd``)."""
-    per_key = fact.groupBy("date_id").agg(F.approx_count_distinct("pickup_location_id", rsd).alias("distinct_zones"))
-    return with_day(per_key, dims).select("full_date", F.col("distinct_zones").cast("double"))
+    zones = F.approx_count_distinct("pickup_location_id", rsd).cast("double")
+    return trips.groupBy("full_date").agg(zones.alias("distinct_zones"))
 
 
-def approx_fare_quantiles(fact_cents: DataFrame, dims: Dimensions, accuracy: int = 10_000) -> DataFrame:
+def approx_fare_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median and 95th percentile of the fare per taxi type, rank error at most 1/accuracy."""
     q = F.percentile_approx(F.col("fare_amount").cast("double"), [0.5, 0.95], accuracy)
-    per_taxi = fact_cents.groupBy("taxi_id").agg(q.alias("q"))
-    return with_taxi(per_taxi, dims).select("taxi", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
+    return trips.groupBy("taxi").agg(q.alias("q")).select("taxi", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
 
 
 # --- from the bronze tables -------------------------------------------------------
@@ -258,12 +228,16 @@ def invalid_trip_times(yellow: DataFrame, green: DataFrame) -> DataFrame:
 def duplicate_trips(yellow: DataFrame, green: DataFrame) -> DataFrame:
     """Rows appearing at least twice in one bronze table, with their number of copies.
 
-    Grouping on all columns combines copies on the map side, so a row repeated very
-    often costs one partial count per task, not one shuffled row per copy.
+    A first pass counts row hashes; only rows whose hash repeats are then compared in full.
+    Few as they usually are, the hashes go to every task, so no other row is shuffled.
     """
+    checkpoint_root(yellow.sparkSession)
     parts = []
     for name, df in _bronze(yellow, green):
-        copies = df.groupBy(*T.BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+        row_hash = F.xxhash64(*T.BRONZE_COLUMNS).alias("__hash")
+        repeated = df.select(row_hash).groupBy("__hash").count().where("count > 1").select("__hash").checkpoint()
+        likely = df.select("*", row_hash).join(small_side(repeated), "__hash", "left_semi")
+        copies = likely.groupBy(*T.BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
         parts.append(copies.select(F.lit(name).alias("dataset"), *T.BRONZE_COLUMNS, "copies"))
     return union_all(parts)
 

@@ -183,6 +183,26 @@ def complete_trips(yellow: DataFrame, green: DataFrame, scale: int = 0) -> DataF
     return union_all(parts)
 
 
+def fact_columns(scale: int, date: str = "date_id", taxi: str = "taxi_id", passenger_count: str = "passenger_count_id") -> list:
+    """The fact's columns, taken from conformed trips that carry the three named columns."""
+    return [
+        F.col("vendorid").alias("vendor_id"),
+        F.col("ratecodeid").alias("ratecode_id"),
+        "store_and_fwd_flag",
+        date,
+        taxi,
+        F.col("pulocationid").alias("pickup_location_id"),
+        F.col("dolocationid").alias("dropoff_location_id"),
+        "payment_type",
+        passenger_count,
+        "trip_distance",
+        F.col(T.PICKUP).alias("pickup_datetime"),
+        F.col(T.DROPOFF).alias("dropoff_datetime"),
+        *T.FACT_AMOUNTS,
+        sum_components(T.FACT_AMOUNTS, scale).alias("total_amount"),
+    ]
+
+
 def fact_trips(
     yellow: DataFrame,
     green: DataFrame,
@@ -206,21 +226,24 @@ def fact_trips(
         ],
         max_broadcast_rows,
     )
-    return keyed.select(
-        F.col("vendorid").alias("vendor_id"),
-        F.col("ratecodeid").alias("ratecode_id"),
-        "store_and_fwd_flag",
-        "date_id",
-        "taxi_id",
-        F.col("pulocationid").alias("pickup_location_id"),
-        F.col("dolocationid").alias("dropoff_location_id"),
-        "payment_type",
-        "passenger_count_id",
-        "trip_distance",
-        F.col(T.PICKUP).alias("pickup_datetime"),
-        F.col(T.DROPOFF).alias("dropoff_datetime"),
-        *T.FACT_AMOUNTS,
-        sum_components(T.FACT_AMOUNTS, scale).alias("total_amount"),
+    return keyed.select(*fact_columns(scale))
+
+
+def labelled_trips(yellow: DataFrame, green: DataFrame, scale: int = 0) -> DataFrame:
+    """The trips of the fact with what its keys stand for: day, taxi type, passengers and labels.
+
+    These are the rows that joining the fact with its dimensions gives, as the dimensions
+    hold every value of the same tables.  Reports read them in one scan of each table, with
+    no dimension built and no join.
+    """
+    trips = complete_trips(yellow, green, scale).withColumn("full_date", to_day(F.col("date")))
+    _, borough, _, affluence = location_labels("pickup_location_id")
+    return trips.select(*fact_columns(scale, "full_date", "taxi", "passenger_count")).select(
+        "*",
+        weekday_name("full_date").alias("dayofweek"),
+        map_codes("payment_type", T.PAYMENT_LABELS, T.PAYMENT_DEFAULT).alias("name"),
+        borough,
+        affluence,
     )
 
 

@@ -1,4 +1,4 @@
-"""Zone-level analytics over the fact: trip graph, demand rhythms."""
+"""Zone-level analytics over complete trips: trip graph, demand rhythms."""
 
 from __future__ import annotations
 
@@ -8,21 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medalstar.operators.graph import connected_components, weighted_pagerank
-from medalstar.operators.star import denormalize
 from medalstar.plans.context import materialize
 
 HOURS_OF_WEEK = 7 * 24
 ZONES_PER_TASK = 10_000
 
 
-def zone_graph(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
+def zone_graph(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes (every pickup or drop-off zone) and weighted edges (trips per zone pair).
 
-    The edge list is aggregated from the fact with a map-side combine, so its size is
+    The edge list is aggregated from the trips with a map-side combine, so its size is
     bounded by the number of zone pairs, not by the number of trips.
     """
     edges = materialize(
-        fact.groupBy(F.col("pickup_location_id").alias("src"), F.col("dropoff_location_id").alias("dst")).agg(
+        trips.groupBy(F.col("pickup_location_id").alias("src"), F.col("dropoff_location_id").alias("dst")).agg(
             F.count(F.lit(1)).cast("double").alias("weight")
         )
     )
@@ -30,13 +29,13 @@ def zone_graph(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def zone_pagerank(fact: DataFrame) -> DataFrame:
-    nodes, edges = zone_graph(fact)
+def zone_pagerank(trips: DataFrame) -> DataFrame:
+    nodes, edges = zone_graph(trips)
     return weighted_pagerank(nodes, edges).select(F.col("id").alias("locationid"), "pagerank")
 
 
-def zone_connected_components(fact: DataFrame) -> DataFrame:
-    nodes, edges = zone_graph(fact)
+def zone_connected_components(trips: DataFrame) -> DataFrame:
+    nodes, edges = zone_graph(trips)
     return connected_components(nodes, edges).select(F.col("id").alias("locationid"), F.col("component").alias("component_id"))
 
 
@@ -49,7 +48,7 @@ def hour_of_week(ts: str, day: str | None = None) -> Column:
 STARTS = 8
 
 
-def zone_demand_clusters(fact: DataFrame, dim_date: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+def zone_demand_clusters(trips: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Cluster pickup zones by their share of trips in each of the 168 hours of the week.
 
     One row per pickup zone: ``(pickup_location_id, trips, cluster)``.  Each zone's
@@ -58,8 +57,7 @@ def zone_demand_clusters(fact: DataFrame, dim_date: DataFrame, k: int = 5, seed:
     distance, in which a zone weighs as much as it has trips.  With ``k`` distinct profiles
     or fewer, each is a cluster of its own.
     """
-    dated = denormalize(fact, [(dim_date, {"date_id": "date_id"}, {"full_date": "full_date"})])
-    counts = dated.groupBy("pickup_location_id", hour_of_week("pickup_datetime", "full_date").alias("how")).agg(F.count(F.lit(1)).alias("n"))
+    counts = trips.groupBy("pickup_location_id", hour_of_week("pickup_datetime", "full_date").alias("how")).agg(F.count(F.lit(1)).alias("n"))
     per_zone = counts.groupBy("pickup_location_id").agg(
         F.map_from_entries(F.collect_list(F.struct("how", "n"))).alias("by_hour"), F.sum("n").alias("trips")
     )

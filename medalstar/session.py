@@ -48,14 +48,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Read from ``spark.checkpoint.dir``.  Only when the session names none is a folder
-    under the warehouse used, which is shared storage on a cluster as well.
+    under the warehouse used.  On a cluster that must be shared storage, so a warehouse on
+    the local disk, which is Spark's default, is an error there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
     if not configured:
         configured = warehouse_root(spark) + "/_checkpoints"
-    sc = spark.sparkContext
+        if not sc.master.startswith("local") and configured.startswith(("/", "file:")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")

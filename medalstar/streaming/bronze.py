@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medalstar.functions import sum_components, to_day
@@ -10,7 +10,7 @@ from medalstar.operators.sets import union_all
 from medalstar.operators.shaping import all_present
 from medalstar.operators.star import lookup_left, small_sides
 from medalstar.plans import taxi as T
-from medalstar.plans.silver import Dimensions, conformed_trips
+from medalstar.plans.silver import Dimensions, conformed_trips, fact_columns
 from medalstar.sources.tables import TableStore
 from medalstar.streaming.runner import merge_into, newest_version, run_until_caught_up, stable_keys, stream_folders, stream_table
 
@@ -83,19 +83,27 @@ def daily_kpi(spark: SparkSession, folder: str, store: TableStore, sink: str = "
 
 # --- exactly-once de-duplication -------------------------------------------------------
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row; equal for two rows exactly if all their values are, NULL equal to NULL."""
+    texts = [(F.col(c) + F.lit(0.0) if kind == "double" else F.col(c)).cast("string") for c, kind in df.dtypes]  # -0.0 is 0.0
+    sized = [F.coalesce(F.concat(F.length(text), F.lit(":"), text), F.lit("-")) for text in texts]
+    return F.unhex(F.sha2(F.concat(*sized), 256))
+
+
 def dedup_rows(spark: SparkSession, folder: str, store: TableStore, sink: str = "stream_dedup_trips",
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Pass each distinct bronze row on once, however far apart its copies arrive.
 
-    Copies are recognised on all 21 columns plus the table name (NULL equals NULL).
-    Without a watermark the state remembers every distinct row; on a cluster, use the
-    RocksDB state store so that state lives on local disk rather than in memory.  The
+    Copies are recognised by a digest of all 21 columns and the table name (NULL equals
+    NULL).  Without a watermark the state remembers the digest of every distinct row; on a
+    cluster, use the RocksDB state store so that state lives on local disk rather than in
+    memory.  The
     Parquet file sink commits each micro-batch once, so first copies are appended once
     across restarts.
     """
     streams = bronze_streams(spark, folder, max_files_per_trigger)
     tagged = union_all([df.select(F.lit(name).alias("dataset"), *T.BRONZE_COLUMNS) for name, df in streams.items()])
-    firsts = tagged.dropDuplicates()
+    firsts = tagged.withColumn("__row", row_digest(tagged)).dropDuplicates(["__row"]).drop("__row")
     where = stream_folders(store, sink, folder)
     writer = firsts.writeStream.outputMode("append").format("parquet").option("path", where.output)
     run_until_caught_up(writer, where.progress)
@@ -155,14 +163,7 @@ def fact_append(spark: SparkSession, folder: str, store: TableStore, dims: Dimen
         keyed = lookup_left(batch, date_dim, {"day": "full_date"}, {"date_id": "date_id"}, size_checked=True)
         keyed = lookup_left(keyed, taxi_dim, {"taxi": "taxi"}, {"taxi_id": "taxi_id"}, size_checked=True)
         keyed = lookup_left(keyed, count_dim, {"passenger_count": "passenger_count"}, {"passenger_count_id": "passenger_count_id"}, size_checked=True)
-        keyed = keyed.select(
-            F.col("vendorid").alias("vendor_id"), F.col("ratecodeid").alias("ratecode_id"), "store_and_fwd_flag",
-            "date_id", "taxi_id", F.col("pulocationid").alias("pickup_location_id"),
-            F.col("dolocationid").alias("dropoff_location_id"), "payment_type", "passenger_count_id", "trip_distance",
-            F.col(T.PICKUP).alias("pickup_datetime"), F.col(T.DROPOFF).alias("dropoff_datetime"), *T.FACT_AMOUNTS,
-            sum_components(T.FACT_AMOUNTS, scale).alias("total_amount"),
-            "date", "taxi", "passenger_count",
-        ).persist()
+        keyed = keyed.select(*fact_columns(scale), "date", "taxi", "passenger_count").persist()
         has_keys = all_present(["date_id", "taxi_id", "passenger_count_id"])
         keyed.where(has_keys).select(*FACT_COLUMNS).write.mode("overwrite").parquet(f"{fact_path}/batch={batch_id}")
         keyed.where(~has_keys).write.mode("overwrite").parquet(f"{pending_path}/batch={batch_id}")

@@ -11,7 +11,7 @@ from medalstar.plans import forecast, jobs, zones
 from medalstar.plans import taxi as T
 from medalstar.plans.bronze import replace_days, whole_month
 from medalstar.plans.context import Run
-from medalstar.plans.silver import build_dimensions
+from medalstar.plans.silver import build_dimensions, labelled_trips
 from medalstar.sources.tables import TableStore, store_transform
 from medalstar.streaming.bronze import pending_trips
 from tests.bronze_rows import bronze, empty, row
@@ -132,10 +132,7 @@ def test_demand_clusters_are_settled_and_tight(spark, sf001):
 
 def test_few_zones_are_clusters_of_their_own(spark):
     b = bronze(spark, [row(), row(pulocationid=9), row(pulocationid=10, tpep_pickup_datetime=dt.datetime(2024, 1, 7, 3))])
-    dims = build_dimensions(b, empty(spark))
-    from medalstar.plans.silver import fact_trips
-
-    got = {r[0]: r[2] for r in zones.zone_demand_clusters(fact_trips(b, empty(spark), dims), dims.date).collect()}
+    got = {r[0]: r[2] for r in zones.zone_demand_clusters(labelled_trips(b, empty(spark))).collect()}
     assert got[50] == got[9] != got[10]
 
 
