@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medalstar.llm.batches import text_slices
+from medalstar.session import checkpoint_root
 
 Q = 8
 EDIT_SHARE = 0.1
@@ -127,7 +128,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = EDIT_S
     """``(doc_id, item_id, edits, passage)`` for every item of ``benchmark (item_id, text)`` in a document.
 
     Items are searched for in blocks of bounded size, each with a pass over ``docs (doc_id,
-    text)``.  Null and empty texts match nothing, nor do items of fewer than eight letters
+    text)``; one block is held at a time.  Null and empty texts match nothing, nor do items of fewer than eight letters
     and digits.  Repeated rows give repeated results.
     """
     kinds = {name: frame.schema[name].dataType.simpleString() for name, frame in (("doc_id", docs), ("item_id", benchmark))}
@@ -146,13 +147,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = EDIT_S
 
         return texts.mapInArrow(run, schema)
 
-    blocks, chars = [[]], 0
+    checkpoint_root(docs.sparkSession)
+    found, block, chars = [], [], 0
     for item_id, text in benchmark.where("text IS NOT NULL").select("item_id", "text").toLocalIterator():
         if chars > BLOCK_CHARS:
-            blocks, chars = [*blocks, []], 0
-        blocks[-1].append((item_id, normalize(text)))
+            found.append(leaks_of(block).checkpoint())
+            block, chars = [], 0
+        block.append((item_id, normalize(text)))
         chars += len(text)
-    return reduce(DataFrame.unionAll, map(leaks_of, blocks))
+    return reduce(DataFrame.unionAll, [*found, leaks_of(block)])
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, share: float = EDIT_SHARE) -> DataFrame:
