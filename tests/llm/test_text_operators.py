@@ -139,7 +139,9 @@ def test_lines_on_many_sites_go(spark):
     assert lines.shared_lines(docs, min_sites=13).count() == 0
 
 
-def test_edited_benchmark_items_are_found(spark):
+@pytest.mark.parametrize("block_chars", [leaks.BLOCK_CHARS, 1500])
+def test_edited_benchmark_items_are_found(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(leaks, "BLOCK_CHARS", block_chars)
     items = {i: prose(200 + i, 30) for i in range(20)}
     pick = random.Random(9)
 
