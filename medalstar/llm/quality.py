@@ -1,11 +1,14 @@
 """Quality rules whose cutoffs keep false rejections within a stated risk.
 
 Each rule rejects documents whose score lies above a cutoff.  Labelled documents decide
-the cutoffs, apart for each stratum (here: language).  A cutoff may be used only if an
-exact binomial test shows that it rejects at most a ``risk`` share of good documents.
-Cutoffs are tested from the mildest to the strictest up to the first that fails, which
-needs no correction; the level is divided by the number of strata and rules, so with
-probability ``1 - level`` no rule in any stratum exceeds its risk.
+the cutoffs, apart for each stratum (here: language).  The cutoffs of all rules tighten
+together, in fixed steps.  A step may be used only if an exact binomial test shows that its
+rules together reject at most a ``risk`` share of good documents.  Steps are tested from the
+mildest to the strictest up to the first that fails, which needs no correction; the level is
+divided by the number of strata, so with probability ``1 - level`` no stratum exceeds the
+risk.  Of the steps so proven, the one that rejects most bad documents is taken.  A stratum
+needs ``log(level / strata) / log(1 - risk)`` good labels to prove any step, 437 for four
+strata; with fewer, only the base rules judge it.
 
 Everything is built-in column functions: texts are never handed to Python.
 """
@@ -34,6 +37,7 @@ RULES: dict[str, tuple[str, list[float]]] = {
     "repeated_words": ("n_repeat_words / n_words", [k / 50 for k in range(2, 15)]),
     "long_words": ("word_chars / n_words", [k / 4 for k in range(22, 60)]),
 }
+STEPS = max(len(cutoffs) for _, cutoffs in RULES.values())
 
 
 def _let(value: Column, use) -> Column:
@@ -113,36 +117,44 @@ def binomial_cdf(k: Column, n: Column, p: float) -> Column:
     return F.aggregate(terms, F.struct(first.alias("term"), first.alias("sum")), add, lambda s: F.exp(s["sum"]))
 
 
+def joint_cutoffs(rule: str) -> list[float]:
+    """A rule's cutoff in each step, from strict to mild: its own list spread evenly over all steps."""
+    cutoffs = RULES[rule][1]
+    return [cutoffs[step * (len(cutoffs) - 1) // (STEPS - 1)] for step in range(STEPS)]
+
+
 def fit_cutoffs(measures: DataFrame, labels: DataFrame, risk: float = RISK, level: float = LEVEL) -> DataFrame:
     """``(stratum, rule, cutoff)`` from ``labels (doc_id, quality)``, where quality 1 is good.
 
-    ``risk`` holds for all rules together and is shared out evenly.  A rule without a
-    proven cutoff in a stratum, for want of labels too, has no row.  Null labels are left
-    out, and of several labels of one document the lowest counts.
+    ``risk`` holds for all rules together.  Among proven steps that reject equally many bad
+    documents, the one with the fewest false rejections is taken, then the strictest.  A
+    stratum without a proven step, for want of labels too, has no rows.  Null labels are
+    left out, and of several labels of one document the lowest counts.
     """
-    good = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    good = good.where("quality = 1").select("doc_id")
-    def above(score: Column, cutoffs: list[float]) -> Column:
-        return F.size(F.filter(F.array(*map(F.lit, cutoffs)), lambda cutoff: score > cutoff))
+    labelled = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
+
+    def above(rule: str) -> Column:
+        return F.size(F.filter(F.array(*map(F.lit, joint_cutoffs(rule))), lambda cutoff: F.expr(RULES[rule][0]) > cutoff))
 
-    scores = F.explode(
-        F.array(*[F.struct(F.lit(rule).alias("rule"), above(F.expr(score), c).alias("above")) for rule, (score, c) in RULES.items()])
-    )
     counts = (
-        measures.where("NOT base_failed").join(good, "doc_id", "left_semi")
-        .select("stratum", scores.alias("score"))
-        .groupBy("stratum", "score.rule", "score.above")
-        .agg(F.count("*").alias("n"))
-        .groupBy("stratum", "rule")
-        .agg(F.sum("n").alias("n"), F.collect_list(F.struct("above", "n")).alias("counts"))
+        measures.where("NOT base_failed").join(labelled, "doc_id")
+        .select("stratum", "good", F.greatest(*map(above, RULES)).alias("above"))
+        .groupBy("stratum", "above")
+        .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+        .groupBy("stratum")
+        .agg(F.sum("good").alias("n"), F.collect_list(F.struct("above", "good", "bad")).alias("counts"))
     )
     strata = measures.agg(F.count_distinct("stratum").alias("strata"))
-    cutoffs = F.create_map(*[x for rule, (_, c) in RULES.items() for x in (F.lit(rule), F.array(*map(F.lit, c)))])
-    tried = counts.crossJoin(strata).select("stratum", "rule", "n", "counts", "strata", F.posexplode(cutoffs[F.col("rule")]).alias("at", "cutoff"))
-    wrong = F.aggregate("counts", F.lit(0).cast("long"), lambda sum_, c: sum_ + F.when(c["above"] > F.col("at"), c["n"]).otherwise(0))
-    share = risk / len(RULES)
-    proven = F.when(F.col("wrong") < share * F.col("n"), binomial_cdf(F.col("wrong"), F.col("n"), share) <= level / (F.col("strata") * len(RULES)))
-    return tried.withColumn("wrong", wrong).where(proven).groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+    tried = counts.crossJoin(strata).withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(STEPS - 1))))
+
+    def rejected(kind: str) -> Column:
+        return F.aggregate("counts", F.lit(0).cast("long"), lambda sum_, c: sum_ + F.when(c["above"] > F.col("step"), c[kind]).otherwise(0))
+
+    tried = tried.withColumns({"wrong": rejected("good"), "right": rejected("bad")})
+    proven = F.when(F.col("wrong") < risk * F.col("n"), binomial_cdf(F.col("wrong"), F.col("n"), risk) <= level / F.col("strata"))
+    steps = tried.where(proven).groupBy("stratum").agg(F.min(F.struct(-F.col("right"), "wrong", "step"))["step"].alias("step"))
+    chosen = [F.struct(F.lit(rule).alias("rule"), F.array(*map(F.lit, joint_cutoffs(rule)))[F.col("step")].alias("cutoff")) for rule in RULES]
+    return steps.select("stratum", F.explode(F.array(*chosen)).alias("_")).select("stratum", "_.rule", "_.cutoff")
 
 
 def judge(measures: DataFrame, cutoffs: DataFrame) -> DataFrame:

@@ -118,6 +118,15 @@ def test_cutoffs_keep_false_rejections_in_bounds(spark):
     assert few.where("kept = base_failed").count() == 0
 
 
+def test_cutoffs_need_few_labels(spark):
+    # 4 strata at the default risk and level: 437 good labels prove a cutoff, 436 do not.
+    rows = [(1000 * k + i, prose(i, 30).replace("\n", " ") + "#" * 90 * (i >= n), f"l{k}") for k, n in enumerate((437, 436, 1, 1)) for i in range(n + 3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, int("#" not in text)) for i, text, _ in rows], "doc_id bigint, quality int")
+    judged = {r["doc_id"]: r["kept"] for r in quality.assess(docs, labels).collect()}
+    assert judged == {i: lang != "l0" or "#" not in text for i, text, lang in rows}
+
+
 def test_binomial_bound(spark):
     from math import comb
 
