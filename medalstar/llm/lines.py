@@ -26,18 +26,14 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _hashed_lines(docs: DataFrame, *columns: Column | str) -> DataFrame:
+def _hashed_lines(docs: DataFrame, *columns: str) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
-    sized = F.transform(lines, lambda line: F.struct(_line_hash(line).alias("line"), F.length(line).alias("size")))
-    return docs.select(*columns, F.explode(sized).alias("_")).select(*[c if isinstance(c, str) else "_key" for c in columns], "_.line", "_.size")
+    sized = F.transform(lines, lambda line, at: F.struct(_line_hash(line).alias("line"), F.length(line).alias("size"), at.alias("at")))
+    return docs.select(*columns, F.explode(sized).alias("_")).select(*columns, "_.*")
 
 
-def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes ``(line)`` of the lines that stand on at least ``min_sites`` different sites.
-
-    Lines are compared without their outer spaces.  Rows without a site do not count.
-    """
-    lines = _hashed_lines(docs.where(F.col(site).isNotNull()), site).select("line", F.col(site).cast("string").alias("site"))
+def _on_many_sites(lines: DataFrame, min_sites: int) -> DataFrame:
+    """The ``line`` values of ``lines (line, site)`` with at least ``min_sites`` different sites."""
     spread = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE))).alias("sites"))
     likely = spread.where(F.col("sites") >= int(min_sites * (1 - MARGIN))).checkpoint()
     certain = F.col("sites") > min_sites * (1 + MARGIN) + 1
@@ -46,26 +42,49 @@ def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SIT
     return likely.where(certain).select("line").unionAll(counted.select("line"))
 
 
+def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
+    """Hashes ``(line)`` of the lines that stand on at least ``min_sites`` different sites.
+
+    Lines are compared without their outer spaces.  Rows without a site do not count.
+    """
+    lines = _hashed_lines(docs.where(F.col(site).isNotNull()), site)
+    return _on_many_sites(lines.select("line", F.col(site).cast("string").alias("site")), min_sites)
+
+
 def remove_shared_lines(
     docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, max_share: float = MAX_SHARE
 ) -> DataFrame:
     """``docs`` with shared lines cut out of ``text``, and ``removed_lines``, how many went.
 
-    A text that would lose more than ``max_share`` of its characters is a copy of a whole
-    document, not a page with a notice on it: it stays as it is, for document-level
-    de-duplication to judge.  Texts without shared lines, null ones included, are unchanged,
-    and no row is dropped.  Rows with one ``doc_id`` are told apart by their texts.
+    Where shared lines make up at most ``max_share`` of a text's characters, all of them go.
+    Other texts are short pages with long notices, or copies of a whole document, edited ones
+    too.  To tell these apart, they lose the lines that at least ``min_sites`` sites have in
+    texts of the first kind, whatever their share.  A text that would have no line left stays
+    as it is, for document-level de-duplication to judge.  Texts without shared lines, null ones included,
+    are unchanged, and no row is dropped.  Rows with one ``doc_id`` are told apart by their
+    texts, and repeated rows count once.
     """
     checkpoint_root(docs.sparkSession)
     shared = shared_lines(docs, site, min_sites).checkpoint()
-    key = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("_key")
-    found = _hashed_lines(docs, key).join(small_side(shared), "line", "left_semi")
-    cuts = found.groupBy("_key").agg(F.collect_set("line").alias("_lines"), F.sum("size").alias("_size"))
-    cuts = cuts.select(F.col("_key.doc_id").alias("_id"), F.col("_key.version").alias("_version"), "_lines", "_size")
+    keyed = docs.select(
+        F.struct("doc_id", F.xxhash64("text").alias("version")).alias("_key"), F.col(site).cast("string").alias("site"), F.length("text").alias("chars"), "text"
+    )
+    found = _hashed_lines(keyed, "_key", "site", "chars").join(small_side(shared), "line", "left_semi")
+    texts = found.groupBy("_key").agg(
+        F.max("chars").alias("chars"), F.collect_set("site").alias("sites"), F.collect_set(F.struct("at", "line", "size")).alias("lines")
+    ).checkpoint()
+    size = F.aggregate("lines", F.lit(0).cast("long"), lambda sum_, x: sum_ + x["size"])
+    texts = texts.select("_key", "sites", F.array_distinct("lines.line").alias("_lines"), (size <= max_share * F.col("chars")).alias("own"))
+    own = texts.where("own")
+    spread = own.select("sites", F.explode("_lines").alias("line")).select("line", F.explode("sites").alias("site"))
+    notices = _on_many_sites(spread, min_sites).checkpoint()
+    others = texts.where("NOT own").select("_key", F.explode("_lines").alias("line")).join(small_side(notices), "line", "left_semi")
+    cuts = own.select("_key", "_lines").unionAll(others.groupBy("_key").agg(F.collect_set("line").alias("_lines")))
+    cuts = cuts.select(F.col("_key.doc_id").alias("_id"), F.col("_key.version").alias("_version"), "_lines")
     same = docs["doc_id"].eqNullSafe(cuts["_id"]) & (F.xxhash64(docs["text"]) == cuts["_version"])
-    cut = F.coalesce(F.col("_size") <= max_share * F.length("text"), F.lit(False))
     rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_lines", _line_hash(line)))
-    joined = docs.join(cuts, same, "left").withColumn("_rest", F.when(cut, rest))
+    joined = docs.join(cuts, same, "left").withColumn("_rest", rest)
+    joined = joined.withColumn("_rest", F.when(F.exists("_rest", lambda line: line.rlike("[^ \\t-\\r]")), F.col("_rest")))
     gone = F.when(F.col("_rest").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size("_rest"))
     result = joined.withColumns({"removed_lines": gone, "text": F.coalesce(F.array_join("_rest", "\n"), "text")})
     return result.select(*[c for c in docs.columns if c != "removed_lines"], "removed_lines")

@@ -148,6 +148,17 @@ def test_lines_on_many_sites_go(spark):
     assert lines.shared_lines(docs, min_sites=13).count() == 0
 
 
+def test_short_pages_lose_shared_lines_and_copies_keep_theirs(spark):
+    menu = "Home\nAll our offers at a glance\nTerms of use"
+    article = [f"{k} {prose(k, 30)}".replace("\n", " ") for k in range(12)]
+    rows = [(i, f"{menu}\n{prose(i, 90)}", f"s{i}") for i in range(12)]
+    rows += [(20, f"{menu}\nOwn.", "s1"), *[(21, f"{menu}\n{prose(21, 12)}", "s2")] * 9]
+    copies = [(30 + i, "\n".join([*article[:i], f"edited {i}", *article[i + 1 :]]), f"s{i}") for i in range(12)]
+    docs = spark.createDataFrame(rows + copies, "doc_id bigint, text string, source string")
+    got = sorted((r["doc_id"], r["text"], r["removed_lines"]) for r in lines.remove_shared_lines(docs).collect())
+    assert got == [(i, text.removeprefix(f"{menu}\n"), 3) for i, text, _ in rows] + [(i, text, 0) for i, text, _ in copies]
+
+
 @pytest.mark.parametrize("block_chars", [leaks.BLOCK_CHARS, 1500])
 def test_edited_benchmark_items_are_found(spark, monkeypatch, block_chars):
     monkeypatch.setattr(leaks, "BLOCK_CHARS", block_chars)
