@@ -43,6 +43,8 @@ IMPLIED_END = {
     "thead": ({"caption"}, TABLE),
     "body": ({"head"}, set()),
 }
+# Any other tag, and text, ends an open head.
+IN_HEAD = {"title", "meta", "link", "base", "style", "script", "noscript", "template", "basefont", "bgsound", "noframes"}
 ENDS_PARAGRAPH = BLOCK - {"body", "html", "option", "tr", "caption", "legend"}
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S)
@@ -75,6 +77,8 @@ def events(html: str) -> Iterator[tuple[str, str, str]]:
         token = _TOKEN.search(html, at)
         text = html[at : token.start() if token else len(html)]
         if text:
+            if stack and stack[-1] == "head" and _SPACE.sub("", text):
+                yield from close({"head"}, set())
             yield "text", unescape(text), ""
         if not token:
             break
@@ -85,6 +89,8 @@ def events(html: str) -> Iterator[tuple[str, str, str]]:
         if token[1]:
             yield from close({tag}, set() if tag in TABLE else TABLE)
             continue
+        if stack and stack[-1] == "head" and tag not in IN_HEAD:
+            yield from close({"head"}, set())
         if tag in ENDS_PARAGRAPH:
             yield from close({"p"}, TABLE | {"td", "th"})
         if tag in IMPLIED_END:

@@ -208,6 +208,11 @@ def test_rendered_pages(spark):
     assert {r["page_id"]: r["text"] for r in page_texts(rows).collect()} == {1: text, 2: "", 3: "<" * 50, 4: "deep", 5: "ab"}
 
 
+@pytest.mark.parametrize("rest", ["<p>Hello", "Hello", "<meta name=a>\n<b>Hello</b>", "<noscript><img></noscript><div>Hello", "</head>Hello", "<body>Hello"])
+def test_a_head_without_end_hides_no_text(rest):
+    assert render(f"<html><head>\n<title>x</title>{rest}") == "Hello"
+
+
 def test_piece_counts_are_those_of_greedy_splitting(spark):
     entries = ["a", "b", "ab", "abc", "bcd", "cde", "abcde"]
     counter = wordpiece.PieceCounter(entries)
