@@ -46,15 +46,16 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, code)`` for every row of ``docs (doc_id, text)``; ``code`` is the fingerprint as a signed long."""
+    """Every row of ``docs`` with ``code``, the fingerprint as a signed long, in place of ``text``."""
+    others = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             codes = np.array([fingerprint(t.as_py(), shingle_words) for t in part["text"]], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(codes.view(np.int64))], ["doc_id", "code"])
+            yield pa.RecordBatch.from_arrays([*(part[c] for c in others), pa.array(codes.view(np.int64))], [*others, "code"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, f"doc_id {kind}, code long")
+    kinds = "".join(f"{c} {docs.schema[c].dataType.simpleString()}, " for c in others)
+    return docs.select(*others, F.col("text").cast("binary").alias("text")).mapInArrow(run, f"{kinds}code long")
 
 
 def close_codes(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -85,6 +86,12 @@ def close_codes(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return under.repartition("mask", "pattern").sortWithinPartitions("mask", "pattern").mapInArrow(run, "a long, b long")
 
 
+def _rooted(codes: DataFrame, max_bits: int) -> DataFrame:
+    """Distinct ``codes`` with ``root``, which linked ones have in common."""
+    roots = linked_components(close_codes(codes.select("code"), max_bits))
+    return codes.join(roots.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs (doc_id, text)``.
 
@@ -94,10 +101,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     Repeated rows stay repeated.  Columns besides these two are ignored.
     """
     checkpoint_root(docs.sparkSession)
-    prints = fingerprints(docs, shingle_words).checkpoint()
+    prints = fingerprints(docs.select("doc_id", "text"), shingle_words).checkpoint()
     codes = prints.groupBy("code").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    roots = linked_components(close_codes(codes.select("code"), max_bits))
-    rooted = codes.join(roots.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))
+    rooted = _rooted(codes, max_bits)
     firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     grouped = rooted.join(firsts, "root").select("code", "component_id")
     return prints.join(grouped, "code").select(
@@ -106,11 +112,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` that represent their near-duplicate group: those with its smallest ``doc_id``.
+    """One row of ``docs`` for each near-duplicate group: that with its smallest ``doc_id``.
 
-    All columns are kept.  Rows that share the kept id all stay, as do rows without an id
-    in a group where no row has one.
+    All columns are kept.  Of rows that share the smallest id, a hash of the text decides,
+    and of rows equal in both, any one stays.  Rows without an id come last.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    checkpoint_root(docs.sparkSession)
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    rows = fingerprints(keyed, shingle_words).groupBy("code", "doc_id", "version").agg(F.count("*").alias("n"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "version", "n")).alias("first")
+    codes = rows.groupBy("code").agg(first).checkpoint()
+    kept = _rooted(codes, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.*").checkpoint()
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        same = docs["doc_id"].eqNullSafe(rows["doc_id"]) & (F.xxhash64(docs["text"]) == rows["version"])
+        return docs.join(rows, same, "left_semi")
+
+    single, repeated = (kept.where(n).select("doc_id", "version") for n in ("n = 1", "n > 1"))
+    return chosen(single) if repeated.isEmpty() else chosen(single).unionAll(chosen(repeated).dropDuplicates(["doc_id", "text"]))

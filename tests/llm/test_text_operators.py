@@ -79,6 +79,13 @@ def test_near_duplicate_groups(docs, texts):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_one_row_stays_of_each_group(spark):
+    a, b, c = (prose(k, 80) for k in (1, 2, 3))
+    rows = [(1, a), (1, a), (2, a), (1, b), (0, b), (None, c), (None, c), (None, a)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (0, b), (None, c)], key=str)
+
+
 def test_repeats_are_cut_as_by_hand(spark, docs, texts):
     seen, want = set(), {}
     for i, text in sorted(texts.items()):
