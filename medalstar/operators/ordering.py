@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
+
+from medalstar.operators.shaping import constant
 
 
 def sort_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -60,13 +63,51 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return out.drop(task)
 
 
+def _buckets(df: DataFrame, column: str) -> list[Column]:
+    """Ever finer groups of a column's values, in the values' order; the last are the values."""
+    value, kind = F.col(column), df.schema[column].dataType
+    if isinstance(kind, (TimestampType, TimestampNTZType)):
+        return [*[F.date_trunc(unit, value).cast(kind) for unit in ("hour", "second")], value]
+    return [value]
+
+
+def cut_value(df: DataFrame, column: str, n: int) -> tuple[object, int] | None:
+    """The ``n``-th largest value of ``column`` and how many rows lie above it.
+
+    None when fewer than ``n`` rows have a value.  Values are never sorted: rows are counted
+    per bucket (for times, per hour), then per finer bucket inside the one that holds the
+    ``n``-th, down to single values.  Each count reads one column, and filters on it.
+    """
+    kind, above = df.schema[column].dataType, 0
+    inside = df.select(column).where(F.col(column).isNotNull())
+    for bucket in _buckets(df, column):
+        counts = inside.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
+        upto = F.sum("rows").over(Window.orderBy(F.desc("bucket"))).alias("upto")
+        held = counts.select("bucket", "rows", upto).where(F.col("upto") >= n - above).orderBy("upto").first()
+        if held is None:
+            return None
+        above += held["upto"] - held["rows"]
+        low = constant(held["bucket"], kind)
+        inside = inside.where((F.col(column) >= low) & (bucket == low))
+    return held["bucket"], above
+
+
 def last_n(df: DataFrame, order_by: str, n: int, tie_break: Sequence[str] | None = None, fan_in: int | None = None) -> DataFrame:
-    """The ``n`` rows latest in ``order_by``; repeats count separately.
+    """The ``n`` rows latest in ``order_by`` (all rows if fewer); repeats count separately, NULLs come last.
 
-    Bounded like ``top_n_per_group``: never a full sort, never a collect of every task's
-    candidates into one place.
+    Counting finds the value at which the selection ends (see ``cut_value``).  Rows above it
+    are filtered out of ``df`` with no ranking; only the rows equal to it are ranked, by the
+    other columns or ``tie_break``.
     """
-    return top_n_per_group(df, [], _latest_first(df, order_by, tie_break), n, fan_in)
+    found = cut_value(df, order_by, n)
+    if found:
+        cut, above = found
+        value = constant(cut, df.schema[order_by].dataType)
+        certain, tied = df.where(F.col(order_by) > value), df.where(F.col(order_by) == value)
+    else:
+        certain, tied = df.where(F.col(order_by).isNotNull()), df.where(F.col(order_by).isNull())
+        above = certain.count()
+    return certain.unionByName(top_n_per_group(tied, [], _latest_first(df, order_by, tie_break), n - above, fan_in))
 
 
 def last_n_per_group(

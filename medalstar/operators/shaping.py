@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampNTZType
 
 
 def resolve_column(df: DataFrame, name: str) -> str | None:
@@ -18,6 +19,15 @@ def resolve_column(df: DataFrame, name: str) -> str | None:
     return None
 
 
+def constant(value: object, kind: DataType) -> Column:
+    """A value read from a column of type ``kind`` as a constant of that type.
+
+    Times without a zone go by their text, so the machine's time zone plays no part.
+    """
+    text = isinstance(kind, TimestampNTZType) and value is not None
+    return F.lit(value.isoformat() if text else value).cast(kind)
+
+
 def project_alias(df: DataFrame, mapping: Mapping[str, Column | str] | Iterable[tuple[str, Column | str]]) -> DataFrame:
     """Select, order and alias columns: ``{output name: source column or expression}``."""
     pairs = mapping.items() if isinstance(mapping, Mapping) else mapping

@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medalstar.operators.numbering import number_rows
+
 # Broadcast a dimension only when it has at most this many rows.
 DEFAULT_BROADCAST_ROWS = 100_000
 
@@ -21,23 +23,14 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str] | str, name: str, parti
     """Number the rows 1..n in ascending ``order_by`` (NULLs last), as bigint.
 
     By default the numbering is one window over all rows, which runs in a single task:
-    right for a dimension of distinct values.  With ``partitions`` the rows are
-    range-partitioned on the order, numbered within each range, and each range is
-    shifted by the number of rows in the ranges before it (a table of one count per
-    range), so no task holds more than one range.
+    right for a dimension of distinct values.  With ``partitions`` the rows are numbered
+    in that many ranges (see ``numbering``), so no task holds more than one of them.
     """
     cols = [order_by] if isinstance(order_by, str) else list(order_by)
-    order = [F.asc_nulls_last(c) for c in cols]
-    if not partitions or partitions <= 1:
-        window = Window.orderBy(*order)
-        return df.select(F.row_number().over(window).cast("bigint").alias(name), *df.columns)
-    ranged = df.repartitionByRange(partitions, *order).withColumn("__range", F.spark_partition_id())
-    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__range").orderBy(*order)))
-    sizes = local.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
-    before = F.sum("__size").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select("__range", F.coalesce(before, F.lit(0)).alias("__offset"))
-    keyed = local.join(F.broadcast(offsets), "__range")
-    return keyed.select((F.col("__offset") + F.col("__local")).cast("bigint").alias(name), *df.columns)
+    if partitions and partitions > 1:
+        return number_rows(df, cols, name, partitions)
+    window = Window.orderBy(*[F.asc_nulls_last(c) for c in cols])
+    return df.select(F.row_number().over(window).cast("bigint").alias(name), *df.columns)
 
 
 def row_counts(dfs: Sequence[DataFrame]) -> list[int]:

@@ -8,7 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from medalstar.functions import band_ranges, band_with_overrides, is_readable_amount, map_codes, parse_amount, to_day, to_decimal_comma, weekday_name
-from medalstar.operators import profiling, sets, shaping, star
+from medalstar.operators import ordering, profiling, sets, shaping, star
+from medalstar.operators.numbering import number_rows
 from medalstar.operators.quality import check_thresholds, invalid_percent, missing_percent, required_columns, suite_verdict
 
 
@@ -135,3 +136,39 @@ def test_distributed_surrogate_key_matches_the_single_window(spark):
     spread = {(r["v"], r["k"]) for r in star.surrogate_key(df.repartition(9), "v", "k", partitions=6).collect()}
     assert single == spread
     assert {k for _, k in single} == set(range(1, 5002))
+
+
+def test_rows_are_numbered_within_groups_of_any_size(spark):
+    rows = [("big", k * 37 % 3001) for k in range(3000)] + [("small", 5), ("small", None), (None, 2), (None, 1)]
+    df = spark.createDataFrame(rows, "g string, v bigint").repartition(7)
+    got = {(r["g"], r["v"]): r["n"] for r in number_rows(df, ["v"], "n", ranges=9, within=["g"]).collect()}
+    want = {}
+    for group in {g for g, _ in rows}:
+        values = sorted((v for g, v in rows if g == group), key=lambda v: (v is None, v or 0))
+        want |= {(group, v): place for place, v in enumerate(values, start=1)}
+    assert got == want
+
+
+def test_number_rows_keeps_repeats_and_empty_tables(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1 + k // 9),) for k in range(40)], "t timestamp_ntz")
+    assert sorted(r["n"] for r in number_rows(df, ["t"], "n", ranges=5).collect()) == list(range(1, 41))
+    assert number_rows(df.where("false"), ["t"], "n", ranges=5).count() == 0
+
+
+@pytest.mark.parametrize("kind", ["timestamp_ntz", "timestamp", "bigint"])
+def test_last_n_by_counting_keeps_the_latest_rows(spark, kind):
+    """Many ties at the cut, NULL times, and more rows asked for than there are."""
+    start = dt.datetime(2024, 1, 1)
+    times = [k * k % 50 for k in range(400)] + [None] * 5
+    values = [(None if t is None else t if kind == "bigint" else start + dt.timedelta(seconds=700 * t), k) for k, t in enumerate(times)]
+    df = spark.createDataFrame(values, f"t {kind}, k int").repartition(6)
+    ordered = sorted(values, key=lambda r: r[1])
+    ordered.sort(key=lambda r: (r[0] is not None, r[0] or (0 if kind == "bigint" else start)), reverse=True)
+    for n in (1, 57, 400, 402, 1000):
+        assert sorted(r["k"] for r in ordering.last_n(df, "t", n).collect()) == sorted(k for _, k in ordered[:n])
+
+
+def test_last_n_ranks_only_the_rows_at_the_cut(spark):
+    df = spark.range(100_000).select((F.col("id") % 1000).alias("v"), "id")
+    assert ordering.cut_value(df, "v", 450) == (995, 400)
+    assert ordering.cut_value(df, "v", 100_001) is None
