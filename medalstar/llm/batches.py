@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -11,6 +12,9 @@ import pyarrow.compute as pc
 # A task holds this much text at a time beside Spark's own batch; a longer single text is
 # handled alone.
 SLICE_BYTES = 8 << 20
+# Bytes of one text whose words are held at a time.
+WORD_BLOCK = 1 << 20
+LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -28,6 +32,17 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int =
             start = stop
 
 
+def word_blocks(text: bytes | None, word: re.Pattern[bytes]) -> Iterator[list[bytes]]:
+    """The words of a text in order, a block of it at a time; no word is cut."""
+    text, start = text or b"", 0
+    while start < len(text):
+        end = start + WORD_BLOCK
+        cut = word.match(text, end) if end < len(text) else None
+        end = cut.end() if cut else end
+        yield word.findall(text, start, end)
+        start = end
+
+
 class Remembered(dict):
     """A function's results by argument, forgotten altogether once there are too many."""
 

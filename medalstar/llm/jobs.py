@@ -11,7 +11,20 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalstar.llm import html_text, leaks, lines, packing, quality, simhash, substrings, url_filter, warc, wordpiece
+from medalstar.llm import (
+    html_text,
+    leaks,
+    lines,
+    packing,
+    quality,
+    shingle_join,
+    simhash,
+    substrings,
+    target_sample,
+    url_filter,
+    warc,
+    wordpiece,
+)
 from medalstar.llm.vocabulary import tokenizer_path
 from medalstar.session import checkpoint_root
 from medalstar.sources.files import read_table_file
@@ -86,3 +99,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return records.select(
         page("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", page("refers_to").alias("refers_to")
     )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank if it is drawn."""
+    return target_sample.draw_like_target(read_table_file(spark, folder, "documents"), read_table_file(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles and the group of similar documents that it belongs to."""
+    return shingle_join.similar_groups(read_table_file(spark, folder, "documents"))
