@@ -8,13 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from medalstar.operators.sets import union_all
 from medalstar.operators.sqltext import ident, literal, typed
 
 
-def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct combinations of ``cols``; NULL counts as one value."""
-    return df.select(*cols).distinct()
+def value_counts(df: DataFrame, values: Sequence[tuple[str, str]], watched: Sequence[str] = ()) -> DataFrame:
+    """Count the values of several columns, and the NULLs of more, in one scan.
+
+    ``values`` pairs names with the SQL expressions counted under them; expressions that share
+    a name are counted together.  Returns ``(column_name, value,
+    rows)``, values as text and NULL as a value like others.  Rows with no ``column_name`` count
+    the table's rows by which of the ``watched`` columns are NULL in them: ``value`` lists
+    their names, in lower case and with commas between.  Counts of a table's parts can be stacked and summed.
+    """
+    gaps = ", ".join(f"IF({ident(c)} IS NULL, {literal(c.lower())}, NULL)" for c in watched) or "CAST(NULL AS STRING)"
+    entries = [f"named_struct('column_name', CAST(NULL AS STRING), 'value', concat_ws(',', {gaps}))"]
+    entries += [f"named_struct('column_name', {literal(name)}, 'value', CAST({value} AS STRING))" for name, value in values]
+    return df.selectExpr(f"inline(array({', '.join(entries)}))").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def distinct_values(counts: DataFrame, name: str, kind: str = "string", keep_null: bool = True) -> DataFrame:
+    """The distinct values that ``value_counts`` found under ``name``, as a column of that name; NULL is one of them."""
+    found = counts.where(F.col("column_name") == name)
+    found = found if keep_null else found.where("value IS NOT NULL")
+    return found.select(F.col("value").cast(kind).alias(name)).distinct()
 
 
 def latest_timestamp(df: DataFrame, col: str, alias: str = "latest") -> DataFrame:
@@ -68,7 +84,3 @@ def null_profile(df: DataFrame, dataset: str, columns: Sequence[str] | None = No
         "CAST(null_rows AS BIGINT) AS null_rows",
         "CAST(CASE WHEN __rows = 0 THEN 0.0D ELSE null_rows * 100.0D / __rows END AS DOUBLE) AS missing_percent",
     )
-
-
-def stack_profiles(profiles: Sequence[DataFrame]) -> DataFrame:
-    return union_all(profiles)

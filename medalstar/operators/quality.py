@@ -22,15 +22,14 @@ A verdict counts failed checks: status ``success`` when none failed.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from medalstar.operators.sets import union_all
-from medalstar.operators.shaping import resolve_column
 from medalstar.operators.sqltext import ident, literal, typed
 
 SCHEMA = "schema"
@@ -120,36 +119,19 @@ def invalid_percent(
     )
 
 
-def check_thresholds(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Evaluate checks that all name the same table ``df``, in one scan.
-
-    Returns one row per check, in the order given, with ``RESULT_SCHEMA``.  All
-    metrics are counts in one aggregation; the one-row result is then unpivoted.
-    """
-    if not checks:
-        return df.sparkSession.createDataFrame([], RESULT_SCHEMA)
-    aggs = ["count(1) AS __rows"]
+def _judge(counts: DataFrame, checks: Sequence[Check], columns: Mapping[str, str]) -> DataFrame:
+    """One result row per check from one row of counts: ``__rows``, and ``__bad<i>`` of each check on a stored column."""
     rows: list[str] = []
     for i, chk in enumerate(checks):
         threshold = typed(chk.threshold, "DOUBLE")
         value, passed = "CAST(NULL AS DOUBLE)", "FALSE"
         if chk.metric == SCHEMA:
-            passed = literal(all(resolve_column(df, c) is not None for c in chk.required_columns))
-        else:
-            stored = resolve_column(df, chk.column) if chk.column else None
-            if stored is not None:
-                c = ident(stored)
-                if chk.metric == MISSING_PERCENT:
-                    bad = f"{c} IS NULL"
-                elif chk.valid_values:
-                    bad = f"{c} IS NOT NULL AND NOT {c} IN ({', '.join(literal(v) for v in chk.valid_values)})"
-                else:
-                    bad = f"{c} IS NOT NULL"
-                aggs.append(f"count_if({bad}) AS __bad{i}")
-                value = f"CASE WHEN __rows = 0 THEN 0.0D ELSE __bad{i} * 100.0D / __rows END"
-                # Compare exact counts: 100 x bad  <op>  threshold x rows.
-                op = chk.comparison
-                passed = f"CASE WHEN __rows = 0 THEN 0.0D {op} {threshold} ELSE __bad{i} * 100 {op} {threshold} * __rows END"
+            passed = literal(all(c.lower() in columns for c in chk.required_columns))
+        elif chk.column and chk.column.lower() in columns:
+            value = f"CASE WHEN __rows = 0 THEN 0.0D ELSE __bad{i} * 100.0D / __rows END"
+            # Compare exact counts: 100 x bad  <op>  threshold x rows.
+            op = chk.comparison
+            passed = f"CASE WHEN __rows = 0 THEN 0.0D {op} {threshold} ELSE __bad{i} * 100 {op} {threshold} * __rows END"
         column_name = chk.column.lower() if chk.column else None
         rows.append(
             "named_struct("
@@ -158,7 +140,58 @@ def check_thresholds(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
             f"'value', CAST({value} AS DOUBLE), 'threshold', {threshold}, 'passed', CAST({passed} AS BOOLEAN), "
             f"'rule_id', {typed(chk.rule_id, 'BIGINT')}, 'suite', {typed(chk.suite, 'STRING')})"
         )
-    return df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(rows)}))")
+    return counts.selectExpr(f"inline(array({', '.join(rows)}))")
+
+
+def _stored_names(columns: Sequence[str]) -> dict[str, str]:
+    return {c.lower(): c for c in columns}
+
+
+def check_thresholds(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Evaluate checks that all name the same table ``df``, in one scan.
+
+    Returns one row per check, in the order given, with ``RESULT_SCHEMA``.  All
+    metrics are counts in one aggregation; the one-row result is then unpivoted.
+    """
+    if not checks:
+        return df.sparkSession.createDataFrame([], RESULT_SCHEMA)
+    columns, aggs = _stored_names(df.columns), ["count(1) AS __rows"]
+    for i, chk in enumerate(checks):
+        stored = columns.get(chk.column.lower()) if chk.column else None
+        if stored is None:
+            continue
+        c = ident(stored)
+        if chk.metric == MISSING_PERCENT:
+            bad = f"{c} IS NULL"
+        elif chk.valid_values:
+            bad = f"{c} IS NOT NULL AND NOT {c} IN ({', '.join(literal(v) for v in chk.valid_values)})"
+        else:
+            bad = f"{c} IS NOT NULL"
+        aggs.append(f"count_if({bad}) AS __bad{i}")
+    return _judge(df.selectExpr(*aggs), checks, columns)
+
+
+def check_counts(counts: DataFrame, checks: Sequence[Check], columns: Sequence[str]) -> DataFrame:
+    """The results of ``check_thresholds`` from a table's value counts, without reading the table.
+
+    ``counts`` comes from ``profiling.value_counts``, which must have watched every column that
+    a check calls missing and counted the values of every one that it calls invalid.  Counts
+    of several parts of a table, stacked, give the results of the whole table.  ``columns``
+    are the table's own.
+    """
+    names, aggs = _stored_names(columns), ["coalesce(sum(rows) FILTER (WHERE column_name IS NULL), 0) AS __rows"]
+    for i, chk in enumerate(checks):
+        if chk.metric == SCHEMA or chk.column.lower() not in names:
+            continue
+        name = literal(chk.column.lower())
+        if chk.metric == MISSING_PERCENT:
+            bad = f"column_name IS NULL AND array_contains(split(value, ','), {name})"
+        else:
+            bad = f"column_name = {name} AND value IS NOT NULL"
+            if chk.valid_values:
+                bad += f" AND NOT value IN ({', '.join(literal(str(v)) for v in chk.valid_values)})"
+        aggs.append(f"coalesce(sum(rows) FILTER (WHERE {bad}), 0) AS __bad{i}")
+    return _judge(counts.selectExpr(*aggs), checks, names)
 
 
 def check_each_dataset(datasets: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -184,15 +217,6 @@ def check_each_dataset(datasets: Mapping[str, DataFrame], checks: Sequence[Check
     return union_all(parts)
 
 
-def apply_to_datasets(names: Sequence[str], template: Sequence[Check]) -> list[Check]:
-    """Copy a check list once per table name."""
-    out = []
-    for name in names:
-        for chk in template:
-            out.append(replace(chk, dataset=name))
-    return out
-
-
 def suite_verdict(test: str, results: DataFrame) -> DataFrame:
     """One row ``(test, status, result)``: result counts checks that did not pass."""
     failed = F.count_if(~F.coalesce(F.col("passed"), F.lit(False))).cast("bigint")
@@ -251,7 +275,3 @@ def checks_from_rules(rules: DataFrame) -> list[Check]:
             )
         )
     return out
-
-
-def empty_results(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], RESULT_SCHEMA)

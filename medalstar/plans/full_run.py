@@ -1,14 +1,19 @@
 """The whole bronze-to-gold run with its two quality gates.
 
-1. Check the bronze suite before writing anything.  On failure, stop: nothing is
-   written and tables of skipped steps keep their earlier contents.
-2. Write the five dimensions, then the fact built from the stored dimensions.
-3. Check the silver suite on the stored dimensions.  On failure, stop before gold.
-4. Write both gold tables.
+1. Count the values of both bronze tables, in one scan of each.
+2. Check the bronze suite on the counts.  On failure, stop: nothing is written and tables
+   of skipped steps keep their earlier contents.
+3. Write the five dimensions, which the counts give, then the fact built from them.
+4. Check the silver suite on the stored dimensions.  On failure, stop before gold.
+5. Write both gold tables.
 
-Every write replaces the table's earlier contents, so a rerun after an interrupted or
-finished run leaves exactly one copy of each table.  A failed gate is an outcome, not
-an error.  The result has one row per output table with its status and row count.
+The tables are written side by side and take over their names together at the end, so
+readers never meet a fact with another run's dimensions.  A rerun after an interrupted or
+finished run leaves exactly one copy of each table.  A failed gate is an outcome, not an
+error.  The result has one row per output table with its status and row count.
+
+The gate reads counts that went through a shuffle, not metrics observed on the side: when
+an executor is lost and its tasks run again, observed metrics would count their rows twice.
 """
 
 from __future__ import annotations
@@ -16,12 +21,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from medalstar.operators.quality import quality_gate
+from medalstar.operators.shaping import resolve_column
 from medalstar.operators.star import row_counts
 from medalstar.plans import gold, suites
 from medalstar.plans import taxi as T
 from medalstar.plans.bronze import whole_month
-from medalstar.plans.silver import build_dimensions, fact_trips, store_dimensions
-from medalstar.sources.tables import TableStore
+from medalstar.plans.silver import Dimensions, bronze_counts, dimensions_of, fact_trips, store_dimensions
+from medalstar.session import checkpoint_root
+from medalstar.sources.tables import Release, TableStore
 
 OUTPUT_TABLES = T.SILVER_TABLES[:5] + [T.FACT_TABLE] + T.GOLD_TABLES
 STATUS_SCHEMA = "table_name string, status string, row_count bigint, outcome string"
@@ -29,31 +36,35 @@ STATUS_SCHEMA = "table_name string, status string, row_count bigint, outcome str
 
 def full_run(yellow: DataFrame, green: DataFrame, store: TableStore) -> DataFrame:
     """Run the gated build into ``store``; returns ``(table_name, status, row_count, outcome)``."""
-    counts: dict[str, int] = {}
+    bronze, release, stored = {"yellow": yellow, "green": green}, Release(store), {}
 
     def write_silver() -> str:
-        dims = store_dimensions(store, build_dimensions(yellow, green))
-        fact = store.write(fact_trips(yellow, green, dims), T.FACT_TABLE)
-        silver_tables = {**dims.tables(), T.FACT_TABLE: fact}
-        counts.update(zip(silver_tables, row_counts(list(silver_tables.values()))))
-        silver_gate, _ = quality_gate(suites.silver_verdict(dims), lambda: write_gold(dims, fact), "failed_silver")
+        dims = store_dimensions(release, dimensions_of(counts))
+        stored.update(dims.tables())
+        stored[T.FACT_TABLE] = release.write(fact_trips(yellow, green, dims), T.FACT_TABLE)
+        silver_gate, _ = quality_gate(suites.silver_verdict(dims), lambda: write_gold(dims, stored[T.FACT_TABLE]), "failed_silver")
+        release.publish()
         return "success" if silver_gate == "passed" else silver_gate
 
-    def write_gold(dims, fact) -> None:
-        gold_tables = store.write_all(
-            {
-                T.GOLD_GENERAL_KPI: gold.gold_general_kpi(fact, dims.taxi, dims.date),
-                T.GOLD_MAP_ANALYSIS: gold.gold_map_analysis(fact, dims.taxi, dims.date, dims.location),
-            }
+    def write_gold(dims: Dimensions, fact: DataFrame) -> None:
+        stored.update(
+            release.write_all(
+                {
+                    T.GOLD_GENERAL_KPI: gold.gold_general_kpi(fact, dims.taxi, dims.date),
+                    T.GOLD_MAP_ANALYSIS: gold.gold_map_analysis(fact, dims.taxi, dims.date, dims.location),
+                }
+            )
         )
-        counts.update(zip(gold_tables, row_counts(list(gold_tables.values()))))
 
-    bronze_gate, silver_outcome = quality_gate(suites.bronze_verdict(yellow, green), write_silver, "failed_bronze")
-    outcome = silver_outcome if bronze_gate == "passed" else bronze_gate
-    rows = [
-        (name, "written" if name in counts else "skipped", counts.get(name), outcome)
-        for name in OUTPUT_TABLES
-    ]
+    outcome = "failed_bronze"
+    # A table that lacks a column fails its suite, and could not be counted.
+    if all(resolve_column(df, c) for df in bronze.values() for c in T.BRONZE_REQUIRED):
+        checkpoint_root(store.spark)
+        counts = bronze_counts(bronze).checkpoint()
+        bronze_gate, silver_outcome = quality_gate(suites.counted_bronze_verdict(counts, T.BRONZE_REQUIRED), write_silver, "failed_bronze")
+        outcome = silver_outcome if bronze_gate == "passed" else bronze_gate
+    found = dict(zip(stored, row_counts(list(stored.values()))))
+    rows = [(name, "written" if name in found else "skipped", found.get(name), outcome) for name in OUTPUT_TABLES]
     return store.spark.createDataFrame(rows, STATUS_SCHEMA)
 
 

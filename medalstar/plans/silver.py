@@ -13,6 +13,7 @@ them could not drop a complete row.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,12 +29,14 @@ from medalstar.functions import (
     to_day,
     weekday_name,
 )
-from medalstar.operators.sets import union_all, value_domain
-from medalstar.operators.shaping import all_present
+from medalstar.operators.ordering import sort_rows
+from medalstar.operators.profiling import distinct_values, value_counts
+from medalstar.operators.sets import union_all, union_distinct, value_domain
+from medalstar.operators.shaping import all_present, filter_complete
 from medalstar.operators.star import DEFAULT_BROADCAST_ROWS, lookup_required, surrogate_key
 from medalstar.plans import taxi as T
 from medalstar.session import checkpoint_root
-from medalstar.sources.tables import TableStore
+from medalstar.sources.tables import Release, TableStore
 
 
 def _column(name: str, cast: str | None = None):
@@ -43,14 +46,13 @@ def _column(name: str, cast: str | None = None):
 
 def dim_passenger_count(*tables: DataFrame) -> DataFrame:
     """Distinct non-null passenger counts (0 kept), keyed 1..n ascending."""
-    values = union_all([df.select(_column("passenger_count", "bigint").alias("passenger_count")) for df in tables])
-    values = values.where(F.col("passenger_count").isNotNull()).distinct()
-    return surrogate_key(values, "passenger_count", "passenger_count_id")
+    values = union_distinct([df.select(_column("passenger_count", "bigint").alias("passenger_count")) for df in tables])
+    return surrogate_key(filter_complete(values, ["passenger_count"]), "passenger_count", "passenger_count_id")
 
 
 def dim_taxi(*tables: DataFrame) -> DataFrame:
     """Distinct taxi tags compared exactly, NULL kept; keyed 1..n ascending, NULL last."""
-    values = union_all([df.select(_column("taxi", "string").alias("taxi")) for df in tables]).distinct()
+    values = union_distinct([df.select(_column("taxi", "string").alias("taxi")) for df in tables])
     return surrogate_key(values, "taxi", "taxi_id")
 
 
@@ -61,10 +63,8 @@ def dim_date(*tables: DataFrame, keep_null: bool = False) -> DataFrame:
     ``2024-01-07`` give one row; invalid text fails the job.  With ``keep_null`` a NULL
     date adds one row with NULL attributes and the last key.
     """
-    days = union_all([df.select(to_day(F.col("date")).alias("full_date")) for df in tables])
-    if not keep_null:
-        days = days.where(F.col("full_date").isNotNull())
-    keyed = surrogate_key(days.distinct(), "full_date", "date_id")
+    days = union_distinct([df.select(to_day(F.col("date")).alias("full_date")) for df in tables])
+    keyed = surrogate_key(days if keep_null else filter_complete(days, ["full_date"]), "full_date", "date_id")
     month, day = date_parts("full_date")
     return keyed.select(
         "date_id", "full_date", month.alias("month"), day.alias("day"), weekday_name("full_date").alias("dayofweek")
@@ -73,9 +73,8 @@ def dim_date(*tables: DataFrame, keep_null: bool = False) -> DataFrame:
 
 def dim_payment_type(*tables: DataFrame) -> DataFrame:
     """Distinct non-null payment codes with their labels; the code is the key."""
-    codes = union_all([df.select(_column("payment_type", "bigint").alias("payment_type")) for df in tables])
-    codes = codes.where(F.col("payment_type").isNotNull()).distinct()
-    return codes.select("payment_type", map_codes("payment_type", T.PAYMENT_LABELS, T.PAYMENT_DEFAULT).alias("name"))
+    codes = union_distinct([df.select(_column("payment_type", "bigint").alias("payment_type")) for df in tables])
+    return filter_complete(codes, ["payment_type"]).select("payment_type", map_codes("payment_type", T.PAYMENT_LABELS, T.PAYMENT_DEFAULT).alias("name"))
 
 
 def location_labels(locationid: str = "locationid") -> list:
@@ -95,7 +94,10 @@ def dim_location(yellow: DataFrame, green: DataFrame, keep_null: bool = False) -
     ``locationid`` and the default labels.
     """
     tables = [df.select(_column("pulocationid", "bigint").alias("pu"), _column("dolocationid", "bigint").alias("do")) for df in (yellow, green)]
-    ids = value_domain(tables, ["pu", "do"], "locationid", keep_null=keep_null)
+    return _labelled_locations(value_domain(tables, ["pu", "do"], "locationid", keep_null=keep_null))
+
+
+def _labelled_locations(ids: DataFrame) -> DataFrame:
     return ids.select("locationid", *location_labels("locationid"))
 
 
@@ -119,31 +121,48 @@ class Dimensions:
         }
 
 
-# The columns of a bronze table that become dimensions by their own values.
-SHARED_VALUES = {"date": "string", "taxi": "string", "passenger_count": "bigint", "payment_type": "bigint"}
+# What the dimensions hold: the name of each set of values, and the bronze columns they come from.
+DIMENSION_VALUES = [
+    ("date", "date"),
+    ("taxi", "taxi"),
+    ("passenger_count", "CAST(passenger_count AS BIGINT)"),
+    ("payment_type", "CAST(payment_type AS BIGINT)"),
+    ("locationid", "CAST(pulocationid AS BIGINT)"),
+    ("locationid", "CAST(dolocationid AS BIGINT)"),
+]
 
 
-def build_dimensions(yellow: DataFrame, green: DataFrame, keep_null_date: bool = False, keep_null_location: bool = False) -> Dimensions:
-    """The five dimensions of the bronze tables.
+def bronze_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Value counts of bronze tables, as ``(dataset, column_name, value, rows)``, in one scan of each.
 
-    Four of them share one scan of each table, for the distinct combinations of their
-    values, which are stored beside the checkpoints; zone ids take a second scan.
+    They hold all that the bronze checks and the dimensions need.  Their size goes with the
+    number of different values, not of rows.
     """
-    values = union_all([df.select(*[F.col(c).cast(t).alias(c) for c, t in SHARED_VALUES.items()]) for df in (yellow, green)])
-    checkpoint_root(yellow.sparkSession)
-    values = values.distinct().checkpoint()
+    parts = [value_counts(df, DIMENSION_VALUES, T.BRONZE_REQUIRED).select(F.lit(name).alias("dataset"), "*") for name, df in tables.items()]
+    return union_all(parts)
+
+
+def dimensions_of(counts: DataFrame, keep_null_date: bool = False, keep_null_location: bool = False) -> Dimensions:
+    """The five dimensions of the bronze tables that were counted; store ``counts`` first, as each reads them."""
     return Dimensions(
-        passenger_count=dim_passenger_count(values),
-        taxi=dim_taxi(values),
-        date=dim_date(values, keep_null=keep_null_date),
-        payment_type=dim_payment_type(values),
-        location=dim_location(yellow, green, keep_null_location),
+        passenger_count=dim_passenger_count(distinct_values(counts, "passenger_count", "bigint")),
+        taxi=dim_taxi(distinct_values(counts, "taxi")),
+        date=dim_date(distinct_values(counts, "date"), keep_null=keep_null_date),
+        payment_type=dim_payment_type(distinct_values(counts, "payment_type", "bigint")),
+        location=_labelled_locations(distinct_values(counts, "locationid", "bigint", keep_null=keep_null_location)),
     )
 
 
-def store_dimensions(store: TableStore, dims: Dimensions) -> Dimensions:
-    """Write the five dimensions (replacing earlier contents) and return the stored tables."""
-    written = store.write_all(dims.tables())
+def build_dimensions(yellow: DataFrame, green: DataFrame, keep_null_date: bool = False, keep_null_location: bool = False) -> Dimensions:
+    """The five dimensions of the bronze tables, from one scan of each."""
+    checkpoint_root(yellow.sparkSession)
+    parts = [value_counts(df, DIMENSION_VALUES) for df in (yellow, green)]
+    return dimensions_of(union_all(parts).checkpoint(), keep_null_date, keep_null_location)
+
+
+def store_dimensions(store: TableStore | Release, dims: Dimensions) -> Dimensions:
+    """Write the five dimensions, each in ascending order of its key, and return the stored tables."""
+    written = store.write_all({name: sort_rows(dim, dim.columns[:1]) for name, dim in dims.tables().items()})
     return Dimensions(
         passenger_count=written[T.DIM_PASSENGER_COUNT],
         taxi=written[T.DIM_TAXI],

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from medalstar.operators.quality import (
     Check,
+    check_counts,
     check_each_dataset,
     checks_from_rules,
     invalid_percent,
     missing_percent,
     required_columns,
+    run_all_suites,
     suite_verdict,
 )
+from medalstar.operators.sets import union_all
 from medalstar.plans import taxi as T
 from medalstar.plans.silver import Dimensions
 
@@ -75,6 +79,19 @@ def bronze_verdict(yellow: DataFrame, green: DataFrame) -> DataFrame:
     return suite_verdict(BRONZE_TEST, bronze_results(yellow, green))
 
 
+def counted_bronze_results(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The 42 bronze results from value counts (see ``silver.bronze_counts``) of tables with these ``columns``.
+
+    Counts of several deliveries, stacked, give the results of all their rows together.
+    """
+    suite = bronze_suite()
+    return union_all([check_counts(counts.where(F.col("dataset") == name), [c for c in suite if c.dataset == name], columns) for name in ("green", "yellow")])
+
+
+def counted_bronze_verdict(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return suite_verdict(BRONZE_TEST, counted_bronze_results(counts, columns))
+
+
 def silver_verdict(dims: Dimensions) -> DataFrame:
     return suite_verdict(SILVER_TEST, silver_results(dims))
 
@@ -82,8 +99,7 @@ def silver_verdict(dims: Dimensions) -> DataFrame:
 def all_suites_verdict(yellow: DataFrame, green: DataFrame, dims: Dimensions) -> DataFrame:
     """Bronze and silver checks in one evaluation (one scan per table), one verdict."""
     datasets: dict[str, DataFrame] = {"yellow": yellow, "green": green, **dims.tables()}
-    results = check_each_dataset(datasets, bronze_suite() + silver_suite())
-    return suite_verdict(ALL_TEST, results)
+    return run_all_suites(ALL_TEST, [bronze_suite(), silver_suite()], datasets)[1]
 
 
 def rule_results(rules: DataFrame, datasets: Mapping[str, DataFrame]) -> DataFrame:

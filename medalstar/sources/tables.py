@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from medalstar.session import warehouse_root
 
@@ -46,42 +48,62 @@ class TableStore:
         return f"`{self.database}`.`{name}`"
 
     def new_folder(self, name: str) -> str:
-        """A folder that no other run uses, for one version of ``name``."""
+        """A folder that no other run uses."""
         return f"{self.root}/_runs/{name}-{uuid.uuid4().hex}"
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def write(self, df: DataFrame, name: str) -> DataFrame:
         """Store ``df`` as table ``name``, replacing earlier contents; returns what this call stored.
 
         The rows go to a folder of their own, and the name is pointed to it once it is
         complete.  So a failed write leaves the earlier table as it was, writers of one
         table do not disturb each other, and readers of an earlier version keep it.
         """
-        folder = self.new_folder(name)
-        df.write.partitionBy(*partition_by or []).parquet(folder)
-        self._point(name, folder)
-        return self.spark.read.parquet(folder)
+        return self.write_all({name: df})[name]
 
-    def _point(self, name: str, folder: str) -> None:
+    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Store several independent tables, which take over their names together; their jobs run concurrently."""
+        release = Release(self)
+        written = release.write_all(tables)
+        release.publish()
+        return written
+
+    def point(self, name: str, folder: str, schema: StructType) -> None:
+        """Let table ``name`` stand for the Parquet files in ``folder``.
+
+        One change of the table's location in the catalog, so the name always works.  Only a
+        table whose columns change is dropped and made anew.
+        """
         catalog, table = self.spark.catalog, self.qualified(name)
         with _NAMING:
             self._ensure_database()
             if catalog.tableExists(table):
                 if catalog.getTable(table).tableType != "EXTERNAL":
                     raise ValueError(f"{table} is not a table of this store")
+                if self.spark.table(table).schema == schema:
+                    self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+                    return
                 self.spark.sql(f"DROP TABLE {table}")
             catalog.createTable(table, path=folder, source="parquet")
 
-    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Store several independent tables; their jobs run concurrently."""
-        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-            futures = {name: pool.submit(self.write, df, name) for name, df in tables.items()}
-            return {name: future.result() for name, future in futures.items()}
+    def folder_of(self, name: str) -> str:
+        """The folder that table ``name`` stands for now."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
+        return described.where("col_name = 'Location'").first()["data_type"]
 
     def read(self, name: str) -> DataFrame:
         """The stored table ``name``."""
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
+    def read_together(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Tables that one run has published together, all from the same run.
+
+        The first name decides: the others are read beside its files.  So a reader that comes
+        while a later run takes over the names sees all of its tables or none.
+        """
+        run = self.folder_of(names[0]).rpartition("/")[0]
+        return {name: self.spark.read.parquet(f"{run}/{name}") for name in names}
+
     def read_folder(self, path: str) -> DataFrame | None:
         """The Parquet data stored at ``path``, or None when there is no such folder."""
         try:
@@ -95,6 +117,35 @@ class TableStore:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
 
+class Release:
+    """Tables that one run writes side by side, and that take over their names together.
+
+    Until ``publish`` no reader sees any of them.
+    """
+
+    def __init__(self, store: TableStore):
+        self.store, self.folder = store, store.new_folder("run")
+        self._schemas: dict[str, StructType] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Store ``df`` for table ``name``; returns it as stored."""
+        df.write.parquet(f"{self.folder}/{name}")
+        stored = self.store.spark.read.parquet(f"{self.folder}/{name}")
+        self._schemas[name] = stored.schema
+        return stored
+
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Store several independent tables; their jobs run concurrently."""
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = {name: pool.submit(self.write, df, name) for name, df in tables.items()}
+            return {name: future.result() for name, future in futures.items()}
+
+    def publish(self) -> None:
+        """Point the names of all tables written so far to this run's files."""
+        for name, schema in self._schemas.items():
+            self.store.point(name, f"{self.folder}/{name}", schema)
+
+
 def sql_transform(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
     """Run a user's SELECT over named DataFrame arguments.
 

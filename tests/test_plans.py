@@ -2,7 +2,7 @@
 
 from medalstar.plans import gold, jobs, suites
 from medalstar.plans.context import Run
-from medalstar.plans.silver import build_dimensions
+from medalstar.plans.silver import bronze_counts, dimensions_of
 
 
 def _plan(df) -> str:
@@ -37,12 +37,25 @@ def test_map_table_sends_the_taxi_types_to_every_task(spark, sf001):
     assert paired.count("BroadcastNestedLoopJoin") == 1 and "CartesianProduct" not in paired
 
 
-def test_dimensions_share_their_scans(spark, sf001):
+def test_gate_and_dimensions_share_one_scan_of_each_table(spark, sf001):
     run = Run(spark, sf001)
-    dims = build_dimensions(run.yellow, run.green)
-    shared = [dims.passenger_count, dims.taxi, dims.date, dims.payment_type]
-    assert all("FileScan" not in _plan(dim) for dim in shared)
-    assert _plan(dims.location).count("FileScan parquet") == 2
+    counts = bronze_counts({"yellow": run.yellow, "green": run.green})
+    assert _plan(counts).count("FileScan parquet") == 2
+    stored = counts.checkpoint()
+    for plan in (suites.counted_bronze_verdict(stored, run.yellow.columns), *dimensions_of(stored).tables().values()):
+        assert "FileScan" not in _plan(plan)
+
+
+def test_counted_results_equal_those_of_a_full_scan(spark, sf001, odd):
+    """Also when the tables arrive in parts whose counts are stacked."""
+    for folder in (sf001, odd):
+        run = Run(spark, folder)
+        whole = suites.bronze_results(run.yellow, run.green)
+        early = [df.where("date <= '2024-01-09'") for df in (run.yellow, run.green)]
+        late = [df.where("date IS NULL OR date > '2024-01-09'") for df in (run.yellow, run.green)]
+        parts = [bronze_counts({"yellow": y, "green": g}) for y, g in (early, late)]
+        counted = suites.counted_bronze_results(parts[0].unionByName(parts[1]), run.yellow.columns)
+        assert whole.count() == 42 and sorted(map(tuple, counted.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
 
 
 def test_daily_kpi_scans_each_table_once(spark, sf001):

@@ -12,7 +12,7 @@ from medalstar.operators.ordering import top_n_per_group
 from medalstar.plans import jobs
 from medalstar.plans import taxi as T
 from medalstar.sources.files import load_delimited, read_table_file, sink_csv
-from medalstar.sources.tables import TableStore
+from medalstar.sources.tables import Release, TableStore
 from medalstar.streaming import bronze as streams
 from medalstar.streaming.runner import merge_into, newest_version, stable_keys
 
@@ -32,6 +32,35 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark):
     assert store.read("kept").count() == 3
 
 
+def test_readers_never_meet_tables_of_different_runs(spark, monkeypatch):
+    store, names = TableStore(spark, "releases"), ["dim", "fact", "report"]
+
+    def seen():
+        return {name: df.first()["run"] for name, df in store.read_together(names).items()}
+
+    def run(number):
+        release = Release(store)
+        for name in names:
+            release.write(spark.createDataFrame([(number,)], "run int"), name)
+            if number > 1:
+                assert set(seen().values()) == {number - 1}
+        return release
+
+    run(1).publish()
+    point, between = store.point, []
+    monkeypatch.setattr(store, "point", lambda *args: (point(*args), between.append(seen())))
+    run(2).publish()
+    assert len(between) == 3 and all(len(set(runs.values())) == 1 for runs in between)
+    assert {name: store.read(name).first()["run"] for name in names} == dict.fromkeys(names, 2)
+
+
+def test_a_table_may_change_its_columns(spark):
+    store = TableStore(spark, "releases")
+    store.write(spark.range(2), "changing")
+    store.write(spark.createDataFrame([("a",)], "t string"), "changing")
+    assert store.read("changing").collect() == [("a",)]
+
+
 def test_top_n_is_exact_for_many_tasks(spark):
     rows = spark.range(4000).repartition(40).withColumn("day", F.col("id") % 3)
     top = top_n_per_group(rows, ["day"], [F.desc("id")], 5, fan_in=2)
