@@ -9,6 +9,8 @@ shuffles both sides instead of shipping a large table to every task.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +35,20 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str] | str, name: str, parti
     return df.select(F.row_number().over(window).cast("bigint").alias(name), *df.columns)
 
 
+def extend_keys(known: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """``known`` and the rows of ``found`` that it lacks, with the next free keys.
+
+    Both have the same columns.  Keys that ``known`` gives never change; new rows are numbered
+    on in the order of their keys in ``found``.  For dimensions of bounded domains.
+    """
+    values = [c for c in known.columns if c != key]
+    theirs = known.select(*[F.col(c).alias(f"__{c}") for c in values])
+    fresh = found.join(theirs, reduce(and_, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in values]), "left_anti")
+    used = known.agg(F.max(key)).first()[0] or 0
+    number = (F.row_number().over(Window.orderBy(key)) + used).cast("bigint")
+    return known.unionByName(fresh.withColumn(key, number).select(*known.columns))
+
+
 def row_counts(dfs: Sequence[DataFrame]) -> list[int]:
     """Row counts of several DataFrames, computed by one job."""
     if not dfs:

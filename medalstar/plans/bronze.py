@@ -22,6 +22,11 @@ def whole_month(raw_yellow: DataFrame, raw_green: DataFrame, start: str = T.MONT
     return {"yellow": feeds.land_bronze(yellow), "green": feeds.land_bronze(feeds.prepare_green(raw_green))}
 
 
+def with_day(rows: DataFrame) -> DataFrame:
+    """Bronze rows with ``day``: their date text's day, or their pickup's without one."""
+    return rows.withColumn("day", F.coalesce(to_day("date"), F.to_date(T.PICKUP)))
+
+
 def replace_days(old: DataFrame, new: DataFrame) -> DataFrame:
     """Bronze rows ``old`` with every pickup day that ``new`` covers replaced by its rows.
 
@@ -29,8 +34,7 @@ def replace_days(old: DataFrame, new: DataFrame) -> DataFrame:
     or of none, stay.  Folding the same rows in again changes nothing.
     """
     days = new.select(F.to_date(T.PICKUP).alias("__day")).distinct()
-    dated = old.withColumn("__day", F.coalesce(to_day("date"), F.to_date(T.PICKUP)))
-    kept = dated.join(small_side(days), "__day", "left_anti")
+    kept = with_day(old).join(small_side(days), F.col("day") == F.col("__day"), "left_anti")
     return kept.select(*T.BRONZE_COLUMNS).unionByName(new.select(*T.BRONZE_COLUMNS))
 
 

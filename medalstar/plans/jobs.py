@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from medalstar.functions import to_day
 from medalstar.operators.profiling import latest_timestamp, null_profile, profile_schema, profile_shape
 from medalstar.operators.sets import union_all
-from medalstar.plans import bronze, feeds, forecast, gold, models, reports, silver, suites, zones
+from medalstar.plans import audits, bronze, feeds, forecast, gold, models, reports, silver, suites, zones
 from medalstar.plans import full_run as full_run_plan
 from medalstar.plans import taxi as T
 from medalstar.plans.context import Run
 from medalstar.sources.files import load_delimited, sink_csv
+from medalstar.sources.loads import LoadedTables, current_days, deliver_days
 from medalstar.sources.tables import sql_transform, store_transform
 from medalstar.streaming import bronze as bronze_streams
 
@@ -197,11 +198,24 @@ def land_bronze_green(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_redelivered_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the days that the raw files cover in both bronze tables, and store these."""
+    """Replace the days that the raw files cover in the stored bronze tables, and return these.
+
+    The first delivery stores both tables by day.  Later ones write only the days they cover.
+    """
     run = Run(spark, tables_dir)
+    tables = LoadedTables(run.store, "bronze", tables_dir)
     new = bronze.whole_month(run.table("yellow_tripdata"), run.table("green_tripdata"))
-    stored = run.store.write_all({name: bronze.replace_days(run.table(name), rows) for name, rows in new.items()})
-    return union_all([df.select(F.lit(name).alias("dataset"), *T.BRONZE_COLUMNS) for name, df in stored.items()])
+    parts = new if tables.loads() else {name: bronze.replace_days(run.table(name), rows) for name, rows in new.items()}
+    deliver_days(tables, "raw files", {name: bronze.with_day(rows) for name, rows in parts.items()})
+    return union_all([current_days(tables, name).select(F.lit(name).alias("dataset"), *T.BRONZE_COLUMNS) for name in new])
+
+
+def stored_star_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole build, then audit the star schema it has stored, read by name."""
+    run = Run(spark, tables_dir)
+    outcome = full_run_plan.full_run(run.yellow, run.green, run.store).first()["outcome"]
+    audit = audits.star_audit(run.store.read_together(T.SILVER_TABLES)) if outcome != "failed_bronze" else None
+    return spark.createDataFrame([], audits.STAR_AUDIT_SCHEMA) if audit is None else audit
 
 
 def raw_bronze_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ class TableStore:
         self.root = (root or (base if database == "default" else f"{base}/{database}.db")).rstrip("/")
         self._database_ready = database == "default"
 
-    def _ensure_database(self) -> None:
+    def ensure_database(self) -> None:
+        """Create the namespace if it is not there yet."""
         if not self._database_ready:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
             self._database_ready = True
@@ -75,7 +76,7 @@ class TableStore:
         """
         catalog, table = self.spark.catalog, self.qualified(name)
         with _NAMING:
-            self._ensure_database()
+            self.ensure_database()
             if catalog.tableExists(table):
                 if catalog.getTable(table).tableType != "EXTERNAL":
                     raise ValueError(f"{table} is not a table of this store")

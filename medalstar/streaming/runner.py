@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from medalstar.operators.star import extend_keys
 from medalstar.sources.files import read_table_file
 from medalstar.sources.tables import TableStore
 
@@ -91,10 +92,8 @@ def stable_keys(store: TableStore, dim: DataFrame, key: str, location: str) -> D
     number, rows = 0, dim
     if newest:
         number, known = newest
-        fresh = dim.join(known, reduce(and_, [dim[c].eqNullSafe(known[c]) for c in dim.columns if c != key]), "left_anti")
-        if fresh.isEmpty():
+        rows = extend_keys(known, dim, key).checkpoint()
+        if rows.count() == known.count():
             return known
-        used = known.agg(F.max(key)).first()[0]
-        rows = known.unionByName(fresh.withColumn(key, F.row_number().over(Window.orderBy(key)).cast("bigint") + used))
     rows.write.mode("overwrite").parquet(f"{location}/version={number + 1}")
     return newest_version(store, location)[1]
