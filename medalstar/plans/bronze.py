@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from medalstar.functions import parse_amount, to_day
 from medalstar.operators.sets import union_all
-from medalstar.operators.shaping import add_constants, filter_since
+from medalstar.operators.shaping import add_constants, all_present, filter_since
 from medalstar.operators.star import small_side
 from medalstar.plans import feeds
 from medalstar.plans import taxi as T
@@ -62,3 +62,30 @@ def reconcile(raw: dict[str, tuple[DataFrame, str]], bronze: dict[str, DataFrame
         "dataset", "day", "raw_rows", "bronze_rows", (F.col("bronze_rows") - F.col("raw_rows")).alias("row_difference"),
         "raw_total", "bronze_total", (F.col("bronze_total") - F.col("raw_total")).cast(CENTS).alias("total_difference"),
     )
+
+
+def repaired(bronze: DataFrame) -> DataFrame:
+    """Bronze rows with missing values filled in where the rest of the row gives them, and ``repaired_fields``.
+
+    A missing date is the pickup's day.  If one of the eight amounts is missing and the total is
+    not, it is what the other seven leave of the total, written with a decimal comma.
+    """
+    missing = F.lit(0)
+    for name in T.FACT_AMOUNTS:
+        missing = missing + F.col(name).isNull().cast("int")
+    one_missing = (missing == 1) & F.col("total_amount").isNotNull()
+    rest = parse_amount("total_amount", 2)
+    for name in T.FACT_AMOUNTS:
+        rest = rest - F.coalesce(parse_amount(name, 2), F.lit(0).cast(CENTS))
+    text = F.replace(rest.cast(CENTS).cast("string"), F.lit("."), F.lit(","))
+    fixes = {"date": F.when(F.col("date").isNull(), F.date_format(T.PICKUP, "yyyy-MM-dd"))}
+    fixes |= {name: F.when(F.col(name).isNull() & one_missing, text) for name in T.FACT_AMOUNTS}
+    named = F.array_compact(F.array(*[F.when(fix.isNotNull(), F.lit(name)) for name, fix in fixes.items()]))
+    columns = [F.coalesce(name, fixes[name]).alias(name) if name in fixes else F.col(name) for name in T.BRONZE_COLUMNS]
+    return bronze.select(*columns, named.alias("repaired_fields"))
+
+
+def recovered_trips(tables: dict[str, DataFrame]) -> DataFrame:
+    """The incomplete rows of bronze tables that ``repaired`` completes."""
+    parts = [repaired(df.where(~all_present(T.FACT_REQUIRED))).where(all_present(T.FACT_REQUIRED)).select(F.lit(name).alias("dataset"), "*") for name, df in tables.items()]
+    return union_all(parts)

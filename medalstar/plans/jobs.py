@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from medalstar.functions import to_day
 from medalstar.operators.profiling import latest_timestamp, null_profile, profile_schema, profile_shape
 from medalstar.operators.sets import union_all
-from medalstar.plans import audits, bronze, feeds, forecast, gold, models, reports, silver, suites, zones
+from medalstar.plans import audits, bronze, feeds, forecast, gold, models, reports, rides, silver, suites, zones
 from medalstar.plans import full_run as full_run_plan
 from medalstar.plans import taxi as T
 from medalstar.plans.context import Run
 from medalstar.sources.files import load_delimited, sink_csv
 from medalstar.sources.loads import LoadedTables, current_days, deliver_days
-from medalstar.sources.tables import sql_transform, store_transform
+from medalstar.sources.tables import Release, sql_transform, store_transform
 from medalstar.streaming import bronze as bronze_streams
 
 
@@ -77,6 +77,25 @@ def fact_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.store.write(silver.fact_quarantine(run.yellow, run.green), "silver_fact_quarantine")
 
 
+def repair_incomplete_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the trips that can be recovered, and the star schema with them in its fact."""
+    run = Run(spark, tables_dir)
+    release = Release(run.store)
+    recovered = release.write(bronze.recovered_trips({"yellow": run.yellow, "green": run.green}), "silver_recovered_trips")
+    yellow, green = (bronze.repaired(df).select(*T.BRONZE_COLUMNS) for df in (run.yellow, run.green))
+    dims = silver.store_dimensions(release, silver.build_dimensions(yellow, green))
+    release.write(silver.fact_trips(yellow, green, dims), T.FACT_TABLE)
+    release.publish()
+    return recovered
+
+
+def fact_in_pickup_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the fact by pickup time and with trip numbers, for reports on single days."""
+    run = Run(spark, tables_dir)
+    fact = run.stored_fact()
+    return run.store.write(silver.fact_in_pickup_order(fact), "silver_fact_by_pickup")
+
+
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run(spark, tables_dir)
     return reports.quarantine_summary(silver.fact_quarantine(run.yellow, run.green))
@@ -218,6 +237,11 @@ def stored_star_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([], audits.STAR_AUDIT_SCHEMA) if audit is None else audit
 
 
+def feed_day_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = Run(spark, tables_dir)
+    return audits.feed_day_anomalies({"yellow": run.yellow, "green": run.green})
+
+
 def raw_bronze_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and dollars lost or repeated between the raw files and bronze, per pickup day."""
     run = Run(spark, tables_dir)
@@ -405,6 +429,23 @@ def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.zone_pair_flows(Run(spark, tables_dir).trips())
 
 
+# --- single rides -------------------------------------------------------------------
+
+def trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = Run(spark, tables_dir)
+    return rides.trips_under_way(run.table("yellow_tripdata"), run.table("green_tripdata"))
+
+
+def overcharged_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = Run(spark, tables_dir)
+    return rides.overcharged_trips(run.table("yellow_tripdata"), run.table("green_tripdata"))
+
+
+def shared_ride_potential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = Run(spark, tables_dir)
+    return rides.shared_ride_potential(run.table("yellow_tripdata"), run.table("green_tripdata"))
+
+
 # --- user SQL ---------------------------------------------------------------------
 
 # An example transform: daily trips and fares per taxi tag over both bronze tables,

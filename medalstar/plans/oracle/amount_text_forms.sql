@@ -1,6 +1,6 @@
 -- Non-null bronze amount texts per table, column and written form.
 SELECT dataset, column_name,
-       CASE WHEN regexp_matches(t, '[eE]') THEN 'scientific'
+       CASE WHEN regexp_full_match(t, '[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)[eE][+-]?[0-9]+') THEN 'scientific'
             WHEN regexp_full_match(t, '[+-]?[0-9]+') THEN 'whole'
             WHEN regexp_full_match(t, '[+-]?[0-9]+,[0-9]{1,2}') THEN 'comma'
             WHEN regexp_full_match(t, '[+-]?[0-9]+\.[0-9]{1,2}') THEN 'point'

@@ -327,7 +327,7 @@ def quarantine_summary(quarantine: DataFrame) -> DataFrame:
 
 # How an amount text is written, in the order the forms are tested.
 AMOUNT_TEXT_FORMS = [
-    ("scientific", r"[eE]"),
+    ("scientific", r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)[eE][+-]?[0-9]+$"),
     ("whole", r"^[+-]?[0-9]+$"),
     ("comma", r"^[+-]?[0-9]+,[0-9]{1,2}$"),
     ("point", r"^[+-]?[0-9]+\.[0-9]{1,2}$"),

@@ -266,6 +266,20 @@ def labelled_trips(yellow: DataFrame, green: DataFrame, scale: int = 0) -> DataF
     )
 
 
+def fact_in_pickup_order(fact: DataFrame) -> DataFrame:
+    """The fact sorted by pickup time, with a ``trip_number`` in that order and the ``pickup_date``.
+
+    Stored like this, each file holds a stretch of time, so a report that filters on
+    ``pickup_date`` skips the files and row groups of other days.  The date is there because
+    Spark does not hold Parquet statistics against times without a zone.  Trips picked up at
+    the same moment follow each other by their other columns' values.
+    """
+    ties = [c for c in fact.columns if c != "pickup_datetime"]
+    partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = surrogate_key(fact, ["pickup_datetime", *ties], "trip_number", partitions)
+    return sort_rows(numbered.withColumn("pickup_date", F.to_date("pickup_datetime")), ["trip_number"])
+
+
 def missing_fields(cols: list[str] = T.FACT_REQUIRED):
     """The NULL fields of a row among ``cols``, in that order, as an array."""
     flags = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols])
