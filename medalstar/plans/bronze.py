@@ -77,12 +77,12 @@ def repaired(bronze: DataFrame) -> DataFrame:
     rest = parse_amount("total_amount", 2)
     for name in T.FACT_AMOUNTS:
         rest = rest - F.coalesce(parse_amount(name, 2), F.lit(0).cast(CENTS))
-    text = F.replace(rest.cast(CENTS).cast("string"), F.lit("."), F.lit(","))
+    text = F.when(one_missing, F.replace(rest.cast(CENTS).cast("string"), F.lit("."), F.lit(",")))
     fixes = {"date": F.when(F.col("date").isNull(), F.date_format(T.PICKUP, "yyyy-MM-dd"))}
-    fixes |= {name: F.when(F.col(name).isNull() & one_missing, text) for name in T.FACT_AMOUNTS}
+    fixes |= {name: F.when(F.col(name).isNull(), F.col("__rest")) for name in T.FACT_AMOUNTS}
     named = F.array_compact(F.array(*[F.when(fix.isNotNull(), F.lit(name)) for name, fix in fixes.items()]))
     columns = [F.coalesce(name, fixes[name]).alias(name) if name in fixes else F.col(name) for name in T.BRONZE_COLUMNS]
-    return bronze.select(*columns, named.alias("repaired_fields"))
+    return bronze.withColumn("__rest", text).select(*columns, named.alias("repaired_fields"))
 
 
 def recovered_trips(tables: dict[str, DataFrame]) -> DataFrame:
