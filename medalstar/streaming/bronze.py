@@ -12,7 +12,15 @@ from medalstar.operators.star import lookup_left, small_sides
 from medalstar.plans import taxi as T
 from medalstar.plans.silver import Dimensions, conformed_trips, fact_columns
 from medalstar.sources.tables import TableStore
-from medalstar.streaming.runner import merge_into, newest_version, run_until_caught_up, stable_keys, stream_folders, stream_table
+from medalstar.streaming.runner import (
+    latest_updates,
+    newest_version,
+    run_until_caught_up,
+    stable_keys,
+    stream_folders,
+    stream_table,
+    write_updates,
+)
 
 BRONZE = ("yellow", "green")
 
@@ -63,8 +71,8 @@ def daily_kpi(spark: SparkSession, folder: str, store: TableStore, sink: str = "
     """Trips and whole-unit revenue per day and taxi type, updated in place.
 
     Late trips for old days update those days whenever they arrive: the aggregation
-    keeps running totals per (day, taxi) in its state and each micro-batch merges the
-    touched days into the sink.
+    keeps running totals per (day, taxi) in its state and each micro-batch stores the
+    totals it has changed.
     """
     trips = complete_trip_stream(bronze_streams(spark, folder, max_files_per_trigger))
     totals = trips.groupBy("day", "taxi").agg(
@@ -73,12 +81,12 @@ def daily_kpi(spark: SparkSession, folder: str, store: TableStore, sink: str = "
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        merge_into(store, batch.select("day", "taxi", "trips", "total_amount"), ["day", "taxi"], where.output, batch_id)
+        write_updates(batch.select("day", "taxi", "trips", "total_amount"), where.output, batch_id)
 
     where = stream_folders(store, sink, folder)
     writer = totals.writeStream.outputMode("update").foreachBatch(publish)
     run_until_caught_up(writer, where.progress)
-    return newest_version(store, where.output)[1]
+    return latest_updates(store, ["day", "taxi"], where.output)
 
 
 # --- exactly-once de-duplication -------------------------------------------------------
@@ -123,12 +131,12 @@ def pickup_demand(spark: SparkSession, folder: str, store: TableStore, sink: str
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        merge_into(store, batch, ["window_start", "pulocationid"], where.output, batch_id)
+        write_updates(batch, where.output, batch_id)
 
     where = stream_folders(store, sink, folder)
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     run_until_caught_up(writer, where.progress)
-    return newest_version(store, where.output)[1]
+    return latest_updates(store, ["window_start", "pulocationid"], where.output)
 
 
 # --- fact append ---------------------------------------------------------------------

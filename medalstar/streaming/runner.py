@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,34 +55,32 @@ def run_until_caught_up(writer: DataStreamWriter, progress: str) -> None:
     query.awaitTermination()
 
 
-def newest_version(store: TableStore, location: str, before: int | None = None) -> tuple[int, DataFrame] | None:
+def newest_version(store: TableStore, location: str) -> tuple[int, DataFrame] | None:
     """The number and rows of the newest complete version stored at ``location``, if there is one.
 
-    A version that could not be written whole has no visible files and is passed over.
+    A version that could not be written whole has no visible files and is passed over.  The
+    numbers are read off the folders' names, so earlier versions are not opened.
     """
     versions = store.read_folder(location)
-    if versions is None:
-        return None
-    older = versions if before is None else versions.where(F.col("version") < before)
-    number = older.agg(F.max("version")).first()[0]
-    return None if number is None else (number, versions.where(F.col("version") == number).drop("version"))
+    numbers = [int(re.search(r"/version=(\d+)/", file)[1]) for file in versions.inputFiles()] if versions is not None else []
+    return (max(numbers), versions.where(F.col("version") == max(numbers)).drop("version")) if numbers else None
 
 
-def merge_into(store: TableStore, updates: DataFrame, keys: list[str], location: str, batch_id: int) -> None:
-    """Store a version in which ``updates`` replace the rows with their keys; the others stay.
+def write_updates(updates: DataFrame, location: str, batch_id: int) -> None:
+    """Store the rows that a batch of a streaming aggregation has changed, and only these.
 
-    For small result tables kept current by a streaming aggregation in update mode.  Each
-    batch writes a version of its own from the one before, so a batch that fails and is
-    run again starts from the same rows.
+    A batch that fails and is run again replaces its own rows, so the cost of a batch does not
+    depend on how many came before.
     """
-    newest = newest_version(store, location, before=batch_id)
-    merged = updates
-    if newest:
-        current = newest[1]
-        touched = updates.select(*[F.col(k).alias(f"__u_{k}") for k in keys]).distinct()
-        same = reduce(and_, [current[k].eqNullSafe(touched[f"__u_{k}"]) for k in keys])
-        merged = current.join(touched, same, "left_anti").unionByName(updates.select(*current.columns))
-    merged.write.mode("overwrite").parquet(f"{location}/version={batch_id}")
+    updates.write.mode("overwrite").parquet(f"{location}/version={batch_id}")
+
+
+def latest_updates(store: TableStore, keys: list[str], location: str) -> DataFrame:
+    """The rows stored by ``write_updates``: for each combination of ``keys`` the latest."""
+    stored = store.read_folder(location)
+    values = [c for c in stored.columns if c not in (*keys, "version")]
+    latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), "version").alias("latest"))
+    return latest.select(*keys, "latest.*").select(*[c for c in stored.columns if c != "version"])
 
 
 def stable_keys(store: TableStore, dim: DataFrame, key: str, location: str) -> DataFrame:

@@ -14,7 +14,7 @@ from medalstar.plans import taxi as T
 from medalstar.sources.files import load_delimited, read_table_file, sink_csv
 from medalstar.sources.tables import Release, TableStore
 from medalstar.streaming import bronze as streams
-from medalstar.streaming.runner import merge_into, newest_version, stable_keys
+from medalstar.streaming.runner import latest_updates, stable_keys, write_updates
 
 
 def test_jobs_that_publish_the_same_tables_can_run_at_once(spark, sf001):
@@ -100,11 +100,11 @@ def test_a_repeated_batch_keeps_all_earlier_keys(spark):
     def rows(*pairs):
         return spark.createDataFrame(pairs, "k string, n int")
 
-    merge_into(store, rows(("a", 1), ("b", 1)), ["k"], path, 0)
+    write_updates(rows(("a", 1), ("b", 1)), path, 0)
     with pytest.raises(Exception, match="stopped"):
-        merge_into(store, rows(("b", 2)).withColumn("n", F.raise_error(F.lit("stopped")).cast("int")), ["k"], path, 1)
-    merge_into(store, rows(("b", 2), ("c", 1)), ["k"], path, 1)
-    assert sorted(map(tuple, newest_version(store, path)[1].collect())) == [("a", 1), ("b", 2), ("c", 1)]
+        write_updates(rows(("b", 2)).withColumn("n", F.raise_error(F.lit("stopped")).cast("int")), path, 1)
+    write_updates(rows(("b", 2), ("c", 1)), path, 1)
+    assert sorted(map(tuple, latest_updates(store, ["k"], path).collect())) == [("a", 1), ("b", 2), ("c", 1)]
 
 
 def test_keys_stay_when_earlier_values_arrive(spark):
