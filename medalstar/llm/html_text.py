@@ -47,9 +47,18 @@ IMPLIED_END = {
 IN_HEAD = {"title", "meta", "link", "base", "style", "script", "noscript", "template", "basefont", "bgsound", "noframes"}
 ENDS_PARAGRAPH = BLOCK - {"body", "html", "option", "tr", "caption", "legend"}
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S)
+# Quotes count only after an equals sign, as in browsers, and one that never closes counts for
+# nothing.  A comment or tag that the page ends in has no end of its own.
+_TOKEN = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)"
+    r"|<(?:[!?]|/(?=[^a-zA-Z]))[^>]*(?:>|\Z)",
+    re.S,
+)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# As many columns as browsers let one cell span.
+MOST_COLUMNS = 1000
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -109,6 +118,11 @@ def events(html: str) -> Iterator[tuple[str, str, str]]:
         yield "close", tag, ""
 
 
+def _number(text: str | None, default: int) -> int:
+    found = re.match(r"\s*([+-]?[0-9]{1,9})", text or "")
+    return int(found[1]) if found else default
+
+
 class Page:
     """Text under construction: finished lines, the line being written, and the space due before more."""
 
@@ -148,16 +162,31 @@ class Page:
         return "\n".join(line.rstrip() for line in self.lines).strip("\n")
 
 
-def lay_out(rows: list[list[str]]) -> str:
-    """Table cells in aligned columns; a cell of several lines keeps them."""
-    split = [[cell.split("\n") for cell in row] for row in rows if row]
-    columns = max(map(len, split), default=0)
-    widths = [max((len(line) for row in split if k < len(row) for line in row[k]), default=0) for k in range(columns)]
+def lay_out(rows: list[list[str | None]]) -> str:
+    """Table cells in aligned columns; a cell of several lines keeps them.
+
+    None continues the cell before it, which may then be as wide as all its columns.
+    """
+    split = [[cell if cell is None else cell.split("\n") for cell in row] for row in rows if row]
+    widths = [0] * max(map(len, split), default=0)
+    spans = []
+    for row in split:
+        starts = [k for k, cell in enumerate(row) if cell is not None]
+        for k, end in zip(starts, [*starts[1:], len(row)]):
+            spans.append((end - k, k, max(map(len, row[k]))))
+    # Cells of one column come first; wider ones add only what their columns lack.
+    for span, k, width in sorted(spans):
+        lacking = width - sum(widths[k : k + span]) - 3 * (span - 1)
+        widths[k + span - 1] += max(0, lacking)
     lines = []
     for row in split:
-        for k in range(max(map(len, row))):
-            cells = [cell[k] if k < len(cell) else "" for cell in row]
-            lines.append(" | ".join(cell.ljust(width) for cell, width in zip(cells, widths)).rstrip(" "))
+        starts = [k for k, cell in enumerate(row) if cell is not None]
+        for at in range(max(len(row[k]) for k in starts)):
+            cells = []
+            for k, end in zip(starts, [*starts[1:], len(row)]):
+                text = row[k][at] if at < len(row[k]) else ""
+                cells.append(text.ljust(sum(widths[k:end]) + 3 * (end - k - 1)))
+            lines.append(" | ".join(cells).rstrip(" "))
     return "\n".join(lines)
 
 
@@ -188,20 +217,20 @@ def render(html: str) -> str:
             elif what == "pre":
                 as_is += 1
             elif what in ("ul", "ol", "menu"):
-                lists.append(0 if what == "ol" else None)
+                lists.append(_number(pairs.get("start"), 1) - 1 if what == "ol" else None)
                 page.indent += 1
             elif what in ("dd", "blockquote"):
                 page.indent += 1
             elif what == "li":
                 if lists and lists[-1] is not None:
-                    lists[-1] += 1
-                page.mark = f"{lists[-1]}. " if lists and lists[-1] else "- "
+                    lists[-1] = _number(pairs.get("value"), lists[-1] + 1)
+                page.mark = f"{lists[-1]}. " if lists and lists[-1] is not None else "- "
             elif what == "table":
                 tables.append([])
             elif what == "tr" and tables:
                 tables[-1].append([])
             elif what in ("td", "th") and tables:
-                pages.append(page)
+                pages.append((page, min(max(_number(pairs.get("colspan"), 1), 1), MOST_COLUMNS)))
                 page = Page()
             continue
         hides = opened.pop()
@@ -209,9 +238,9 @@ def render(html: str) -> str:
             unseen -= hides
             continue
         if what in ("td", "th") and tables and pages:
-            cell, page = page.text(), pages.pop()
+            cell, (page, span) = page.text(), pages.pop()
             tables[-1] = tables[-1] or [[]]
-            tables[-1][-1].append(cell)
+            tables[-1][-1] += [cell, *[None] * (span - 1)]
             continue
         if what in BLOCK:
             page.end_line()

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medalstar.llm.batches import text_slices
+from medalstar.operators.star import small_side
 from medalstar.session import checkpoint_root
 
 Q = 8
 EDIT_SHARE = 0.1
+# Shorter items, in letters and digits, occur by chance and are not searched for.
+SHORTEST = 8
+# Shared q-grams held at a time.
+MOST_HITS = 1 << 21
 # Benchmark characters searched for in one pass over the documents, which bounds what is sent to tasks.
 BLOCK_CHARS = 4_000_000
 
+_FACTORS = {length: np.uint64(pow(0x9E3779B97F4A7C15, length, 1 << 64)) for length in (1, 2, 4, 8)}
 _words = re.compile(r"[^\W_]+").findall
 
 
@@ -34,8 +40,31 @@ def normalize(text: str) -> str:
 
 
 def edit_budget(length: int, share: float = EDIT_SHARE) -> int:
-    """The edits allowed for an item: a share of its length, as far as the lemma still demands a q-gram."""
-    return max(0, min(int(share * length), (length - Q) // Q))
+    """The edits allowed for an item of ``length`` characters."""
+    return int(share * length)
+
+
+def gram_size(length: int, share: float = EDIT_SHARE) -> int:
+    """The size of the q-grams an item is searched by: ``Q``, or less where its edits could touch all of that size."""
+    return max(1, min(Q, length // (edit_budget(length, share) + 1)))
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+
+
+def grams(chars: np.ndarray, size: int) -> np.ndarray:
+    """A number for the run of ``size`` characters at each place, put together from runs of 1, 2, 4, ... characters."""
+    run, length, found, done = chars, 1, chars[:0], 0
+    while True:
+        if size & length:
+            places = max(0, len(chars) - done - length + 1)
+            found = found[:places] * _FACTORS[length] + run[done : done + places] if done else run
+            done += length
+        if done == size:
+            return found
+        places = max(0, len(chars) - 2 * length + 1)
+        run, length = run[:places] * _FACTORS[length] + run[length : length + places], 2 * length
 
 
 def align(item: np.ndarray, text: np.ndarray, budget: int) -> tuple[int, int] | None:
@@ -60,20 +89,20 @@ def align(item: np.ndarray, text: np.ndarray, budget: int) -> tuple[int, int] |
 
 
 class QGramIndex:
-    """The q-grams of some items, for finding the items in texts."""
+    """The q-grams of some items, all searched by the same size, for finding the items in texts."""
 
-    def __init__(self, items: list[tuple[object, str]], share: float = EDIT_SHARE):
-        self.items = [(key, np.array([*map(ord, text)], np.int64)) for key, text in items if len(text) >= Q]
+    def __init__(self, items: list[tuple[object, str]], size: int, share: float = EDIT_SHARE):
+        self.gram, self.items = size, [(key, code_points(text)) for key, text in items]
         sizes = np.array([len(chars) for _, chars in self.items], np.int64)
         self.budgets = np.array([edit_budget(n, share) for n in sizes.tolist()], np.int64)
-        self.least = sizes - Q + 1 - Q * self.budgets
+        self.least = sizes - size + 1 - size * self.budgets
         self.band = 1 << max(6, int(self.budgets.max(initial=0)).bit_length())
-        grams = [self.grams("".join(map(chr, chars))) for _, chars in self.items]
-        codes = np.concatenate(grams) if grams else np.empty(0, np.uint64)
+        found = [grams(chars, size) for _, chars in self.items]
+        codes = np.concatenate(found)
         order = np.argsort(codes, kind="stable")
         self.codes = codes[order]
-        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order] if grams else self.item
+        self.item = np.repeat(np.arange(len(found)), [len(g) for g in found])[order]
+        self.place = np.concatenate([np.arange(len(g)) for g in found])[order]
         self.maybe = np.zeros(1 << 21, bool)
         self.maybe[self.slot(self.codes)] = True
 
@@ -81,36 +110,38 @@ class QGramIndex:
     def slot(codes: np.ndarray) -> np.ndarray:
         return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)
 
-    @staticmethod
-    def grams(text: str) -> np.ndarray:
-        """A number for the q-gram at each place; characters beyond Latin-1 count as one."""
-        data = text.encode("latin-1", "replace")
-        return np.ndarray((max(0, len(data) - Q + 1),), "<u8", data + bytes(Q), 0, (1,)).astype(np.uint64)
-
     def candidates(self, texts: list[str]) -> np.ndarray:
-        """Rows (text, item, first diagonal) of the bands that share enough q-grams."""
+        """Rows (text, item, first diagonal) of the bands that share enough q-grams.
+
+        Shared q-grams are counted ``MOST_HITS`` at a time, so texts that repeat an item's q-grams
+        over and over take time but no memory.
+        """
         sizes = np.array([len(text) + 1 for text in texts], np.int64)
         starts = np.cumsum(sizes) - sizes
-        codes = self.grams("\n".join(texts))
+        codes = grams(code_points("\n".join(texts)), self.gram)
         at = np.flatnonzero(self.maybe[self.slot(codes)])
         low, high = np.searchsorted(self.codes, codes[at]), np.searchsorted(self.codes, codes[at], side="right")
-        count = high - low
-        hit = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        at = np.repeat(at, count)
-        text, item = np.searchsorted(starts, at, side="right") - 1, self.item[hit]
-        diagonal = at - starts[text] - self.place[hit]
-        band = diagonal // self.band
-        both = diagonal % self.band <= self.budgets[item]  # stands in the end of the band before, too
-        text, item, band = (np.r_[x, x[both] - d] for x, d in ((text, 0), (item, 0), (band, 1)))
         span = (int(sizes.max()) // self.band) + 4096
-        keys, shared = np.unique((text * len(self.items) + item) * span + band + 2048, return_counts=True)
+        upto = np.cumsum(high - low)
+        cuts = np.searchsorted(upto, np.arange(MOST_HITS, upto[-1] if len(upto) else 0, MOST_HITS), side="right")
+        keys, shared = np.empty(0, np.int64), np.empty(0, np.int64)
+        for part in np.split(np.arange(len(at)), np.unique(cuts)):
+            first, count = low[part], (high - low)[part]
+            hit = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            place = np.repeat(at[part], count)
+            text, item = np.searchsorted(starts, place, side="right") - 1, self.item[hit]
+            diagonal = place - starts[text] - self.place[hit]
+            band = diagonal // self.band
+            both = diagonal % self.band <= self.budgets[item]  # stands in the end of the band before, too
+            text, item, band = (np.r_[x, x[both] - d] for x, d in ((text, 0), (item, 0), (band, 1)))
+            new, counts = np.unique((text * len(self.items) + item) * span + band + 2048, return_counts=True)
+            keys, where = np.unique(np.r_[keys, new], return_inverse=True)
+            shared = np.bincount(where, np.r_[shared, counts], len(keys)).astype(np.int64)
         keys = keys[shared >= self.least[keys // span % len(self.items)]]
         return np.stack([keys // span // len(self.items), keys // span % len(self.items), (keys % span - 2048) * self.band], axis=1)
 
     def search(self, texts: list[str]) -> Iterator[tuple[int, object, int, str]]:
         """Yield (text number, item key, edits, passage) for every item found in a text."""
-        if not self.items or not texts:
-            return
         found = set()
         for text, item, diagonal in self.candidates(texts).tolist():
             if (text, item) in found:
@@ -118,12 +149,22 @@ class QGramIndex:
             (key, chars), budget = self.items[item], int(self.budgets[item])
             start = max(0, diagonal - budget)
             region = texts[text][start : diagonal + self.band + 2 * budget + len(chars) + 1]
-            match = align(chars, np.array([*map(ord, region)], np.int64), budget)
+            match = align(chars, code_points(region), budget)
             if match:
                 found.add((text, item))
                 yield text, key, match[0], region[max(0, match[1] - len(chars)) : match[1]]
 
 
+@lru_cache(maxsize=2)
+def indexes(items: tuple[tuple[object, str], ...], share: float) -> list[QGramIndex]:
+    """An index for each q-gram size that the items need; a worker keeps those of the last blocks for its next task."""
+    by_size: dict[int, list[tuple[object, str]]] = {}
+    for key, text in items:
+        if len(text) >= SHORTEST:
+            by_size.setdefault(gram_size(len(text), share), []).append((key, text))
+    return [QGramIndex(found, size, share) for size, found in by_size.items()]
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = EDIT_SHARE) -> DataFrame:
     """``(doc_id, item_id, edits, passage)`` for every item of ``benchmark (item_id, text)`` in a document.
 
@@ -135,11 +176,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = EDIT_S
     schema = f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, edits int, passage string"
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
 
-    def leaks_of(items: list[tuple[object, str]]) -> DataFrame:
+    def leaks_of(items: tuple[tuple[object, str], ...]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = QGramIndex(items, share)
             for part in text_slices(batches, "text", max_bytes=1 << 20):
-                rows = list(index.search([normalize((t.as_py() or b"").decode("utf-8", "replace")) for t in part["text"]]))
+                normal = [normalize((t.as_py() or b"").decode("utf-8", "replace")) for t in part["text"]]
+                rows = [row for index in indexes(items, share) for row in index.search(normal)]
                 if rows:
                     text, item, edits, passage = zip(*rows)
                     columns = [part["doc_id"].take(pa.array(text)), pa.array(item), pa.array(edits, pa.int32()), pa.array(passage)]
@@ -151,14 +192,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = EDIT_S
     found, block, chars = [], [], 0
     for item_id, text in benchmark.where("text IS NOT NULL").select("item_id", "text").toLocalIterator():
         if chars > BLOCK_CHARS:
-            found.append(leaks_of(block).checkpoint())
+            found.append(leaks_of(tuple(block)).checkpoint())
             block, chars = [], 0
         block.append((item_id, normalize(text)))
         chars += len(text)
-    return reduce(DataFrame.unionAll, [*found, leaks_of(block)])
+    return reduce(DataFrame.unionAll, [*found, leaks_of(tuple(block))])
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, share: float = EDIT_SHARE) -> DataFrame:
     """The rows of ``docs`` without a benchmark passage, with all their columns."""
-    leaking = benchmark_leaks(docs, benchmark, share).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["_id"]), "left_anti")
+    leaking = benchmark_leaks(docs, benchmark, share).select(F.col("doc_id").alias("_id")).distinct().checkpoint()
+    return docs.join(small_side(leaking), docs["doc_id"].eqNullSafe(leaking["_id"]), "left_anti")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medalstar.operators.star import small_side
 from medalstar.session import checkpoint_root
 
 # (verdict, host, path): holds for the host and its subdomains where the path starts so.
@@ -108,4 +109,4 @@ def judge_pages(pages: DataFrame, rules: list[Rule], threshold: float = THRESHOL
     scores = spread(seeds, host_edges(parts.where("host <> ''")).checkpoint())
     bad = (F.col("distrust") >= threshold) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("ruled", F.when(bad, "block").otherwise("allow"))
-    return named.join(scores, "host", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
+    return named.join(small_side(scores.checkpoint()), "host", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
