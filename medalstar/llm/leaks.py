@@ -31,7 +31,6 @@ MOST_HITS = 1 << 21
 # Benchmark characters searched for in one pass over the documents, which bounds what is sent to tasks.
 BLOCK_CHARS = 4_000_000
 
-_FACTORS = {length: np.uint64(pow(0x9E3779B97F4A7C15, length, 1 << 64)) for length in (1, 2, 4, 8)}
 _words = re.compile(r"[^\W_]+").findall
 
 
@@ -53,18 +52,19 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
 
 
-def grams(chars: np.ndarray, size: int) -> np.ndarray:
-    """A number for the run of ``size`` characters at each place, put together from runs of 1, 2, 4, ... characters."""
-    run, length, found, done = chars, 1, chars[:0], 0
-    while True:
-        if size & length:
-            places = max(0, len(chars) - done - length + 1)
-            found = found[:places] * _FACTORS[length] + run[done : done + places] if done else run
-            done += length
-        if done == size:
-            return found
-        places = max(0, len(chars) - 2 * length + 1)
-        run, length = run[:places] * _FACTORS[length] + run[length : length + places], 2 * length
+def grams(text: str, size: int) -> np.ndarray:
+    """A number for the run of ``size`` characters, up to eight, at each place.
+
+    Each character counts as one byte: itself in Latin-1, a hash of it beyond.  Two signs of
+    other scripts may share a byte, but runs of them hardly do, and an alignment has the last word.
+    """
+    try:
+        data = text.encode("latin-1")
+    except UnicodeEncodeError:
+        chars = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+        data = np.where(chars < 256, chars, (chars * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8).tobytes()
+    runs = np.ndarray((max(0, len(data) - size + 1),), "<u8", data + bytes(8), 0, (1,)).astype(np.uint64)
+    return runs if size == 8 else runs & np.uint64((1 << 8 * size) - 1)
 
 
 def align(item: np.ndarray, text: np.ndarray, budget: int) -> tuple[int, int] | None:
@@ -97,7 +97,7 @@ class QGramIndex:
         self.budgets = np.array([edit_budget(n, share) for n in sizes.tolist()], np.int64)
         self.least = sizes - size + 1 - size * self.budgets
         self.band = 1 << max(6, int(self.budgets.max(initial=0)).bit_length())
-        found = [grams(chars, size) for _, chars in self.items]
+        found = [grams(text, size) for _, text in items]
         codes = np.concatenate(found)
         order = np.argsort(codes, kind="stable")
         self.codes = codes[order]
@@ -118,7 +118,7 @@ class QGramIndex:
         """
         sizes = np.array([len(text) + 1 for text in texts], np.int64)
         starts = np.cumsum(sizes) - sizes
-        codes = grams(code_points("\n".join(texts)), self.gram)
+        codes = grams("\n".join(texts), self.gram)
         at = np.flatnonzero(self.maybe[self.slot(codes)])
         low, high = np.searchsorted(self.codes, codes[at]), np.searchsorted(self.codes, codes[at], side="right")
         span = (int(sizes.max()) // self.band) + 4096
