@@ -7,6 +7,7 @@ goes on there, and reports the bytes in between as a gap.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -23,6 +24,9 @@ from medalstar.session import checkpoint_root
 MIN_SHARED_BYTES = 100
 # Keeps archives small enough to be read by one task each.
 RECORDS_PER_FILE = 4000
+FILE_BYTES = 1 << 30
+# Compressed bytes read at a time, and near damage.
+CHUNK, STEP = 1 << 16, 1 << 8
 
 _END = "\r\n\r\n"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -36,8 +40,9 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z")
 
     Every row becomes a record with the html in UTF-8 as its payload, empty for null.  Of
     records with equal payloads of at least ``MIN_SHARED_BYTES``, the one with the smallest
-    ``page_id`` holds the payload; the others are revisit records that refer to it.
-    ``date`` is the time of capture.
+    ``page_id`` holds the payload (each of its copies, if that row is repeated); the others are
+    revisit records that refer to it.
+    ``date`` is the time of capture.  Archives stay near ``FILE_BYTES``; a larger page has one to itself.
     """
     checkpoint_root(pages.sparkSession)
     sized = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
@@ -65,8 +70,23 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z")
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length(block)),
     )
-    records = joined.select(F.concat(head, F.lit(_END), block).alias("value"))
-    records.write.option("lineSep", _END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    records = joined.select(F.concat(head, F.lit(_END), block).alias("value"), "size")
+    usual = F.col("size") <= FILE_BYTES // RECORDS_PER_FILE
+    largest = sized.agg(F.max("size")).first()[0] or 0
+    writer = records.where(usual).select("value").write.option("lineSep", _END)
+    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    if largest > FILE_BYTES // RECORDS_PER_FILE:
+        writer = records.where(~usual).select("value").write.mode("append").option("lineSep", _END)
+        writer.option("maxRecordsPerFile", max(1, FILE_BYTES // largest)).text(path)
+
+
+def _differs(payload: bytes, told: str) -> bool:
+    """Whether a payload's digest is another than ``algorithm:value`` tells, in hex or base 32; unknown algorithms prove nothing."""
+    algorithm, _, value = told.partition(":")
+    if algorithm.lower() not in ("md5", "sha1", "sha256", "sha512"):
+        return False
+    made = hashlib.new(algorithm.lower(), payload)
+    return value.lower() != made.hexdigest() and value.upper().rstrip("=") != base64.b32encode(made.digest()).decode().rstrip("=")
 
 
 def _record(data: bytes, at: int) -> tuple[int, dict] | str:
@@ -92,7 +112,7 @@ def _record(data: bytes, at: int) -> tuple[int, dict] | str:
         payload = block
     kind, digest = fields.get("warc-type"), fields.get("warc-payload-digest", "")
     stored = kind != "revisit"
-    if stored and digest.startswith("sha256:") and hashlib.sha256(payload).hexdigest() != digest[7:]:
+    if stored and _differs(payload, digest):
         return "wrong digest"
     return end + 4, {
         "record_type": kind,
@@ -105,36 +125,45 @@ def _record(data: bytes, at: int) -> tuple[int, dict] | str:
     }
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int] | str:
-    """The contents and the end of the gzip member that begins at ``at``, or what is wrong with it."""
-    member, parts = zlib.decompressobj(31), []
-    try:
-        while not member.eof:
-            if at >= len(data):
-                return "member without end"
-            parts.append(member.decompress(data[at : at + 65536]))
-            at = min(at + 65536, len(data))
-    except zlib.error:
-        return "damaged member"
-    return b"".join(parts), at - len(member.unused_data)
+def _member(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """The contents and the end of the gzip member that begins at ``at``, and what is wrong with it.
+
+    Of a damaged member, the contents up to the damage, and its place to within ``STEP`` bytes.
+    """
+    member, parts, step = zlib.decompressobj(31), [], CHUNK
+    while not member.eof:
+        if at >= len(data):
+            return b"".join(parts), at, "member without end"
+        before = member.copy()
+        try:
+            parts.append(member.decompress(data[at : at + step]))
+            at = min(at + step, len(data))
+        except zlib.error:
+            if step == STEP:
+                return b"".join(parts), at, "damaged member"
+            # Go on from before this piece in smaller ones.
+            member, step = before, STEP
+    return b"".join(parts), at - len(member.unused_data), None
 
 
 def read_records(data: bytes) -> Iterator[dict]:
     """Every record of an archive's bytes, plain or compressed, with a row for each gap.
 
-    ``start`` and ``length`` are bytes of the archive; ``problem`` is null for records.
+    ``start`` and ``length`` are bytes of the archive; ``problem`` is null for records.  A
+    damaged member gives the records before its damage, and then a gap.
     """
     at, gap, problem = 0, None, ""
     while at < len(data):
-        found = []
+        found, trouble = [], None
         if data.startswith(b"\x1f\x8b\x08", at):
-            member = _member(data, at)
-            if isinstance(member, str):
-                trouble = member
+            inner, end, trouble = _member(data, at)
+            rows = list(read_records(inner))
+            if trouble:
+                rows = [row for row in rows if not row["problem"]]
+            if any(not row["problem"] for row in rows):
+                found = [row | {"start": at, "length": end - at} for row in rows]
             else:
-                inner, end = member
-                found, trouble = list(read_records(inner)), "no record in member"
-            found = [row | {"start": at, "length": end - at} for row in found] if any(not r["problem"] for r in found) else []
+                trouble = trouble or "no record in member"
         else:
             result = _record(data, at)
             if isinstance(result, str):
@@ -148,10 +177,11 @@ def read_records(data: bytes) -> Iterator[dict]:
                 gap = None
             yield from found
             at = end
-            continue
+            if not trouble:
+                continue
         if gap is None:
             gap, problem = at, trouble
-        later = _NEXT.search(data, at + 1)
+        later = _NEXT.search(data, at if found else at + 1)
         at = later.start() if later else len(data)
     if gap is not None:
         yield {"start": gap, "length": len(data) - gap, "problem": problem}

@@ -3,6 +3,7 @@
 All texts, pages and labels here are made up for the tests.
 """
 
+import base64
 import gzip
 import hashlib
 import itertools
@@ -272,12 +273,55 @@ def test_archives_round_trip(spark):
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_records_after_damage_are_recovered(pack):
     records = [pack(b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <%d>\r\nContent-Length: 40\r\n\r\n%s\r\n\r\n" % (i, b"%d" % i * 40)) for i in range(5)]
-    cut = [*records[:1], records[1][: len(records[1]) // 2], *records[2:4], records[4][:-9]]
+    cut = [*records[:1], records[1][: len(records[1]) // 2], *records[2:4], records[4][: len(records[4]) // 2]]
     rows = list(warc.read_records(b"".join(cut)))
     assert [r.get("record_id") for r in rows] == ["<0>", None, "<2>", "<3>", None]
     assert [(r["start"], r["length"]) for r in rows] == list(zip(itertools.accumulate([0, *map(len, cut[:-1])]), map(len, cut)))
 
 
+def test_a_member_that_lacks_only_its_end_gives_its_record():
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <1>\r\nContent-Length: 4\r\n\r\ntext\r\n\r\n"
+    rows = list(warc.read_records(gzip.compress(record)[:-5]))
+    assert [(r.get("payload"), r["problem"]) for r in rows] == [(b"text", None), (None, "member without end")]
+
+
+def archive(payloads, told):
+    """An archive made up for the test, each payload with a digest told for it."""
+    head = "WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <%d>\r\nWARC-Payload-Digest: %s\r\nContent-Length: %d\r\n\r\n"
+    return [(head % (i, told(p), len(p))).encode() + p + b"\r\n\r\n" for i, p in enumerate(payloads)]
+
+
+@pytest.mark.parametrize("told", [
+    lambda p: f"sha1:{hashlib.sha1(p).hexdigest()}",
+    lambda p: f"sha1:{base64.b32encode(hashlib.sha1(p).digest()).decode()}",
+    lambda p: f"sha256:{hashlib.sha256(p).hexdigest()}",
+])
+def test_payloads_are_held_against_their_digests(told):
+    data = b"".join(archive([b"first", b"second", b"third"], told)).replace(b"second", b"secund")
+    assert [(r.get("record_id"), r["problem"]) for r in warc.read_records(data)] == [("<0>", None), (None, "wrong digest"), ("<2>", None)]
+
+
+def test_records_before_damage_in_one_member_are_kept():
+    pick = random.Random(2)
+    payloads = [bytes(pick.randrange(256) for _ in range(500)) for _ in range(300)]
+    data = bytearray(gzip.compress(b"".join(archive(payloads, lambda p: f"sha1:{hashlib.sha1(p).hexdigest()}"))))
+    half = len(data) // 2
+    data[half : half + 40] = b"\xff" * 40
+    rows = list(warc.read_records(bytes(data) + gzip.compress(archive([b"later"], lambda p: "none")[0])))
+    assert [r["payload"] for r in rows if not r["problem"]][:-1] == payloads[: len(rows) - 2] and len(rows) > 120
+    assert rows[-2]["problem"] == "damaged member" and rows[-1]["payload"] == b"later"
+
+
+def test_large_pages_have_archives_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 40_000)
+    path = os.path.join(tempfile.mkdtemp(), "archives")
+    rows = [(i, "http://a/", f"{i}" * (30_000 if i % 5 == 0 else 5)) for i in range(1, 21)]
+    warc.write_warc(spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(1), path)
+    found = warc.read_warc(spark, path).collect()
+    assert sorted(r["payload"].decode() for r in found) == sorted(html for _, _, html in rows)
+    assert len({r["path"] for r in found}) == 5
+
+
 def test_empty_tables(spark, docs):
     none, path = docs.where("false"), tokenizer_path("word_bpe_49k.json")
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
