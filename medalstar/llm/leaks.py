@@ -28,6 +28,8 @@ EDIT_SHARE = 0.1
 SHORTEST = 8
 # Shared q-grams held at a time.
 MOST_HITS = 1 << 21
+# Neighbouring bands aligned at once.
+MOST_BANDS = 64
 # Benchmark characters searched for in one pass over the documents, which bounds what is sent to tasks.
 BLOCK_CHARS = 4_000_000
 
@@ -143,12 +145,20 @@ class QGramIndex:
     def search(self, texts: list[str]) -> Iterator[tuple[int, object, int, str]]:
         """Yield (text number, item key, edits, passage) for every item found in a text."""
         found = set()
-        for text, item, diagonal in self.candidates(texts).tolist():
+        rows = self.candidates(texts)
+        if not len(rows):
+            return
+        text, item, diagonal = rows.T
+        # Bands next to each other are one region, up to a size.
+        apart = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(diagonal) != self.band)
+        first = np.flatnonzero(np.r_[True, apart])
+        first = np.concatenate([np.arange(a, b, MOST_BANDS) for a, b in zip(first, np.r_[first[1:], len(rows)])])
+        last = np.r_[first[1:], len(rows)] - 1
+        for text, item, low, high in zip(text[first].tolist(), item[first].tolist(), diagonal[first].tolist(), diagonal[last].tolist()):
             if (text, item) in found:
                 continue
             (key, chars), budget = self.items[item], int(self.budgets[item])
-            start = max(0, diagonal - budget)
-            region = texts[text][start : diagonal + self.band + 2 * budget + len(chars) + 1]
+            region = texts[text][max(0, low - budget) : high + self.band + 2 * budget + len(chars) + 1]
             match = align(chars, code_points(region), budget)
             if match:
                 found.add((text, item))
