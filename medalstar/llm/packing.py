@@ -106,7 +106,7 @@ def word_encoder(definition: str) -> Callable[[bytes], bytes]:
     def joined(ids: list[int]) -> bytes:
         return array("I", ids).tobytes()
 
-    part_ids = Remembered(lambda part: joined([token.id for token in model.tokenize(part)]), most=1_000_000)
+    part_ids = Remembered(lambda part: joined([token.id for token in model.tokenize(part)]), most=500_000)
 
     def encode(word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
@@ -115,7 +115,7 @@ def word_encoder(definition: str) -> Callable[[bytes], bytes]:
             return joined(tokenizer.encode(text, add_special_tokens=False).ids)
         return b"".join([part_ids[part] for part in split(text)])
 
-    return Remembered(encode, most=600_000).__getitem__
+    return Remembered(encode, most=300_000).__getitem__
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, windows: tuple[int, ...] = WINDOWS, end_id: int = END_ID) -> DataFrame:
