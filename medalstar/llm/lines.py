@@ -4,6 +4,9 @@ How many sites a line stands on is estimated by a HyperLogLog sketch per line, w
 merges on the way, so a line found everywhere costs no more than any other.  Only lines
 whose estimate lies near the limit are counted exactly.
 
+An article that many sites copy is no notice, though its lines stand on many sites too.  So
+near copies of one text count as one text, on one site.
+
 Everything is built-in column functions: texts are never handed to Python.
 """
 
@@ -16,7 +19,10 @@ from medalstar.operators.star import small_side
 from medalstar.session import checkpoint_root
 
 MIN_SITES = 10
-MAX_SHARE = 0.5
+# Texts with this share of their characters in lines of one other text are copies of it.
+COPY_SHARE = 0.8
+# Where many sites have such copies, so are texts with this share, which were edited more.
+EDITED_SHARE = 0.5
 SKETCH_LOG_SIZE = 12
 # Six standard errors of a sketch of 2 ** SKETCH_LOG_SIZE registers.
 MARGIN = 6 * 1.04 / 2 ** (SKETCH_LOG_SIZE / 2)
@@ -28,7 +34,7 @@ def _line_hash(line: Column) -> Column:
 
 def _hashed_lines(docs: DataFrame, *columns: str) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
-    sized = F.transform(lines, lambda line, at: F.struct(_line_hash(line).alias("line"), F.length(line).alias("size"), at.alias("at")))
+    sized = F.transform(lines, lambda line, at: F.struct(_line_hash(line).alias("line"), (F.length(line) + 1).alias("size"), at.alias("at")))
     return docs.select(*columns, F.explode(sized).alias("_")).select(*columns, "_.*")
 
 
@@ -51,40 +57,61 @@ def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SIT
     return _on_many_sites(lines.select("line", F.col(site).cast("string").alias("site")), min_sites)
 
 
-def remove_shared_lines(
-    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, max_share: float = MAX_SHARE
-) -> DataFrame:
+def _texts_by_line(found: DataFrame, min_sites: int) -> DataFrame:
+    """``(line, site)``, one row for each different text that a line of ``found`` stands in.
+
+    For each line the text that has most of its characters in lines of ``found`` is its model:
+    of an article, the copy with the fewest edits.  A text that has enough lines of one model
+    is a copy of it.
+    """
+    lines = found.groupBy("version", "chars", "at", "line", "size").agg(F.min("site").alias("site"))
+    texts = lines.groupBy("version", "chars").agg(
+        F.min("site").alias("site"), F.sum("size").alias("found"), F.collect_list(F.struct("line", "size")).alias("lines")
+    ).checkpoint()
+    placed = texts.select("version", "chars", "site", (F.col("found") / F.col("chars")).alias("share"), F.explode("lines").alias("_"))
+    placed = placed.select("version", "chars", "site", "share", "_.*")
+    models = placed.groupBy("line").agg(F.min(F.struct(-F.col("share"), "version")).alias("first")).select("line", F.col("first.version").alias("model"))
+    common = placed.join(small_side(models.checkpoint()), "line").groupBy("version", "chars", "site", "model").agg(
+        F.sum("size").alias("size"), F.collect_set("line").alias("lines")
+    )
+    nearest = common.groupBy("version", "chars", "site").agg(
+        F.max(F.struct("size", "model")).alias("most"), F.flatten(F.collect_list("lines")).alias("lines")
+    ).select("version", "site", "lines", "most.model", (F.col("most.size") / F.col("chars")).alias("share")).checkpoint()
+    copied = _on_many_sites(nearest.where(F.col("share") >= COPY_SHARE).select(F.col("model").alias("line"), "site"), min_sites)
+    copied = small_side(copied.select(F.col("line").alias("model"), F.lit(EDITED_SHARE).alias("enough")).checkpoint())
+    is_copy = F.col("share") >= F.coalesce("enough", F.lit(COPY_SHARE))
+    grouped = nearest.join(copied, "model", "left").withColumn("text", F.when(is_copy, F.col("model")).otherwise(F.col("version")))
+    return grouped.select("text", "site", F.explode("lines").alias("line")).groupBy("line", "text").agg(F.min("site").alias("site")).select("line", "site")
+
+
+def _free_name(name: str, taken: list[str]) -> str:
+    while name in {c.lower() for c in taken}:
+        name += "_"
+    return name
+
+
+def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with shared lines cut out of ``text``, and ``removed_lines``, how many went.
 
-    Where shared lines make up at most ``max_share`` of a text's characters, all of them go.
-    Other texts are short pages with long notices, or copies of a whole document, edited ones
-    too.  To tell these apart, they lose the lines that at least ``min_sites`` sites have in
-    texts of the first kind, whatever their share.  A text that would have no line left stays
-    as it is, for document-level de-duplication to judge.  Texts without shared lines, null ones included,
-    are unchanged, and no row is dropped.  Rows with one ``doc_id`` are told apart by their
-    texts, and repeated rows count once.
+    A line is shared if at least ``min_sites`` sites have it in different texts, where near
+    copies of one text count as one (see ``COPY_SHARE``).  It is cut from every text,
+    whatever share of the text it makes up.  A text of shared lines alone becomes empty, and
+    no row is dropped.  Texts without shared lines, null ones included, are unchanged.  Rows
+    with one ``doc_id`` are told apart by their texts, and repeated rows count once.  A column
+    ``removed_lines`` of ``docs`` is replaced; all others stay as they are.
     """
     checkpoint_root(docs.sparkSession)
-    shared = shared_lines(docs, site, min_sites).checkpoint()
-    keyed = docs.select(
-        F.struct("doc_id", F.xxhash64("text").alias("version")).alias("_key"), F.col(site).cast("string").alias("site"), F.length("text").alias("chars"), "text"
-    )
-    found = _hashed_lines(keyed, "_key", "site", "chars").join(small_side(shared), "line", "left_semi")
-    texts = found.groupBy("_key").agg(
-        F.max("chars").alias("chars"), F.collect_set("site").alias("sites"), F.collect_set(F.struct("at", "line", "size")).alias("lines")
-    ).checkpoint()
-    size = F.aggregate("lines", F.lit(0).cast("long"), lambda sum_, x: sum_ + x["size"])
-    texts = texts.select("_key", "sites", F.array_distinct("lines.line").alias("_lines"), (size <= max_share * F.col("chars")).alias("own"))
-    own = texts.where("own")
-    spread = own.select("sites", F.explode("_lines").alias("line")).select("line", F.explode("sites").alias("site"))
-    notices = _on_many_sites(spread, min_sites).checkpoint()
-    others = texts.where("NOT own").select("_key", F.explode("_lines").alias("line")).join(small_side(notices), "line", "left_semi")
-    cuts = own.select("_key", "_lines").unionAll(others.groupBy("_key").agg(F.collect_set("line").alias("_lines")))
-    cuts = cuts.select(F.col("_key.doc_id").alias("_id"), F.col("_key.version").alias("_version"), "_lines")
+    likely = shared_lines(docs, site, min_sites).checkpoint()
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("version"), F.col(site).cast("string").alias("site"), (F.length("text") + 1).alias("chars"), "text")
+    found = _hashed_lines(keyed, "doc_id", "version", "site", "chars").join(small_side(likely), "line", "left_semi").checkpoint()
+    shared = _on_many_sites(_texts_by_line(found.where("site IS NOT NULL"), min_sites), min_sites).checkpoint()
+    cuts = found.join(small_side(shared), "line", "left_semi").groupBy("doc_id", "version").agg(F.collect_set("line").alias("cut"))
+    cut, rest = _free_name("_cut", docs.columns), _free_name("_rest", docs.columns)
+    cuts = cuts.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("cut").alias(cut))
     same = docs["doc_id"].eqNullSafe(cuts["_id"]) & (F.xxhash64(docs["text"]) == cuts["_version"])
-    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_lines", _line_hash(line)))
-    joined = docs.join(cuts, same, "left").withColumn("_rest", rest)
-    joined = joined.withColumn("_rest", F.when(F.exists("_rest", lambda line: line.rlike("[^ \\t-\\r]")), F.col("_rest")))
-    gone = F.when(F.col("_rest").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size("_rest"))
-    result = joined.withColumns({"removed_lines": gone, "text": F.coalesce(F.array_join("_rest", "\n"), "text")})
+    left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(cut, _line_hash(line)))
+    joined = docs.join(cuts, same, "left").withColumn(rest, F.when(F.col(cut).isNotNull(), left))
+    gone = F.coalesce(F.size(F.split("text", "\n")) - F.when(F.col(rest).isNotNull(), F.size(rest)), F.lit(0))
+    text = F.when(F.exists(rest, lambda line: line.rlike("[^ \\t-\\r]")), F.array_join(rest, "\n")).when(F.col(rest).isNotNull(), "").otherwise(F.col("text"))
+    result = joined.withColumns({"removed_lines": gone, "text": text})
     return result.select(*[c for c in docs.columns if c != "removed_lines"], "removed_lines")

@@ -147,24 +147,43 @@ def test_binomial_bound(spark):
 
 def test_lines_on_many_sites_go(spark):
     notice = "All rights kept."
-    rows = [(i, f"{prose(i, 30)}\n {notice}\n{prose(100 + i, 30)}", f"s{i}", 1) for i in range(12)]
-    rows += [(50, notice, "s1", 1), (51, None, "s2", 1), (52, prose(52, 9) + "\nrare", None, 1), (53, "rare", "s3", 1)]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, removed_lines int")
-    got = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in lines.remove_shared_lines(docs).collect()}
-    for i, text, _, _ in rows:
-        assert got[i] == ((text.replace(f"\n {notice}", ""), 1) if i < 12 else (text, 0))
+    rows = [(i, f"{prose(i, 30)}\n {notice}\n{prose(100 + i, 30)}", f"s{i}", 1, "x") for i in range(12)]
+    rows += [(50, notice, "s1", 1, "x"), (51, None, "s2", 1, "x"), (52, prose(52, 9) + "\nrare", None, 1, "x"), (53, "rare", "s3", 1, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, removed_lines int, _rest string")
+    got = {r["doc_id"]: (r["text"], r["removed_lines"], r["_rest"]) for r in lines.remove_shared_lines(docs).collect()}
+    for i, text, _, _, other in rows:
+        want = (text.replace(f"\n {notice}", ""), 1) if i < 12 else ("", 1) if i == 50 else (text, 0)
+        assert got[i] == (*want, other)
     assert lines.shared_lines(docs, min_sites=13).count() == 0
 
 
-def test_short_pages_lose_shared_lines_and_copies_keep_theirs(spark):
+def test_menus_go_from_short_pages_and_copied_articles_stay(spark):
     menu = "Home\nAll our offers at a glance\nTerms of use"
+    pages = [(i, f"{menu}\n{prose(i, 5)}", f"s{i}") for i in range(50)]
+    pages += [(60, f"{menu}\n{prose(60, 90)}", "s1"), *[(61, f"{menu}\n{prose(61, 12)}", "s2")] * 9]
     article = [f"{k} {prose(k, 30)}".replace("\n", " ") for k in range(12)]
-    rows = [(i, f"{menu}\n{prose(i, 90)}", f"s{i}") for i in range(12)]
-    rows += [(20, f"{menu}\nOwn.", "s1"), *[(21, f"{menu}\n{prose(21, 12)}", "s2")] * 9]
-    copies = [(30 + i, "\n".join([*article[:i], f"edited {i}", *article[i + 1 :]]), f"s{i}") for i in range(12)]
-    docs = spark.createDataFrame(rows + copies, "doc_id bigint, text string, source string")
+    copies = [(100 + i, "\n".join([*article[:i], f"edited {i}", *article[i + 1 :]]), f"s{i}") for i in range(12)]
+    copies += [(200 + i, "\n".join(f"edited {i} {k}" if (i + k) % 3 == 0 else line for k, line in enumerate(article)), f"s{i}") for i in range(12)]
+    docs = spark.createDataFrame(pages + copies, "doc_id bigint, text string, source string")
     got = sorted((r["doc_id"], r["text"], r["removed_lines"]) for r in lines.remove_shared_lines(docs).collect())
-    assert got == [(i, text.removeprefix(f"{menu}\n"), 3) for i, text, _ in rows] + [(i, text, 0) for i, text, _ in copies]
+    assert got == [(i, text.removeprefix(f"{menu}\n"), 3) for i, text, _ in pages] + [(i, text, 0) for i, text, _ in copies]
+
+
+def test_shared_lines_match_a_plain_count(spark):
+    pick = random.Random(4)
+    notices = [f"notice {k}" for k in range(12)]
+    rows = []
+    for i in range(300):
+        own = [prose(1000 + 9 * i + k, 12).replace("\n", " ") for k in range(3)]
+        found = [n for k, n in enumerate(notices) if pick.random() < 0.01 * (k + 1)]
+        text = own + found
+        pick.shuffle(text)
+        rows.append((i, "\n".join(text), f"s{pick.randrange(25)}"))
+    sites = {n: len({s for _, text, s in rows if n in text.split("\n")}) for n in notices}
+    gone = {n for n in notices if sites[n] >= 10}
+    assert 0 < len(gone) < len(notices)
+    got = {r["doc_id"]: r["text"] for r in lines.remove_shared_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert got == {i: "\n".join(line for line in text.split("\n") if line not in gone) for i, text, _ in rows}
 
 
 @pytest.mark.parametrize("block_chars", [leaks.BLOCK_CHARS, 1500])
