@@ -19,10 +19,10 @@ from medalstar.operators.star import small_side
 from medalstar.session import checkpoint_root
 
 MIN_SITES = 10
-# Texts with this share of their characters in lines of one other text are copies of it.
-COPY_SHARE = 0.8
-# Where many sites have such copies, so are texts with this share, which were edited more.
-EDITED_SHARE = 0.5
+# Texts are near copies if they have this share of their word pairs in common, as estimated
+# from so many of the pairs.
+COPY_SHARE = 0.6
+PAIRS = 128
 SKETCH_LOG_SIZE = 12
 # Six standard errors of a sketch of 2 ** SKETCH_LOG_SIZE registers.
 MARGIN = 6 * 1.04 / 2 ** (SKETCH_LOG_SIZE / 2)
@@ -34,7 +34,7 @@ def _line_hash(line: Column) -> Column:
 
 def _hashed_lines(docs: DataFrame, *columns: str) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
-    sized = F.transform(lines, lambda line, at: F.struct(_line_hash(line).alias("line"), (F.length(line) + 1).alias("size"), at.alias("at")))
+    sized = F.transform(lines, lambda line, at: F.struct(_line_hash(line).alias("line"), F.length(line).alias("size"), at.alias("at")))
     return docs.select(*columns, F.explode(sized).alias("_")).select(*columns, "_.*")
 
 
@@ -57,31 +57,32 @@ def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SIT
     return _on_many_sites(lines.select("line", F.col(site).cast("string").alias("site")), min_sites)
 
 
-def _texts_by_line(found: DataFrame, min_sites: int) -> DataFrame:
+def _word_pairs(words: str) -> Column:
+    """The smallest hashes of the pairs of neighbours in an array of words."""
+    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda word, following: F.hash(word, following))
+    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, PAIRS)
+
+
+def _common_share(a: str, b: str) -> Column:
+    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, PAIRS)
+    return F.size(F.array_intersect(F.array_intersect(a, b), smallest)) / F.size(smallest)
+
+
+def _sites_of_different_texts(found: DataFrame) -> DataFrame:
     """``(line, site)``, one row for each different text that a line of ``found`` stands in.
 
-    For each line the text that has most of its characters in lines of ``found`` is its model:
-    of an article, the copy with the fewest edits.  A text that has enough lines of one model
-    is a copy of it.
+    Each line has a model, the text with the most characters in lines of ``found``: of a
+    copied article, a copy with few edits.  Near copies of the model count as one text.
     """
-    lines = found.groupBy("version", "chars", "at", "line", "size").agg(F.min("site").alias("site"))
-    texts = lines.groupBy("version", "chars").agg(
-        F.min("site").alias("site"), F.sum("size").alias("found"), F.collect_list(F.struct("line", "size")).alias("lines")
+    texts = found.groupBy("version").agg(
+        F.min("site").alias("site"), F.first("pairs").alias("pairs"), F.collect_set(F.struct("at", "line", "size")).alias("lines")
     ).checkpoint()
-    placed = texts.select("version", "chars", "site", (F.col("found") / F.col("chars")).alias("share"), F.explode("lines").alias("_"))
-    placed = placed.select("version", "chars", "site", "share", "_.*")
-    models = placed.groupBy("line").agg(F.min(F.struct(-F.col("share"), "version")).alias("first")).select("line", F.col("first.version").alias("model"))
-    common = placed.join(small_side(models.checkpoint()), "line").groupBy("version", "chars", "site", "model").agg(
-        F.sum("size").alias("size"), F.collect_set("line").alias("lines")
-    )
-    nearest = common.groupBy("version", "chars", "site").agg(
-        F.max(F.struct("size", "model")).alias("most"), F.flatten(F.collect_list("lines")).alias("lines")
-    ).select("version", "site", "lines", "most.model", (F.col("most.size") / F.col("chars")).alias("share")).checkpoint()
-    copied = _on_many_sites(nearest.where(F.col("share") >= COPY_SHARE).select(F.col("model").alias("line"), "site"), min_sites)
-    copied = small_side(copied.select(F.col("line").alias("model"), F.lit(EDITED_SHARE).alias("enough")).checkpoint())
-    is_copy = F.col("share") >= F.coalesce("enough", F.lit(COPY_SHARE))
-    grouped = nearest.join(copied, "model", "left").withColumn("text", F.when(is_copy, F.col("model")).otherwise(F.col("version")))
-    return grouped.select("text", "site", F.explode("lines").alias("line")).groupBy("line", "text").agg(F.min("site").alias("site")).select("line", "site")
+    size = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["size"])
+    placed = texts.select("version", "site", "pairs", size.alias("size"), F.explode(F.array_distinct("lines.line")).alias("line"))
+    models = placed.groupBy("line").agg(F.max_by(F.struct("version", "pairs"), F.struct("size", "version")).alias("model")).checkpoint()
+    compared = placed.join(small_side(models), "line")
+    text = F.when(_common_share("pairs", "model.pairs") >= COPY_SHARE, F.col("model.version")).otherwise(F.col("version"))
+    return compared.groupBy("line", text.alias("text")).agg(F.min("site").alias("site")).select("line", "site")
 
 
 def _free_name(name: str, taken: list[str]) -> str:
@@ -102,9 +103,10 @@ def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int =
     """
     checkpoint_root(docs.sparkSession)
     likely = shared_lines(docs, site, min_sites).checkpoint()
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("version"), F.col(site).cast("string").alias("site"), (F.length("text") + 1).alias("chars"), "text")
-    found = _hashed_lines(keyed, "doc_id", "version", "site", "chars").join(small_side(likely), "line", "left_semi").checkpoint()
-    shared = _on_many_sites(_texts_by_line(found.where("site IS NOT NULL"), min_sites), min_sites).checkpoint()
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("version"), F.col(site).cast("string").alias("site"), "text", F.split("text", "[ \\t-\\r]+").alias("words"))
+    lines = _hashed_lines(keyed.withColumn("pairs", _word_pairs("words")), "doc_id", "version", "site", "pairs")
+    found = lines.join(small_side(likely), "line", "left_semi").checkpoint()
+    shared = _on_many_sites(_sites_of_different_texts(found.where("site IS NOT NULL")), min_sites).checkpoint()
     cuts = found.join(small_side(shared), "line", "left_semi").groupBy("doc_id", "version").agg(F.collect_set("line").alias("cut"))
     cut, rest = _free_name("_cut", docs.columns), _free_name("_rest", docs.columns)
     cuts = cuts.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("cut").alias(cut))

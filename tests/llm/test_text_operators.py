@@ -163,7 +163,7 @@ def test_menus_go_from_short_pages_and_copied_articles_stay(spark):
     pages += [(60, f"{menu}\n{prose(60, 90)}", "s1"), *[(61, f"{menu}\n{prose(61, 12)}", "s2")] * 9]
     article = [f"{k} {prose(k, 30)}".replace("\n", " ") for k in range(12)]
     copies = [(100 + i, "\n".join([*article[:i], f"edited {i}", *article[i + 1 :]]), f"s{i}") for i in range(12)]
-    copies += [(200 + i, "\n".join(f"edited {i} {k}" if (i + k) % 3 == 0 else line for k, line in enumerate(article)), f"s{i}") for i in range(12)]
+    copies += [(200 + i, edited("\n".join(article), 20, i), f"s{i}") for i in range(40)]
     docs = spark.createDataFrame(pages + copies, "doc_id bigint, text string, source string")
     got = sorted((r["doc_id"], r["text"], r["removed_lines"]) for r in lines.remove_shared_lines(docs).collect())
     assert got == [(i, text.removeprefix(f"{menu}\n"), 3) for i, text, _ in pages] + [(i, text, 0) for i, text, _ in copies]
