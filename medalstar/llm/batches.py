@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from weakref import WeakValueDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -43,12 +44,16 @@ def word_blocks(text: bytes | None, word: re.Pattern[bytes]) -> Iterator[list[by
         start = end
 
 
+_memories: WeakValueDictionary[int, Remembered] = WeakValueDictionary()
+
+
 class Remembered(dict):
     """A function's results by argument, forgotten altogether once there are too many."""
 
     def __init__(self, function: Callable, most: int = 400_000):
         super().__init__()
         self.function, self.most = function, most
+        _memories[id(self)] = self
 
     def __missing__(self, key):
         if len(self) >= self.most:
@@ -57,6 +62,16 @@ class Remembered(dict):
         return value
 
 
+def forget_all() -> None:
+    """Empty all memories of this Python worker.
+
+    Spark uses a worker again for later jobs.  What an earlier one remembered would take
+    memory from a job that has no use for it.
+    """
+    for memory in list(_memories.values()):
+        memory.clear()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
     """Re-cut batches of rows sorted by integer ``keys`` so that no group of equal keys is split."""
     held = None

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from medalstar.llm.batches import text_slices, whole_groups
+from medalstar.llm.batches import forget_all, text_slices, whole_groups
 from medalstar.llm.components import linked_components
 from medalstar.llm.gray_index import gray_rank, nearest_roots
 from medalstar.session import checkpoint_root
@@ -50,6 +50,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     others = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_all()
         for part in text_slices(batches, "text"):
             codes = np.array([fingerprint(t.as_py(), shingle_words) for t in part["text"]], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([*(part[c] for c in others), pa.array(codes.view(np.int64))], [*others, "code"])

@@ -18,7 +18,7 @@ import pytest
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from medalstar.llm import leaks, lines, packing, quality, simhash, substrings, url_filter, warc, wordpiece
+from medalstar.llm import batches, leaks, lines, packing, quality, simhash, substrings, url_filter, warc, wordpiece
 from medalstar.llm.gray_index import close_pairs, gray_rank
 from medalstar.llm.html_text import page_texts, render
 from medalstar.llm.vocabulary import tokenizer_path
@@ -145,6 +145,13 @@ def test_binomial_bound(spark):
         assert r["p"] == pytest.approx(sum(comb(50, i) * 0.1**i * 0.9 ** (50 - i) for i in range(r["k"] + 1)))
 
 
+def test_workers_forget_what_earlier_jobs_remembered():
+    sizes = batches.Remembered(len)
+    assert sizes["word"] == 4 and len(sizes) == 1
+    batches.forget_all()
+    assert not sizes and sizes["other"] == 5
+
+
 def test_lines_on_many_sites_go(spark):
     notice = "All rights kept."
     rows = [(i, f"{prose(i, 30)}\n {notice}\n{prose(100 + i, 30)}", f"s{i}", 1, "x") for i in range(12)]
