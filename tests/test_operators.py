@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from medalstar.functions import band_ranges, band_with_overrides, is_readable_amount, map_codes, parse_amount, to_day, to_decimal_comma, weekday_name
 from medalstar.operators import ordering, profiling, sets, shaping, star
-from medalstar.operators.numbering import number_rows
+from medalstar.operators.numbering import number_rows, range_limits
 from medalstar.operators.quality import check_thresholds, invalid_percent, missing_percent, required_columns, suite_verdict
 
 
@@ -149,6 +149,20 @@ def test_rows_are_numbered_within_groups_of_any_size(spark):
     assert got == want
 
 
+def test_range_limits_hold_only_the_columns_that_part_the_rows(spark):
+    df = spark.range(2000).select((F.col("id") * 7 % 2000).alias("t"), "id", F.lit("x").alias("z"))
+    assert {len(limit) for limit in range_limits(df, ["t", "id", "z"], 20)} == {1}
+    frequent = df.withColumn("t", F.when(F.col("t") > 500, 500).otherwise(F.col("t")))
+    assert {len(limit) for limit in range_limits(frequent, ["t", "id", "z"], 20)} == {2}
+
+
+def test_number_rows_in_order(spark):
+    df = spark.range(900).select(F.when(F.col("id") % 9 > 0, F.col("id") * 37 % 101).alias("t"), "id").repartition(7)
+    rows = number_rows(df, ["t", "id"], "n", ranges=30, in_order=True).collect()
+    assert [r["n"] for r in rows] == list(range(1, 901))
+    assert [(r["t"], r["id"]) for r in rows] == sorted(((r["t"], r["id"]) for r in rows), key=lambda k: (k[0] is None, k[0] or 0, k[1]))
+
+
 def test_number_rows_keeps_repeats_and_empty_tables(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1 + k // 9),) for k in range(40)], "t timestamp_ntz")
     assert sorted(r["n"] for r in number_rows(df, ["t"], "n", ranges=5).collect()) == list(range(1, 41))
