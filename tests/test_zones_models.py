@@ -1,10 +1,11 @@
 """Zone graph and models, checked against brute force and held-out accuracy."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from medalstar.operators.graph import connected_components, weighted_pagerank
-from medalstar.plans import jobs
+from medalstar.plans import jobs, models
 from medalstar.plans.context import Run
 
 
@@ -77,3 +78,15 @@ def test_fare_model_beats_the_mean_on_the_last_week(spark, sf001):
     scored = jobs.fare_amount_model(spark, sf001)
     assert scored.count() == rows.where(F.col("full_date") >= F.lit("2024-01-25")).count()
     assert _rmse_ratio(spark, sf001, scored, "fare_amount", "predicted_fare", rows) <= 0.6
+
+
+@pytest.mark.parametrize("model", [models.fare_amount_model])
+def test_models_attach_days_without_sorting_trips(spark, sf001, model):
+    run = Run(spark, sf001)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were too large to guess that days are few
+    try:
+        scored = model(run.fact(scale=2).where("pickup_location_id = 132"), run.dimensions())
+        assert "SortMergeJoin" not in scored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
