@@ -80,7 +80,7 @@ def test_fare_model_beats_the_mean_on_the_last_week(spark, sf001):
     assert _rmse_ratio(spark, sf001, scored, "fare_amount", "predicted_fare", rows) <= 0.6
 
 
-@pytest.mark.parametrize("model", [models.fare_amount_model])
+@pytest.mark.parametrize("model", [models.fare_amount_model, models.tip_amount_model])
 def test_models_attach_days_without_sorting_trips(spark, sf001, model):
     run = Run(spark, sf001)
     usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
